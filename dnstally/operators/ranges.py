@@ -258,3 +258,80 @@ def range_gaps(ranges: DataFrame, chunk_bits: int = CHUNK_BITS) -> DataFrame:
         )
         .withColumn("gap_size", F.col("gap_end") - F.col("gap_start") + 1)
     )
+
+
+def range_usage(ranges: ProvinceRanges, lines: DataFrame) -> DataFrame:
+    """Lines and distinct client addresses per province range, zero for unused ranges.
+
+    `lines` are valid lines (one per message) with the range_start of their lookup match.
+    """
+    usage = lines.groupBy("range_start").agg(
+        F.count(F.lit(1)).alias("line_count"), F.count_distinct("src_ip").alias("client_count")
+    )
+    joined = ranges.df.join(usage, ranges.df["int_startip"] == usage["range_start"], "left")
+    return joined.select(
+        "int_startip",
+        "int_endip",
+        "user_type",
+        F.coalesce("line_count", F.lit(0)).cast("bigint").alias("line_count"),
+        F.coalesce("client_count", F.lit(0)).cast("bigint").alias("client_count"),
+    )
+
+
+def points_in_ranges(
+    points: DataFrame, point_col: str, ranges: DataFrame, lookup: LookupSettings | None = None
+) -> DataFrame:
+    """The rows of `points` whose `point_col` lies in at least one range (both ends inclusive).
+
+    `ranges` may overlap. A semi join on the point's lookup block plus a BETWEEN check; the range
+    side is broadcast only below the configured exploded size.
+    """
+    lookup = lookup or LookupSettings()
+    bits = lookup.bucket_bits
+    usable = ranges.where(
+        F.col("int_startip").isNotNull() & F.col("int_endip").isNotNull() & (F.col("int_startip") <= F.col("int_endip"))
+    )
+    blocks = usable.select(
+        F.col("int_startip").alias("_r_start"),
+        F.col("int_endip").alias("_r_end"),
+        F.explode(F.sequence(F.shiftright("int_startip", bits), F.shiftright("int_endip", bits))).alias("_r_block"),
+    )
+    size = usable.agg(
+        F.sum(F.shiftright("int_endip", bits) - F.shiftright("int_startip", bits) + 1)
+    ).first()[0] or 0
+    if size <= lookup.broadcast_max_rows:
+        blocks = F.broadcast(blocks)
+    p = F.col(point_col)
+    probe = points.withColumn("_block", F.shiftright(p, bits))
+    cond = (F.col("_block") == F.col("_r_block")) & (p >= F.col("_r_start")) & (p <= F.col("_r_end"))
+    return probe.join(blocks, cond, "left_semi").drop("_block")
+
+
+def unknown_ip_blocks(
+    unknown: DataFrame, ranges: DataFrame, province: str, lookup: LookupSettings | None = None
+) -> DataFrame:
+    """Group addresses that match no range into /24 blocks.
+
+    `unknown` are unknown_ip lines (one per message) with ip_number and src_ip. Per block of 256
+    addresses: lines, distinct address texts, and whether a usable range of another (non-null)
+    province contains the block's first address.
+    """
+    blocks = (
+        unknown.where(F.col("ip_number") >= 0)
+        .withColumn("block_start", F.shiftleft(F.shiftright("ip_number", 8), 8))
+        .groupBy("block_start")
+        .agg(F.count(F.lit(1)).alias("line_count"), F.count_distinct("src_ip").alias("client_count"))
+    )
+    target = int(province) if province.isdigit() else None
+    others = ranges.where(F.col("location").isNotNull())
+    if target is not None:
+        others = others.where(F.col("location") != target)
+    inside = points_in_ranges(blocks.select("block_start"), "block_start", others, lookup).withColumn(
+        "_in", F.lit(True)
+    )
+    return blocks.join(inside, "block_start", "left").select(
+        "block_start",
+        "line_count",
+        "client_count",
+        F.coalesce("_in", F.lit(False)).alias("in_other_province"),
+    )
