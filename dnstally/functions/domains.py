@@ -17,7 +17,9 @@ from dnstally.functions.text import full_match, trim_control
 
 def normalize_domain(raw: Column) -> Column:
     """Trim control characters, lower the case and strip one final '.' or '?'; '' gives null."""
-    cleaned = F.regexp_replace(F.lower(trim_control(raw)), r"[.?]\z", "")
+    lowered = F.lower(trim_control(raw))
+    last = F.substring(lowered, -1, 1)
+    cleaned = F.when(last.isin(".", "?"), F.substr(lowered, F.lit(1), F.length(lowered) - 1)).otherwise(lowered)
     return F.when(cleaned != "", cleaned)
 
 

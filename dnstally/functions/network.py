@@ -10,11 +10,12 @@ from dnstally.functions.text import trim_control
 _OCTET_WEIGHTS = (16777216, 65536, 256, 1)
 
 
-def _octet(text: Column, position: int) -> Column:
+def _octet(parts: Column, index: int) -> Column:
     # An octet is an optional sign and ASCII digits that fit a 32-bit integer; its value wraps
-    # modulo 256 keeping the sign. Anything else (spaces, letters, empty, too large) counts 0.
-    part = F.split_part(text, F.lit("."), F.lit(position))
-    digits = F.regexp_extract(part, r"\A[+-]?[0-9]+\z", 0)
+    # modulo 256 keeping the sign. Anything else (spaces, letters, empty, missing, too large)
+    # counts 0.
+    part = F.get(parts, index)
+    digits = F.when(part.rlike(r"\A[+-]?[0-9]+\z"), part)
     return F.coalesce(digits.try_cast("int") % 256, F.lit(0)).cast("bigint")
 
 
@@ -23,8 +24,9 @@ def ipv4_number(text: Column) -> Column:
 
     Missing octets count 0, a fifth and later octets are ignored, and empty text gives -1.
     """
+    parts = F.split(text, r"\.", 5)
     total = sum(
-        (_octet(text, i + 1) * F.lit(w).cast("bigint") for i, w in enumerate(_OCTET_WEIGHTS)),
+        (_octet(parts, i) * F.lit(w).cast("bigint") for i, w in enumerate(_OCTET_WEIGHTS)),
         F.lit(0).cast("bigint"),
     )
     return F.when(text == "", F.lit(-1).cast("bigint")).otherwise(total)
@@ -40,7 +42,7 @@ def first_answer_ip(answers: Column) -> Column:
     return (
         F.when(answers == "", F.lit("-1"))
         .when(~answers.contains(";"), answers)
-        .when(trimmed.rlike(r"\A;+\z"), F.lit("-1"))
+        .when(F.btrim(trimmed, F.lit(";")) == "", F.lit("-1"))
         .otherwise(F.substring_index(trimmed, ";", 1))
     )
 

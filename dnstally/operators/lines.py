@@ -21,6 +21,17 @@ from dnstally.operators.ranges import ProvinceRanges, lookup_user_types
 from dnstally.sources.log import MESSAGE_ID, distinct_messages
 
 
+def fence(df: DataFrame) -> DataFrame:
+    """Pass every row through a one-row generator, so later filters stay above this point.
+
+    Catalyst moves filters below projections by copying the projected expressions into the
+    filter, where they are evaluated again for every reference (projections share common
+    subexpressions, filters do not). A generator's output is never copied that way, so the
+    parse below the fence runs once per line however many conditions test its results.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def with_fields(log: DataFrame, settings: JobSettings) -> DataFrame:
     """Add fields (array) and n_fields (null for a null line)."""
     fields = split_fields(F.col("value"), settings.log.delimiter)
@@ -67,7 +78,7 @@ def parse_lines(log: DataFrame, settings: JobSettings) -> DataFrame:
     for i in range(len(settings.log.rules)):
         status = status.when(~F.col(f"f{i}_ok"), F.lit(f"field_{i}"))
     status = status.when(F.col("slot").isNull(), F.lit("bad_minute"))
-    return df.withColumn("pre_status", status)
+    return fence(df.withColumn("pre_status", status))
 
 
 def classify_lines(log: DataFrame, ranges: ProvinceRanges, settings: JobSettings) -> DataFrame:

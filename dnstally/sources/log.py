@@ -27,10 +27,27 @@ MESSAGE_ID = ("topic", "partition", "offset")
 _OFFSET_RESET = {"smallest": "earliest", "earliest": "earliest", "largest": "latest", "latest": "latest"}
 
 
-def read_log(spark: SparkSession, path: str, topic: str | None = None) -> DataFrame:
-    """Read a landed copy of the log (Parquet) with the declared message schema."""
+def read_log(spark: SparkSession, path: str, topic: str | None = None, spread: bool = True) -> DataFrame:
+    """Read a landed copy of the log (Parquet) with the declared message schema.
+
+    With `spread`, a scan that yields fewer partitions than the session can run at once (a small
+    log in one row group) is hash-partitioned on the message id, so the CPU-heavy parsing runs
+    on every core. Large logs scan in many splits and are left alone.
+    """
     df = spark.read.schema(LOG_SCHEMA).parquet(path)
-    return df.where(F.col("topic") == topic) if topic is not None else df
+    if topic is not None:
+        df = df.where(F.col("topic") == topic)
+    return spread_by_message(df) if spread else df
+
+
+def spread_by_message(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Hash-partition on the message id when the input has fewer partitions than `partitions`
+    (default: the session's parallelism). Removing copies later needs no further shuffle, since
+    copies of a message share its id and land in the same partition."""
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *MESSAGE_ID)
 
 
 def kafka_options(
@@ -91,9 +108,15 @@ def read_log_stream(
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset): rows landed twice are identical copies.
+    """One row per (topic, partition, offset).
 
-    Shuffles on the message id, which is uniform however skewed the content is. Project the
-    columns you need before calling this so the shuffle carries only them.
+    Rows landed twice are identical in every column, and so is anything computed from them, so
+    a plain distinct over the projected columns (which must include the message id) keeps one
+    row per message. That is a hash aggregate keyed by the id and its columns: the shuffle is
+    uniform however skewed the content is, and it needs no sort. Project the columns you need
+    before calling this so the shuffle carries only them.
     """
-    return df.dropDuplicates(list(MESSAGE_ID))
+    missing = [c for c in MESSAGE_ID if c not in df.columns]
+    if missing:
+        raise ValueError(f"distinct_messages needs the message id columns, missing {missing}")
+    return df.distinct()
