@@ -77,6 +77,16 @@ class ProvinceRanges:
     province: str
 
 
+def select_province(ranges: DataFrame, province: str) -> DataFrame:
+    """One province's ranges (int_startip, int_endip, user_type), exact repeats collapsed."""
+    target = F.lit(int(province)) if province.isdigit() else F.lit(None).cast("int")
+    return (
+        ranges.where(F.col("location") == target)
+        .select("int_startip", "int_endip", "user_type")
+        .dropDuplicates()
+    )
+
+
 def province_ranges(
     ranges: DataFrame,
     province: str,
@@ -91,15 +101,17 @@ def province_ranges(
     problem. The result is snapshotted once (a reliable checkpoint), so the check and every later
     use see the same rows.
     """
-    lookup = lookup or LookupSettings()
-    target = F.lit(int(province)) if province.isdigit() else F.lit(None).cast("int")
-    selected = (
-        ranges.where(F.col("location") == target)
-        .select("int_startip", "int_endip", "user_type")
-        .dropDuplicates()
-    )
+    selected = select_province(ranges, province)
     if snapshot:
         selected = selected.checkpoint(eager=True)
+    return check_ranges(selected, province, lookup, chunk_bits)
+
+
+def check_ranges(
+    selected: DataFrame, province: str, lookup: LookupSettings | None = None, chunk_bits: int = CHUNK_BITS
+) -> ProvinceRanges:
+    """Check one province's selected ranges and measure them for the lookup join."""
+    lookup = lookup or LookupSettings()
     problems = _range_problems(selected, chunk_bits)
     bits = lookup.bucket_bits
     bad = problems.count()

@@ -29,7 +29,8 @@ DELAY_BANDS: tuple[tuple[str, float | None], ...] = (
 )
 
 
-def _top(df: DataFrame, group: list[str], order: list, k: int) -> DataFrame:
+def top_ranked(df: DataFrame, group: list[str], order: list, k: int) -> DataFrame:
+    """Rows ranked 1..k within each group by `order` (row_number, so ties get distinct ranks)."""
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
@@ -44,7 +45,7 @@ def day_totals(lines: DataFrame) -> DataFrame:
 def top_domains_per_slot(lines: DataFrame, k: int = 10) -> DataFrame:
     """The k most queried names of each five-minute slot; ties by name in binary order."""
     counts = lines.groupBy("hour", "slot", "domain").agg(F.count(F.lit(1)).alias("query_count"))
-    return _top(counts, ["hour", "slot"], [F.desc("query_count"), F.asc("domain")], k).select(
+    return top_ranked(counts, ["hour", "slot"], [F.desc("query_count"), F.asc("domain")], k).select(
         "hour", "slot", "rank", "domain", "query_count"
     )
 
@@ -55,7 +56,7 @@ def top_answer_ips(lines: DataFrame, k: int = 20) -> DataFrame:
     counts = answered.groupBy("day", "target_ip").agg(
         F.count(F.lit(1)).alias("query_count"), F.count_distinct("domain").alias("domain_count")
     )
-    return _top(counts, ["day"], [F.desc("query_count"), F.asc("target_ip")], k).select(
+    return top_ranked(counts, ["day"], [F.desc("query_count"), F.asc("target_ip")], k).select(
         "day", "rank", "target_ip", "query_count", "domain_count"
     )
 
@@ -72,7 +73,7 @@ def top_clients(lines: DataFrame, k: int = 10) -> DataFrame:
     counts = lines.groupBy("hour", "src_ip", "user_type").agg(
         F.count(F.lit(1)).alias("query_count"), F.count_distinct("domain").alias("domain_count")
     )
-    return _top(counts, ["hour"], [F.desc("query_count"), F.asc("src_ip")], k).select(
+    return top_ranked(counts, ["hour"], [F.desc("query_count"), F.asc("src_ip")], k).select(
         "hour", "rank", "src_ip", "user_type", "query_count", "domain_count"
     )
 

@@ -11,11 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dnstally.config import NO_DOMAIN_LEVEL, NO_MAIN_DOMAIN
 from dnstally.functions.keys import KEY_PARTS, composite_key, key_rest, key_salt, salt_of, salted_row_key
 from dnstally.operators.counts import to_cells
 
+TOTALS_SCHEMA = T.StructType(
+    [T.StructField("row_key", T.StringType())]
+    + [T.StructField(c, T.StringType()) for c in KEY_PARTS]
+    + [T.StructField("total_count", T.LongType()), T.StructField("day", T.StringType())]
+)
+
 FAMILY = "f"
 COUNT_QUALIFIER = "dns_cnt"
 DAY_QUALIFIER = "day"

@@ -6,11 +6,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dnstally.plans import counting, fields, offsets, ranges, reports, sql, store
+from dnstally.plans import counting, fields, offsets, ranges, reports, sql, store, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 JOBS: dict[str, Job] = {
+    "stream_counts": streams.stream_counts,
+    "stream_rejects": streams.stream_rejects,
+    "stream_top_domains": streams.stream_top_domains,
+    "log_source": streams.log_source,
     "five_minute_counts": counting.five_minute_counts,
     "late_counts": counting.late_counts,
     "hourly_rollup": counting.hourly_rollup,
@@ -79,6 +83,10 @@ JOBS: dict[str, Job] = {
 }
 
 REFERENCE_SQL: dict[str, str] = {
+    "stream_counts": sql.STREAM_COUNTS_SQL,
+    "stream_rejects": sql.REJECT_SUMMARY_SQL,
+    "stream_top_domains": sql.TOP_DOMAINS_PER_SLOT_SQL,
+    "log_source": sql.LOG_SOURCE_SQL,
     "five_minute_counts": sql.FIVE_MINUTE_COUNTS_SQL,
     "late_counts": sql.LATE_COUNTS_SQL,
     "hourly_rollup": sql.HOURLY_ROLLUP_SQL,
