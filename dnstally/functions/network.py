@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dnstally.functions.text import trim_control
+from dnstally.functions.text import full_match, trim_control
 
 _OCTET_WEIGHTS = (16777216, 65536, 256, 1)
 
@@ -19,17 +19,29 @@ def _octet(parts: Column, index: int) -> Column:
     return F.coalesce(digits.try_cast("int") % 256, F.lit(0)).cast("bigint")
 
 
+# A dotted quad of one- to three-digit octets: the usual form, converted without per-octet checks.
+DOTTED_QUAD = r"[0-9]{1,3}(\.[0-9]{1,3}){3}"
+
+
 def ipv4_number(text: Column) -> Column:
     """Dotted IPv4 text to a number, leniently and without failing.
 
     Missing octets count 0, a fifth and later octets are ignored, and empty text gives -1.
     """
     parts = F.split(text, r"\.", 5)
-    total = sum(
+    lenient = sum(
         (_octet(parts, i) * F.lit(w).cast("bigint") for i, w in enumerate(_OCTET_WEIGHTS)),
         F.lit(0).cast("bigint"),
     )
-    return F.when(text == "", F.lit(-1).cast("bigint")).otherwise(total)
+    quad = sum(
+        ((F.get(parts, i).cast("int") % 256).cast("bigint") * F.lit(w).cast("bigint") for i, w in enumerate(_OCTET_WEIGHTS)),
+        F.lit(0).cast("bigint"),
+    )
+    return (
+        F.when(text == "", F.lit(-1).cast("bigint"))
+        .when(full_match(text, DOTTED_QUAD), quad)
+        .otherwise(lenient)
+    )
 
 
 def first_answer_ip(answers: Column) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dnstally.config import JobSettings
@@ -21,15 +21,19 @@ from dnstally.operators.ranges import ProvinceRanges, lookup_user_types
 from dnstally.sources.log import MESSAGE_ID, distinct_messages
 
 
-def fence(df: DataFrame) -> DataFrame:
-    """Pass every row through a one-row generator, so later filters stay above this point.
+def fence(df: DataFrame, columns: Sequence[str] | None = None, keep: Column | None = None) -> DataFrame:
+    """Pass `columns` of every row (of the rows where `keep` holds) through a one-row generator.
 
     Catalyst moves filters below projections by copying the projected expressions into the
     filter, where they are evaluated again for every reference (projections share common
-    subexpressions, filters do not). A generator's output is never copied that way, so the
-    parse below the fence runs once per line however many conditions test its results.
+    subexpressions, filters do not). A generator's output is never copied that way, so the parse
+    below the fence runs once per line however many conditions later test its results; `keep`
+    filters inside the generator itself.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    record = F.array(F.struct(*[F.col(c) for c in (columns or df.columns)]))
+    if keep is not None:
+        record = F.when(keep, record)  # a null array generates no row
+    return df.select(F.inline(record))
 
 
 def with_fields(log: DataFrame, settings: JobSettings) -> DataFrame:
@@ -53,12 +57,28 @@ def with_field_checks(df: DataFrame, settings: JobSettings) -> DataFrame:
     return df.withColumn("enough_fields", enough).withColumn("is_valid", valid)
 
 
-def parse_lines(log: DataFrame, settings: JobSettings) -> DataFrame:
+PARSED_COLUMNS = (
+    "src_ip",
+    "ip_number",
+    "time_text",
+    "slot",
+    "hour",
+    "day",
+    "domain",
+    "answers",
+    "target_ip",
+    "province",
+    "pre_status",
+)
+
+
+def parse_lines(log: DataFrame, settings: JobSettings, keep_lookups_only: bool = False) -> DataFrame:
     """Split, check and parse every line; the status is final except for the address lookup.
 
-    Adds src_ip, ip_number, time_text, slot, hour, day, domain (null if invalid), answers,
-    target_ip, province and `pre_status`: the first of too_few_fields, field_N, bad_minute,
-    or null when the line can be looked up.
+    Keeps the log's columns and adds src_ip, ip_number, time_text, slot, hour, day, domain (null
+    if invalid), answers, target_ip, province and `pre_status`: the first of too_few_fields,
+    field_N, bad_minute, or null when the line can be looked up. With keep_lookups_only, only
+    lines with a null pre_status and a valid domain come out.
     """
     df = with_field_checks(with_fields(log, settings), settings)
     f = F.col("fields")
@@ -78,7 +98,9 @@ def parse_lines(log: DataFrame, settings: JobSettings) -> DataFrame:
     for i in range(len(settings.log.rules)):
         status = status.when(~F.col(f"f{i}_ok"), F.lit(f"field_{i}"))
     status = status.when(F.col("slot").isNull(), F.lit("bad_minute"))
-    return fence(df.withColumn("pre_status", status))
+    df = df.withColumn("pre_status", status)
+    keep = (F.col("pre_status").isNull() & F.col("domain").isNotNull()) if keep_lookups_only else None
+    return fence(df, [*log.columns, *PARSED_COLUMNS], keep)
 
 
 def classify_lines(log: DataFrame, ranges: ProvinceRanges, settings: JobSettings) -> DataFrame:
@@ -111,7 +133,7 @@ def ok_lines(
     Invalid lines are dropped before the lookup, and only the wanted columns cross the shuffle
     that removes copies of a message.
     """
-    parsed = parse_lines(log, settings).where(F.col("pre_status").isNull() & F.col("domain").isNotNull())
+    parsed = parse_lines(log, settings, keep_lookups_only=True)
     looked = lookup_user_types(parsed, F.col("ip_number"), ranges, settings.lookup)
     usable = looked.where(F.col("user_type") != "-1")
     return distinct_messages(usable.select(*MESSAGE_ID, *columns))

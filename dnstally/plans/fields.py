@@ -23,13 +23,14 @@ from dnstally.sources.log import MESSAGE_ID, distinct_messages
 def _messages(t: Tables) -> DataFrame:
     """The job topic's messages, once each, with their split fields."""
     msgs = distinct_messages(t.log().select(*MESSAGE_ID, "value"))
-    return L.with_fields(msgs, t.settings)
+    return L.fence(L.with_fields(msgs, t.settings))
 
 
 def _all_fields(t: Tables) -> DataFrame:
     """Split fields of every non-null line of every topic (not deduplicated: the tables list
     distinct texts)."""
-    return L.with_fields(t.log(all_topics=True).where(F.col("value").isNotNull()).select("value"), t.settings)
+    lines = t.log(all_topics=True).where(F.col("value").isNotNull()).select("value")
+    return L.fence(L.with_fields(lines, t.settings))
 
 
 def _field_texts(t: Tables, index: int, min_fields: int, name: str) -> DataFrame:
