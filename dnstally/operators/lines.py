@@ -72,13 +72,19 @@ PARSED_COLUMNS = (
 )
 
 
-def parse_lines(log: DataFrame, settings: JobSettings, keep_lookups_only: bool = False) -> DataFrame:
+def parse_lines(
+    log: DataFrame,
+    settings: JobSettings,
+    keep_lookups_only: bool = False,
+    carry: Sequence[str] | None = None,
+) -> DataFrame:
     """Split, check and parse every line; the status is final except for the address lookup.
 
     Keeps the log's columns and adds src_ip, ip_number, time_text, slot, hour, day, domain (null
     if invalid), answers, target_ip, province and `pre_status`: the first of too_few_fields,
     field_N, bad_minute, or null when the line can be looked up. With keep_lookups_only, only
-    lines with a null pre_status and a valid domain come out.
+    lines with a null pre_status and a valid domain come out. `carry` limits the output to the
+    columns a caller needs, so the scan below reads nothing else.
     """
     df = with_field_checks(with_fields(log, settings), settings)
     f = F.col("fields")
@@ -100,16 +106,30 @@ def parse_lines(log: DataFrame, settings: JobSettings, keep_lookups_only: bool =
     status = status.when(F.col("slot").isNull(), F.lit("bad_minute"))
     df = df.withColumn("pre_status", status)
     keep = (F.col("pre_status").isNull() & F.col("domain").isNotNull()) if keep_lookups_only else None
-    return fence(df, [*log.columns, *PARSED_COLUMNS], keep)
+    return fence(df, list(carry) if carry is not None else [*log.columns, *PARSED_COLUMNS], keep)
+
 
+def _unique(names: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys(names))
 
-def classify_lines(log: DataFrame, ranges: ProvinceRanges, settings: JobSettings) -> DataFrame:
+
+LOOKUP_COLUMNS = ("user_type", "range_start")
+
+
+def classify_lines(
+    log: DataFrame, ranges: ProvinceRanges, settings: JobSettings, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Every line with its status: the first reason it cannot be counted, or 'ok'.
 
     Statuses in order: too_few_fields, field_0..field_3, bad_minute, bad_domain, unknown_ip, ok.
-    Lines that reach the lookup carry user_type ('-1' without a range) and range_start.
+    Lines that reach the lookup carry user_type ('-1' without a range) and range_start. With
+    `columns`, only those log and parsed columns are kept next to status and the lookup result.
     """
-    parsed = parse_lines(log, settings)
+    carry = None
+    if columns is not None:
+        wanted = [c for c in columns if c not in LOOKUP_COLUMNS and c != "status"]
+        carry = _unique([*wanted, "ip_number", "pre_status", "domain"])
+    parsed = parse_lines(log, settings, carry=carry)
     looked = lookup_user_types(
         parsed, F.col("ip_number"), ranges, settings.lookup, eligible=F.col("pre_status").isNull()
     )
@@ -133,7 +153,8 @@ def ok_lines(
     Invalid lines are dropped before the lookup, and only the wanted columns cross the shuffle
     that removes copies of a message.
     """
-    parsed = parse_lines(log, settings, keep_lookups_only=True)
+    wanted = [c for c in columns if c not in LOOKUP_COLUMNS]
+    parsed = parse_lines(log, settings, keep_lookups_only=True, carry=_unique([*MESSAGE_ID, *wanted, "ip_number"]))
     looked = lookup_user_types(parsed, F.col("ip_number"), ranges, settings.lookup)
     usable = looked.where(F.col("user_type") != "-1")
     return distinct_messages(usable.select(*MESSAGE_ID, *columns))
@@ -141,7 +162,7 @@ def ok_lines(
 
 def line_status(log: DataFrame, ranges: ProvinceRanges, settings: JobSettings) -> DataFrame:
     """rejected_lines: one row per message with its raw value and status."""
-    classified = classify_lines(log, ranges, settings)
+    classified = classify_lines(log, ranges, settings, columns=(*MESSAGE_ID, "value"))
     return distinct_messages(classified.select(*MESSAGE_ID, "value", "status"))
 
 

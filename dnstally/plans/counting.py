@@ -83,7 +83,8 @@ def reject_examples(spark: SparkSession, folder: str) -> DataFrame:
 def parse_queries(spark: SparkSession, folder: str, province: str = "1") -> DataFrame:
     """Parsed query records of the lines that reach the lookup (ok, bad_domain, unknown_ip)."""
     t = _tables(spark, folder, province)
-    classified = L.classify_lines(t.log(), t.province, t.settings)
+    columns = (*MESSAGE_ID, "slot", "hour", "domain", "target_ip", "province")
+    classified = L.classify_lines(t.log(), t.province, t.settings, columns=columns)
     parsed = classified.where(F.col("status").isin("ok", "bad_domain", "unknown_ip"))
     return distinct_messages(
         parsed.select(*MESSAGE_ID, "slot", "hour", "domain", "target_ip", "user_type", "province")

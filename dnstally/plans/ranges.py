@@ -56,7 +56,7 @@ def range_usage(spark: SparkSession, folder: str) -> DataFrame:
 def unknown_ip_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Addresses without a range, grouped into /24 blocks, flagged when another province covers them."""
     t = Tables(spark, folder)
-    classified = L.classify_lines(t.log(), t.province, t.settings)
+    classified = L.classify_lines(t.log(), t.province, t.settings, columns=(*MESSAGE_ID, "src_ip", "ip_number"))
     unknown = distinct_messages(
         classified.where(F.col("status") == "unknown_ip").select(*MESSAGE_ID, "src_ip", "ip_number")
     )

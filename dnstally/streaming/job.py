@@ -70,7 +70,8 @@ def count_batch(
         return
     messages = unseen_messages(batch, store, batch_id).persist()
     try:
-        classified = L.classify_lines(messages, ranges, settings).persist()
+        columns = (*MESSAGE_ID, "value", "timestamp", "slot", "hour", "domain", "target_ip", "province")
+        classified = L.classify_lines(messages, ranges, settings, columns=columns).persist()
         try:
             ok = classified.where(F.col("status") == "ok")
             counts = C.five_minute_counts(ok)
