@@ -17,10 +17,17 @@ BASE_CONF: dict[str, str] = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """A session with the settings the jobs expect."""
-    builder = SparkSession.builder.master(master).appName("dnstally")
-    for k, v in {**BASE_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions), **conf}.items():
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
+    """A session with the settings the jobs expect.
+
+    Without `master` the deployment's (spark-submit's) master is used. Size shuffle partitions
+    to the data on a cluster (adaptive execution coalesces small ones); tests pass a few.
+    """
+    builder = SparkSession.builder.appName("dnstally")
+    if master:
+        builder = builder.master(master)
+    extra = {"spark.sql.shuffle.partitions": str(shuffle_partitions)} if shuffle_partitions else {}
+    for k, v in {**BASE_CONF, **extra, **conf}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 
