@@ -30,10 +30,13 @@ def fence(df: DataFrame, columns: Sequence[str] | None = None, keep: Column | No
     below the fence runs once per line however many conditions later test its results; `keep`
     filters inside the generator itself.
     """
-    record = F.array(F.struct(*[F.col(c) for c in (columns or df.columns)]))
+    columns = list(columns or df.columns)
+    # The message id passes beside the generator unchanged, so a partitioning on it survives.
+    passed = [c for c in MESSAGE_ID if c in columns]
+    record = F.array(F.struct(*[F.col(c) for c in columns if c not in passed]))
     if keep is not None:
         record = F.when(keep, record)  # a null array generates no row
-    return df.select(F.inline(record))
+    return df.select(*passed, F.inline(record)).select(*columns)
 
 
 def with_fields(log: DataFrame, settings: JobSettings) -> DataFrame:

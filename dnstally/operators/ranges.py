@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dnstally.config import LookupSettings
@@ -16,6 +16,27 @@ from dnstally.operators.scan import with_prior_max
 CHUNK_BITS = 16
 
 
+def overlapping_rows(usable: DataFrame, group_cols: list[str], bits: int = CHUNK_BITS) -> DataFrame:
+    """Rows whose start is at or below the end of an earlier row of the same group, in
+    (start, end, user_type) order; `usable` rows have non-null bounds and start <= end.
+
+    A row that overlaps an earlier one shares the block (2**bits addresses) holding its start
+    with it, so each block is checked alone: one window per (group, block), whose rows are the
+    ranges touching that block.
+    """
+    blocks = usable.withColumn(
+        "_blk", F.explode(F.sequence(F.shiftright("int_startip", bits), F.shiftright("int_endip", bits)))
+    )
+    earlier = (
+        Window.partitionBy(*group_cols, "_blk")
+        .orderBy("int_startip", "int_endip", "user_type")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    flagged = blocks.withColumn("_prior_end", F.max("int_endip").over(earlier))
+    own_block = F.shiftright("int_startip", bits) == F.col("_blk")
+    return flagged.where(own_block & (F.col("int_startip") <= F.col("_prior_end"))).drop("_blk", "_prior_end")
+
+
 def audit_ranges(ranges: DataFrame, chunk_bits: int = CHUNK_BITS) -> DataFrame:
     """Ranges the lookup cannot use, with the first finding that applies.
 
@@ -38,15 +59,15 @@ def audit_ranges(ranges: DataFrame, chunk_bits: int = CHUNK_BITS) -> DataFrame:
         .groupBy(*triple)
         .agg(F.min("range_id").alias("_first_id"))
     )
-    scanned = with_prior_max(
-        distinct,
-        group_cols=["location"],
-        order_cols=["int_startip", "int_endip", "user_type"],
-        value=F.col("int_endip"),
-        chunk=F.shiftright("int_startip", chunk_bits),
-        out="_prior_end",
-    ).withColumn("_overlap", F.coalesce(F.col("int_startip") <= F.col("_prior_end"), F.lit(False)))
-    right = scanned.select(*[F.col(c).alias(f"_d_{c}") for c in triple], "_first_id", "_overlap")
+    overlaps = overlapping_rows(distinct, ["location"], chunk_bits).select(
+        *[F.col(c).alias(f"_o_{c}") for c in triple], F.lit(True).alias("_overlap")
+    )
+    on = [F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in triple]
+    right = distinct.join(overlaps, on, "left").select(
+        *[F.col(c).alias(f"_d_{c}") for c in triple],
+        "_first_id",
+        F.coalesce("_overlap", F.lit(False)).alias("_overlap"),
+    )
     cond = F.lit(True)
     for c in triple:
         cond = cond & F.col(c).eqNullSafe(F.col(f"_d_{c}"))
@@ -112,45 +133,32 @@ def check_ranges(
 ) -> ProvinceRanges:
     """Check one province's selected ranges and measure them for the lookup join."""
     lookup = lookup or LookupSettings()
-    problems = _range_problems(selected, chunk_bits)
     bits = lookup.bucket_bits
-    bad = problems.count()
-    if bad:
-        examples = problems.limit(5).collect()
-        detail = "; ".join(
-            f"{r['problem']} [{r['int_startip']}, {r['int_endip']}] {r['user_type']!r}" for r in examples
-        )
-        raise RangeTableError(f"range table of province {province} has {bad} unusable ranges, e.g. {detail}")
+    null_field = F.col("int_startip").isNull() | F.col("int_endip").isNull() | F.col("user_type").isNull()
+    inverted = F.col("int_startip") > F.col("int_endip")
     stats = selected.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum(F.shiftright("int_endip", bits) - F.shiftright("int_startip", bits) + 1).alias("bucket_rows"),
+        F.sum(F.when(~null_field & ~inverted, F.shiftright("int_endip", bits) - F.shiftright("int_startip", bits) + 1))
+        .alias("bucket_rows"),
+        F.sum(null_field.cast("int")).alias("null_field"),
+        F.sum(F.coalesce(inverted, F.lit(False)).cast("int")).alias("inverted"),
     ).first()
-    return ProvinceRanges(selected, int(stats["rows"]), int(stats["bucket_rows"] or 0), province)
-
-
-def _range_problems(selected: DataFrame, chunk_bits: int) -> DataFrame:
-    null_field = F.col("int_startip").isNull() | F.col("int_endip").isNull() | F.col("user_type").isNull()
-    inverted = F.col("int_startip") > F.col("int_endip")
-    usable = selected.where(~null_field & ~inverted)
-    overlaps = (
-        with_prior_max(
-            usable.withColumn("_g", F.lit(0)),
-            group_cols=["_g"],
-            order_cols=["int_startip", "int_endip", "user_type"],
-            value=F.col("int_endip"),
-            chunk=F.shiftright("int_startip", chunk_bits),
-            out="_prior_end",
+    overlaps = overlapping_rows(selected.where(~null_field & ~inverted), [], chunk_bits)
+    bad = {"null_field": stats["null_field"] or 0, "inverted": stats["inverted"] or 0, "overlap": overlaps.count()}
+    if any(bad.values()):
+        examples = (
+            selected.where(null_field | inverted)
+            .select("int_startip", "int_endip", "user_type", F.when(null_field, "null_field").otherwise("inverted").alias("problem"))
+            .unionByName(overlaps.select("int_startip", "int_endip", "user_type", F.lit("overlap").alias("problem")))
+            .limit(5)
+            .collect()
         )
-        .where(F.col("int_startip") <= F.col("_prior_end"))
-        .select("int_startip", "int_endip", "user_type", F.lit("overlap").alias("problem"))
-    )
-    bad = selected.where(null_field | inverted).select(
-        "int_startip",
-        "int_endip",
-        "user_type",
-        F.when(null_field, F.lit("null_field")).otherwise(F.lit("inverted")).alias("problem"),
-    )
-    return bad.unionByName(overlaps)
+        found = ", ".join(f"{n} {k}" for k, n in bad.items() if n)
+        detail = "; ".join(
+            f"{r['problem']} [{r['int_startip']}, {r['int_endip']}] {r['user_type']!r}" for r in examples
+        )
+        raise RangeTableError(f"range table of province {province} has unusable ranges ({found}), e.g. {detail}")
+    return ProvinceRanges(selected, int(stats["rows"]), int(stats["bucket_rows"] or 0), province)
 
 
 def lookup_user_types(
