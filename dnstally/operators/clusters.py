@@ -1,10 +1,9 @@
 """Connected clusters of names that share answer addresses.
 
 The graph links each name to every answer entry of its lines. Clusters are found by min-label
-propagation as DataFrame joins and aggregates: every name starts with itself as label, each
-address takes the smallest label of its names, each name the smallest label of its addresses,
-until nothing changes. Labels are checkpointed every round, so the plan never grows with the
-number of rounds, and a failed executor only costs the current round.
+propagation with pointer jumping, as DataFrame joins and partially aggregated minima. Labels are
+checkpointed every round, so the plan never grows with the number of rounds, and a failed
+executor only costs the current round.
 """
 
 from __future__ import annotations
@@ -24,31 +23,51 @@ def name_address_edges(lines: DataFrame) -> DataFrame:
 def connected_clusters(names: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """One row per name: cluster_id (smallest name of its cluster, binary order), cluster_size.
 
-    `names` holds every name (one column, domain); names without edges are their own cluster.
-    Rounds run until no label changes; max_rounds only guards against a non-terminating input
-    and raises instead of returning partial clusters.
+    `names` holds every name (column domain); `edges` links names to addresses. Only addresses
+    seen with two or more names can join names; each becomes a star that links its names to the
+    smallest of them, which keeps the graph linear in the edges (no pairs within a group). Each
+    round then gives every name the smallest label among itself and its neighbours, and lets it
+    jump to its label's label, which roughly halves the remaining distance. Rounds run until no
+    label changes; max_rounds only guards against a non-terminating input and raises.
     """
-    edges = edges.checkpoint(eager=True)
-    labels = names.select("domain").distinct().withColumn("label", F.col("domain")).checkpoint(eager=True)
+    names = names.select("domain").distinct()
+    shared = (
+        edges.groupBy("address")
+        .agg(F.min("domain").alias("_hub"), F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+    )
+    star = (
+        edges.join(shared, "address")
+        .where(F.col("domain") != F.col("_hub"))
+        .select(F.col("domain").alias("_a"), F.col("_hub").alias("_b"))
+        .distinct()
+    )
+    links = star.unionByName(star.select(F.col("_b").alias("_a"), F.col("_a").alias("_b"))).checkpoint(eager=True)
+    labels = names.withColumn("label", F.col("domain")).checkpoint(eager=True)
     for _ in range(max_rounds):
-        address_label = (
-            edges.join(labels, "domain").groupBy("address").agg(F.min("label").alias("_al"))
+        neighbour_min = (
+            links.join(labels.select(F.col("domain").alias("_b"), F.col("label").alias("_l")), "_b")
+            .groupBy("_a")
+            .agg(F.min("_l").alias("_nl"))
         )
-        name_label = (
-            edges.join(address_label, "address").groupBy("domain").agg(F.min("_al").alias("_nl"))
+        step = labels.join(neighbour_min, F.col("domain") == F.col("_a"), "left").select(
+            "domain",
+            F.least("label", F.coalesce("_nl", "label")).alias("label"),
+            F.coalesce(F.col("_nl") < F.col("label"), F.lit(False)).alias("_moved"),
         )
-        updated = (
-            labels.join(name_label, "domain", "left")
+        target = step.select(F.col("domain").alias("_t"), F.col("label").alias("_tl"))
+        jumped = (
+            step.join(target, F.col("label") == F.col("_t"), "left")
             .select(
                 "domain",
-                F.least(F.col("label"), F.coalesce(F.col("_nl"), F.col("label"))).alias("label"),
-                F.coalesce(F.col("_nl") < F.col("label"), F.lit(False)).alias("_changed"),
+                F.least("label", F.coalesce("_tl", "label")).alias("label"),
+                (F.col("_moved") | F.coalesce(F.col("_tl") < F.col("label"), F.lit(False))).alias("_moved"),
             )
             .checkpoint(eager=True)
         )
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if not changed:
+        moved = jumped.where(F.col("_moved")).limit(1).count()
+        labels = jumped.drop("_moved")
+        if not moved:
             break
     else:
         raise RuntimeError(f"clusters did not settle within {max_rounds} rounds")

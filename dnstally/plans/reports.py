@@ -112,4 +112,6 @@ def domain_level_histogram(spark: SparkSession, folder: str) -> DataFrame:
 def domain_ip_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Names grouped into clusters that share answer addresses directly or through a chain."""
     _, lines = _ok(spark, folder, ("domain", "answers"))
-    return K.connected_clusters(lines.select("domain"), K.name_address_edges(lines))
+    # Names and edges both come from the distinct (name, answer list) pairs; materialise them once.
+    pairs = lines.select("domain", "answers").distinct().checkpoint(eager=True)
+    return K.connected_clusters(pairs.select("domain"), K.name_address_edges(pairs))

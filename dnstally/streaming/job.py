@@ -14,7 +14,7 @@ already consumed (a producer that landed a run twice) are skipped using the prog
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from dnstally.operators import lines as L
 from dnstally.operators import offsets as O
 from dnstally.operators import store as S
 from dnstally.operators.ranges import ProvinceRanges, check_ranges, province_ranges
-from dnstally.sources.log import MESSAGE_ID, distinct_messages
+from dnstally.sources.log import MESSAGE_ID, distinct_messages, spread_by_message
 from dnstally.streaming.store import BatchStore, try_read
 
 
@@ -46,17 +46,17 @@ def ranges_snapshot(spark: SparkSession, ranges: DataFrame, root: str, settings:
     """
     path = f"{root.rstrip('/')}/ranges"
     saved = try_read(spark, path)
-    if saved is None:
-        checked = province_ranges(ranges, settings.province_code, settings.lookup)
-        checked.df.write.mode("errorifexists").parquet(path)
-        saved = spark.read.parquet(path)
-    return check_ranges(saved, settings.province_code, settings.lookup)
+    if saved is not None:
+        return check_ranges(saved, settings.province_code, settings.lookup)
+    checked = province_ranges(ranges, settings.province_code, settings.lookup)
+    checked.df.write.mode("errorifexists").parquet(path)
+    return replace(checked, df=spark.read.parquet(path))
 
 
 def unseen_messages(batch: DataFrame, store: BatchStore, batch_id: int) -> DataFrame:
     """The batch's messages once each, without offsets earlier committed batches consumed."""
     nxt = store.next_offsets(before=batch_id)
-    fresh = batch.join(F.broadcast(nxt), ["topic", "partition"], "left").where(
+    fresh = spread_by_message(batch).join(F.broadcast(nxt), ["topic", "partition"], "left").where(
         F.col("_next_offset").isNull() | (F.col("offset") >= F.col("_next_offset"))
     )
     return distinct_messages(fresh.select(*MESSAGE_ID, "key", "value", "timestamp"))
@@ -65,27 +65,26 @@ def unseen_messages(batch: DataFrame, store: BatchStore, batch_id: int) -> DataF
 def count_batch(
     batch: DataFrame, batch_id: int, store: BatchStore, ranges: ProvinceRanges, settings: JobSettings
 ) -> None:
-    """Validate, look up and count one micro-batch and write its folders, commit record last."""
+    """Validate, look up and count one micro-batch and write its folders, commit record last.
+
+    The classified lines are persisted once and feed every output of the batch.
+    """
     if batch.isEmpty():
         return
-    messages = unseen_messages(batch, store, batch_id).persist()
+    messages = unseen_messages(batch, store, batch_id)
+    columns = (*MESSAGE_ID, "value", "timestamp", "slot", "hour", "domain", "target_ip", "province")
+    classified = L.classify_lines(messages, ranges, settings, columns=columns).persist()
     try:
-        columns = (*MESSAGE_ID, "value", "timestamp", "slot", "hour", "domain", "target_ip", "province")
-        classified = L.classify_lines(messages, ranges, settings, columns=columns).persist()
-        try:
-            ok = classified.where(F.col("status") == "ok")
-            counts = C.five_minute_counts(ok)
-            delta = S.new_totals_side(counts).withColumn("day", F.substring("hour", 1, 8))
-            store.write("deltas", batch_id, delta, partition_by="day")
-            rejects = classified.where(F.col("status") != "ok").select(*MESSAGE_ID, "value", "timestamp", "status")
-            store.write("rejects", batch_id, rejects, partition_by="status")
-            store.write("statuses", batch_id, L.status_counts(classified))
-            store.write("progress", batch_id, O.offset_ranges(messages))
-        finally:
-            classified.unpersist()
+        counts = C.five_minute_counts(classified.where(F.col("status") == "ok"))
+        delta = S.new_totals_side(counts).withColumn("day", F.substring("hour", 1, 8))
+        store.write("deltas", batch_id, delta, partition_by="day")
+        rejects = classified.where(F.col("status") != "ok").select(*MESSAGE_ID, "value", "timestamp", "status")
+        store.write("rejects", batch_id, rejects, partition_by="status")
+        store.write("statuses", batch_id, L.status_counts(classified))
+        store.write("progress", batch_id, O.offset_ranges(classified))
         store.commit(batch_id)
     finally:
-        messages.unpersist()
+        classified.unpersist()
 
 
 def start_counts(
