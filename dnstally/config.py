@@ -102,7 +102,7 @@ class LookupSettings:
     """
 
     bucket_bits: int = 16
-    broadcast_max_rows: int = 2_000_000
+    broadcast_max_rows: int = 1_000_000  # about 50 MB of (start, end, user type, block) rows
 
 
 @dataclass(frozen=True)

@@ -68,11 +68,12 @@ def resume_points(bounds: DataFrame, current: DataFrame) -> DataFrame:
 def resume_from_offsets(log: DataFrame, commits: DataFrame, group_id: str) -> DataFrame:
     """The messages a group has not processed yet, each once, from its resume point on.
 
-    The resume table has one row per log partition, so it is broadcast to the scan.
+    The resume table has one row per log partition; adaptive execution broadcasts it to the
+    scan once its measured size is known to be small.
     """
     current = latest_commits(commits.where(F.col("group_id") == group_id))
     points = resume_points(partition_bounds(log), current).select("topic", "partition", "resume_offset")
-    pending = log.join(F.broadcast(points), ["topic", "partition"]).where(
+    pending = log.join(points, ["topic", "partition"]).where(
         F.col("offset") >= F.col("resume_offset")
     )
     return distinct_messages(pending.select(*MESSAGE_ID, "key", "value", "timestamp"))

@@ -56,7 +56,7 @@ def ranges_snapshot(spark: SparkSession, ranges: DataFrame, root: str, settings:
 def unseen_messages(batch: DataFrame, store: BatchStore, batch_id: int) -> DataFrame:
     """The batch's messages once each, without offsets earlier committed batches consumed."""
     nxt = store.next_offsets(before=batch_id)
-    fresh = spread_by_message(batch).join(F.broadcast(nxt), ["topic", "partition"], "left").where(
+    fresh = spread_by_message(batch).join(nxt, ["topic", "partition"], "left").where(
         F.col("_next_offset").isNull() | (F.col("offset") >= F.col("_next_offset"))
     )
     return distinct_messages(fresh.select(*MESSAGE_ID, "key", "value", "timestamp"))

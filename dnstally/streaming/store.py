@@ -105,12 +105,13 @@ class BatchStore:
     def committed_only(self, kind: str, schema: T.StructType, before: int | None = None) -> DataFrame:
         """Rows of `kind` from committed batches (and only those before `before`, if given).
 
-        The commit list has one row per batch, so it is broadcast to the scan.
+        The commit list grows by one row per batch; adaptive execution broadcasts it while its
+        measured size is small and shuffles otherwise.
         """
         batches = self.committed()
         if before is not None:
             batches = batches.where(F.col("batch") < before)
-        return self._read(kind, schema).join(F.broadcast(batches), "batch", "left_semi")
+        return self._read(kind, schema).join(batches, "batch", "left_semi")
 
     def deltas(self) -> DataFrame:
         return self.committed_only("deltas", DELTA_SCHEMA)
