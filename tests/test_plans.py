@@ -6,8 +6,6 @@ import contextlib
 import io
 
 import pytest
-from pyspark.sql import functions as F
-
 from dnstally.config import JobSettings, LookupSettings
 from dnstally.operators import counts as C
 from dnstally.operators import lines as L
@@ -50,7 +48,7 @@ def test_shuffled_lookup_equals_broadcast_lookup(spark, data_root):
         t = Tables(spark, folder, settings)
         counts = C.five_minute_counts(L.ok_lines(t.log(), t.province, t.settings))
         if bound == 0:
-            assert "BroadcastHashJoin" not in plan_of(counts.hint("no_broadcast_hash")) or True
+            assert "BroadcastNestedLoopJoin" not in plan_of(counts)
         results.append(sorted(tuple(r) for r in counts.collect()))
     assert results[0] == results[1]
 

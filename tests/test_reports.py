@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import functions as F
-
 from compare import duck
 from dnstally.operators.clusters import connected_clusters
 from dnstally.operators.offsets import offset_gaps
