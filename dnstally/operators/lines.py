@@ -169,6 +169,11 @@ def line_status(log: DataFrame, ranges: ProvinceRanges, settings: JobSettings) -
     return distinct_messages(classified.select(*MESSAGE_ID, "value", "status"))
 
 
+def write_by_status(statuses: DataFrame, path: str) -> None:
+    """Write one-row-per-message statuses with valid and rejected lines apart (folder per status)."""
+    statuses.write.mode("overwrite").partitionBy("status").parquet(path)
+
+
 def status_counts(statuses: DataFrame) -> DataFrame:
     """Lines per status, from one-row-per-message statuses."""
     return statuses.groupBy("status").agg(F.count(F.lit(1)).alias("line_count"))

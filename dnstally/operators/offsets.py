@@ -28,6 +28,18 @@ def offset_ranges(log: DataFrame) -> DataFrame:
     )
 
 
+def as_commits(progress: DataFrame, group_id: str) -> DataFrame:
+    """A consumed-offset table as the group's commits: the next offset to read per partition.
+
+    Saved after the batch's output is written, it is where a restart resumes.
+    """
+    return progress.groupBy("topic", "partition").agg(
+        F.lit(group_id).alias("group_id"),
+        F.max("until_offset").alias("offset"),
+        F.current_timestamp().alias("commit_ts"),
+    ).select("group_id", "topic", "partition", "offset", "commit_ts")
+
+
 def latest_commits(commits: DataFrame) -> DataFrame:
     """The current commit of each group for each partition: latest commit_ts, ties to the larger
     offset with nulls last; commit_count counts distinct commit rows."""

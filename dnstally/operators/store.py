@@ -181,6 +181,17 @@ def write_day(totals: DataFrame, path: str) -> None:
     )
 
 
+DAY_EXPORT_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in KEY_PARTS]
+    + [T.StructField("total_count", T.LongType()), T.StructField("day", T.StringType())]
+)
+
+
+def read_days(spark, path: str) -> DataFrame:
+    """Read a day-partitioned export with its declared schema, so days stay text."""
+    return spark.read.schema(DAY_EXPORT_SCHEMA).parquet(path)
+
+
 def write_snapshot(df: DataFrame, root: str, version: int) -> str:
     """Write a merged store as a new, never edited snapshot `root/version=<n>`; returns its path.
 
