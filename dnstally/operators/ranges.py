@@ -131,24 +131,33 @@ def province_ranges(
 def check_ranges(
     selected: DataFrame, province: str, lookup: LookupSettings | None = None, chunk_bits: int = CHUNK_BITS
 ) -> ProvinceRanges:
-    """Check one province's selected ranges and measure them for the lookup join."""
+    """Check one province's selected ranges and measure them for the lookup join, in one action."""
     lookup = lookup or LookupSettings()
     bits = lookup.bucket_bits
     null_field = F.col("int_startip").isNull() | F.col("int_endip").isNull() | F.col("user_type").isNull()
     inverted = F.col("int_startip") > F.col("int_endip")
-    stats = selected.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.when(~null_field & ~inverted, F.shiftright("int_endip", bits) - F.shiftright("int_startip", bits) + 1))
-        .alias("bucket_rows"),
-        F.sum(null_field.cast("int")).alias("null_field"),
-        F.sum(F.coalesce(inverted, F.lit(False)).cast("int")).alias("inverted"),
+    marked = selected.withColumn("_problem", F.when(null_field, "null_field").when(inverted, "inverted"))
+    usable = marked.where(F.col("_problem").isNull()).drop("_problem")
+    overlaps = overlapping_rows(usable, [], chunk_bits)
+    blocks = F.shiftright("int_endip", bits) - F.shiftright("int_startip", bits) + 1
+    facts = marked.select(
+        "_problem", F.when(F.col("_problem").isNull(), blocks).alias("_blocks"), F.lit(False).alias("_overlap")
+    ).unionByName(
+        overlaps.select(F.lit(None).cast("string").alias("_problem"), F.lit(None).cast("bigint").alias("_blocks"),
+                        F.lit(True).alias("_overlap"))
+    )
+    stats = facts.agg(
+        F.count(F.when(~F.col("_overlap"), 1)).alias("rows"),
+        F.sum("_blocks").alias("bucket_rows"),
+        F.count(F.when(F.col("_problem") == "null_field", 1)).alias("null_field"),
+        F.count(F.when(F.col("_problem") == "inverted", 1)).alias("inverted"),
+        F.count(F.when(F.col("_overlap"), 1)).alias("overlap"),
     ).first()
-    overlaps = overlapping_rows(selected.where(~null_field & ~inverted), [], chunk_bits)
-    bad = {"null_field": stats["null_field"] or 0, "inverted": stats["inverted"] or 0, "overlap": overlaps.count()}
+    bad = {k: stats[k] for k in ("null_field", "inverted", "overlap")}
     if any(bad.values()):
         examples = (
-            selected.where(null_field | inverted)
-            .select("int_startip", "int_endip", "user_type", F.when(null_field, "null_field").otherwise("inverted").alias("problem"))
+            marked.where(F.col("_problem").isNotNull())
+            .select("int_startip", "int_endip", "user_type", F.col("_problem").alias("problem"))
             .unionByName(overlaps.select("int_startip", "int_endip", "user_type", F.lit("overlap").alias("problem")))
             .limit(5)
             .collect()
