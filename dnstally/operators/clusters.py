@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dnstally.functions.network import answer_entries
+from dnstally.session import snapshot
 
 
 def name_address_edges(lines: DataFrame) -> DataFrame:
@@ -42,8 +43,8 @@ def connected_clusters(names: DataFrame, edges: DataFrame, max_rounds: int = 10_
         .select(F.col("domain").alias("_a"), F.col("_hub").alias("_b"))
         .distinct()
     )
-    links = star.unionByName(star.select(F.col("_b").alias("_a"), F.col("_a").alias("_b"))).checkpoint(eager=True)
-    labels = names.withColumn("label", F.col("domain")).checkpoint(eager=True)
+    links = snapshot(star.unionByName(star.select(F.col("_b").alias("_a"), F.col("_a").alias("_b"))))
+    labels = snapshot(names.withColumn("label", F.col("domain")))
     for _ in range(max_rounds):
         neighbour_min = (
             links.join(labels.select(F.col("domain").alias("_b"), F.col("label").alias("_l")), "_b")
@@ -56,14 +57,13 @@ def connected_clusters(names: DataFrame, edges: DataFrame, max_rounds: int = 10_
             F.coalesce(F.col("_nl") < F.col("label"), F.lit(False)).alias("_moved"),
         )
         target = step.select(F.col("domain").alias("_t"), F.col("label").alias("_tl"))
-        jumped = (
+        jumped = snapshot(
             step.join(target, F.col("label") == F.col("_t"), "left")
             .select(
                 "domain",
                 F.least("label", F.coalesce("_tl", "label")).alias("label"),
                 (F.col("_moved") | F.coalesce(F.col("_tl") < F.col("label"), F.lit(False))).alias("_moved"),
             )
-            .checkpoint(eager=True)
         )
         moved = jumped.where(F.col("_moved")).limit(1).count()
         labels = jumped.drop("_moved")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dnstally.config import LookupSettings
 from dnstally.operators.scan import with_prior_max
+from dnstally.session import snapshot as checkpoint_snapshot
 
 # Ranges are cut into blocks of 2**CHUNK_BITS addresses for ordered scans; a block's rows fit one task.
 CHUNK_BITS = 16
@@ -124,7 +125,7 @@ def province_ranges(
     """
     selected = select_province(ranges, province)
     if snapshot:
-        selected = selected.checkpoint(eager=True)
+        selected = checkpoint_snapshot(selected)
     return check_ranges(selected, province, lookup, chunk_bits)
 
 

@@ -13,6 +13,7 @@ from dnstally.operators import domains as D
 from dnstally.operators import lines as L
 from dnstally.operators import reports as R
 from dnstally.plans.tables import Tables
+from dnstally.session import snapshot
 
 
 def _ok(spark: SparkSession, folder: str, columns: Sequence[str]) -> tuple[Tables, DataFrame]:
@@ -113,5 +114,5 @@ def domain_ip_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Names grouped into clusters that share answer addresses directly or through a chain."""
     _, lines = _ok(spark, folder, ("domain", "answers"))
     # Names and edges both come from the distinct (name, answer list) pairs; materialise them once.
-    pairs = lines.select("domain", "answers").distinct().checkpoint(eager=True)
+    pairs = snapshot(lines.select("domain", "answers").distinct())
     return K.connected_clusters(pairs.select("domain"), K.name_address_edges(pairs))

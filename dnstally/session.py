@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC for instants, adaptive execution for shuffle sizing and
 # skewed joins, and no web UI.
@@ -46,6 +46,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def snapshot(df: DataFrame) -> DataFrame:
+    """Materialise a DataFrame in the shared checkpoint folder and cut its lineage (reliable
+    checkpoint: a lost executor never loses it)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/dnstally/{name}-{uuid.uuid4().hex[:12]}"

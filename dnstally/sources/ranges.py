@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dnstally.session import snapshot as checkpoint_snapshot
+
 RANGE_COLUMNS = ("range_id", "location", "int_startip", "int_endip", "user_type")
 
 
@@ -49,4 +51,4 @@ def snapshot(df: DataFrame) -> DataFrame:
 
     Uses a reliable checkpoint, written to the cluster's shared checkpoint folder.
     """
-    return df.checkpoint(eager=True)
+    return checkpoint_snapshot(df)
