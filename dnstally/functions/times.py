@@ -39,9 +39,13 @@ def query_instant(time_text: Column) -> Column:
     return F.when(digits.rlike(r"\A[0-9]{14}\z"), parsed)
 
 
-def slot_end(query_time: Column, slot: Column) -> Column:
-    """End of a query's five-minute slot: the start of its hour plus slot x 5 minutes."""
-    hour_start = F.date_trunc("hour", query_time)
+def slot_end(time_text: Column, slot: Column) -> Column:
+    """End of a query's five-minute slot, as a UTC instant: its hour's start plus slot x 5 minutes.
+
+    The hour is read from the text (first 10 characters) as UTC, whatever the session's zone.
+    """
+    hour = F.substring(time_text, 1, 10)
+    hour_start = F.try_to_timestamp(F.concat(hour, F.lit("+0000")), F.lit("yyyyMMddHHZ"))
     return F.timestamp_micros(F.unix_micros(hour_start) + slot.cast("bigint") * _MICROS_PER_SLOT)
 
 

@@ -35,8 +35,8 @@ def late_counts(lines: DataFrame) -> DataFrame:
     minutes, reading the query time as UTC; a line whose time is not a real date and time counts
     in query_count and never as late.
     """
-    qtime = query_instant(F.col("time_text"))
-    late = F.coalesce(F.col("timestamp") > slot_end(qtime, F.col("slot").cast("int")), F.lit(False))
+    real_time = query_instant(F.col("time_text")).isNotNull()
+    late = F.coalesce(real_time & (F.col("timestamp") > slot_end(F.col("time_text"), F.col("slot"))), F.lit(False))
     return (
         lines.withColumn("_late", late.cast("bigint"))
         .groupBy(*COUNT_KEY)

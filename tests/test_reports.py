@@ -134,3 +134,18 @@ def test_slot_spikes_on_built_lines(spark):
     df = spark.createDataFrame(lines, "day string, hour string, slot string, domain string")
     got = [tuple(r) for r in slot_spikes(df).collect()]
     assert got == [("20260302", "2026030210", "03", "burst.com", 25, (25 + 24 + 6) / 288)]
+
+
+def test_lateness_does_not_depend_on_the_session_time_zone(spark, data_root):
+    from compare import same_rows
+    from dnstally.plans.catalog import REFERENCE_SQL
+
+    folder = str(data_root / "sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        for name in ("late_counts", "lateness_profile"):
+            ok, detail = same_rows(JOBS[name](spark, folder), folder, REFERENCE_SQL[name])
+            assert ok, f"{name}: {detail}"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
