@@ -67,14 +67,15 @@ def count_batch(
 ) -> None:
     """Validate, look up and count one micro-batch and write its folders, commit record last.
 
-    The classified lines are persisted once and feed every output of the batch.
+    The classified lines are persisted once and feed every output of the batch; a batch with no
+    new message writes nothing.
     """
-    if batch.isEmpty():
-        return
     messages = unseen_messages(batch, store, batch_id)
     columns = (*MESSAGE_ID, "value", "timestamp", "slot", "hour", "domain", "target_ip", "province")
     classified = L.classify_lines(messages, ranges, settings, columns=columns).persist()
     try:
+        if classified.isEmpty():
+            return
         counts = C.five_minute_counts(classified.where(F.col("status") == "ok"))
         delta = S.new_totals_side(counts).withColumn("day", F.substring("hour", 1, 8))
         store.write("deltas", batch_id, delta, partition_by="day")
@@ -136,10 +137,10 @@ def stream_status_counts(store: BatchStore) -> DataFrame:
 
 def land_batch(batch: DataFrame, batch_id: int, store: BatchStore) -> None:
     """Write one micro-batch of raw messages (each once), then its progress and commit record."""
-    if batch.isEmpty():
-        return
     messages = unseen_messages(batch, store, batch_id).persist()
     try:
+        if messages.isEmpty():
+            return
         store.write("messages", batch_id, messages)
         store.write("progress", batch_id, O.offset_ranges(messages))
         store.commit(batch_id)
