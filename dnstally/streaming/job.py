@@ -119,17 +119,46 @@ def start_counts(
     return writer.start()
 
 
-def stream_totals(store: BatchStore, stored_cells: DataFrame | None) -> DataFrame:
-    """The totals store as of the last committed batch: stored totals plus every delta."""
-    new = store.deltas().drop("batch", "day")
-    if stored_cells is not None:
-        stored = S.read_totals(stored_cells)
+def stream_totals(store: BatchStore, stored_cells: DataFrame | None, up_to: int | None = None) -> DataFrame:
+    """The totals store as of the last committed batch (or batch `up_to`).
+
+    Before any compaction: the stored totals plus every committed delta. After one: the newest
+    snapshot plus the deltas of the batches after the last one it includes.
+    """
+    snapshot = store.latest_snapshot()
+    since = snapshot.agg(F.max("last_batch")).first()[0]
+    deltas = store.deltas()
+    if since is None:
+        if stored_cells is not None:
+            stored = S.read_totals(stored_cells)
+        else:
+            stored = store.spark.createDataFrame([], S.TOTALS_SCHEMA)
     else:
-        stored = store.spark.createDataFrame([], S.TOTALS_SCHEMA)
-    merged = S.merge_counts(stored, new)
+        stored = snapshot
+        deltas = deltas.where(F.col("batch") > since)
+    if up_to is not None:
+        deltas = deltas.where(F.col("batch") <= up_to)
+    merged = S.merge_counts(stored, deltas.drop("batch", "day"))
     return merged.select(*S.KEY_PARTS, "day", "total_count")
 
 
+def compact(store: BatchStore, stored_cells: DataFrame | None) -> int | None:
+    """Fold the committed deltas into a new totals snapshot; returns the last batch it includes.
+
+    The snapshot is a new version beside the older ones, written once and never edited; readers
+    use it from the moment it is complete, with only later deltas on top, so deltas stop piling
+    up in every read. Returns None when no batch is committed yet.
+    """
+    last = store.committed().agg(F.max("batch")).first()[0]
+    if last is None:
+        return None
+    previous = store.latest_snapshot().agg(F.max("version")).first()[0]
+    version = 0 if previous is None else previous + 1
+    totals = stream_totals(store, stored_cells, up_to=last).withColumn("last_batch", F.lit(last).cast("bigint"))
+    totals.write.mode("errorifexists").parquet(f"{store.path('snapshots')}/version={version}")
+    return last
+
+
 def stream_status_counts(store: BatchStore) -> DataFrame:
     """Lines per validation status over all committed batches."""
     return store.statuses().groupBy("status").agg(F.sum("line_count").cast("bigint").alias("line_count"))

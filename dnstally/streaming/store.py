@@ -9,6 +9,7 @@ Layout below the job's root folder:
     progress/batch=<n>/           offset range consumed per partition in batch n
     commits/batch=<n>/            one row: batch n's outputs are complete
     ranges/                       the range snapshot taken when the job first started
+    snapshots/version=<v>/        totals folded from the stored totals and deltas up to a batch
 
 A replayed batch rewrites its own folders with the same rows, and readers only see batches
 that have a commit record, so totals never count a batch twice or half. Every reader declares its
@@ -48,6 +49,15 @@ PROGRESS_SCHEMA = T.StructType(
 COMMIT_SCHEMA = T.StructType(
     [T.StructField("committed_at", T.TimestampType()), T.StructField("batch", T.LongType())]
 )
+SNAPSHOT_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in KEY_PARTS]
+    + [
+        T.StructField("day", T.StringType()),
+        T.StructField("total_count", T.LongType()),
+        T.StructField("last_batch", T.LongType()),
+        T.StructField("version", T.LongType()),
+    ]
+)
 MESSAGE_SCHEMA = T.StructType(
     [
         T.StructField("key", T.StringType()),
@@ -122,6 +132,12 @@ class BatchStore:
     def messages(self) -> DataFrame:
         return self.committed_only("messages", MESSAGE_SCHEMA)
 
+    def latest_snapshot(self) -> DataFrame:
+        """Rows of the newest totals snapshot (empty when none was taken yet)."""
+        snaps = self._read("snapshots", SNAPSHOT_SCHEMA)
+        newest = snaps.agg(F.max("version").alias("version"))
+        return snaps.join(newest, "version", "left_semi")
+
     def next_offsets(self, before: int) -> DataFrame:
         """Per partition, the first offset no committed earlier batch has consumed."""
         progress = self.committed_only("progress", PROGRESS_SCHEMA, before=before)

@@ -148,3 +148,21 @@ def test_a_bad_range_table_is_refused_before_anything_runs(spark, tmp_path):
     )
     with pytest.raises(RangeTableError, match="overlap"):
         ranges_snapshot(spark, overlapping, str(tmp_path / "job"), JobSettings())
+
+
+def test_compaction_keeps_totals_and_later_batches_add_on_top(spark, ranges, tmp_path):
+    from dnstally.streaming.job import compact
+
+    root = str(tmp_path / "job")
+    store = BatchStore(spark, root)
+    settings = JobSettings()
+    checked = ranges_snapshot(spark, ranges, root, settings)
+    assert compact(store, None) is None
+    count_batch(_messages(spark, BATCH_0), 0, store, checked, settings)
+    assert compact(store, None) == 0
+    assert _totals_by_row_key(store) == GOLDEN_0
+    count_batch(_messages(spark, BATCH_1, first_offset=len(BATCH_0)), 1, store, checked, settings)
+    assert _totals_by_row_key(store) == GOLDEN_1
+    assert compact(store, None) == 1
+    assert _totals_by_row_key(store) == GOLDEN_1
+    assert store.latest_snapshot().agg(F.max("version")).first()[0] == 1
