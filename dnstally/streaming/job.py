@@ -10,6 +10,8 @@ state in Spark's state store would grow without bound; the delta folders are tha
 Exactly-once per message: the source's checkpoint hands each offset range to one batch id,
 copies of a message inside a batch are collapsed, and offsets that earlier committed batches
 already consumed (a producer that landed a run twice) are skipped using the progress table.
+That last rule relies on a partition's offsets arriving in increasing order across batches, as
+Kafka delivers them; a file source must land each partition's files in offset order.
 """
 
 from __future__ import annotations
