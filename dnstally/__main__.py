@@ -3,6 +3,7 @@
     python -m dnstally list
     python -m dnstally run five_minute_counts /data/dns --out /data/out/five_minute_counts
     python -m dnstally run reject_summary /data/dns --show 20
+    python -m dnstally reports /data/dns /data/out/reports
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import argparse
 import sys
 
 from dnstally.plans.catalog import JOBS
+from dnstally.plans.daily import write_reports
 from dnstally.session import build_session
 
 
@@ -24,6 +26,11 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="write the result as Parquet to this path (replaced)")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     run.add_argument("--master", default=None, help="Spark master; default: the deployment's")
+    daily = sub.add_parser("reports", help="write every report over a folder, sharing one parse")
+    daily.add_argument("folder")
+    daily.add_argument("out_root")
+    daily.add_argument("--only", nargs="*", help="report names (default: all)")
+    daily.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -32,6 +39,10 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     spark = build_session(args.master)
+    if args.command == "reports":
+        for name, path in write_reports(spark, args.folder, args.out_root, args.only).items():
+            print(f"{name:28s} {path}")
+        return 0
     result = JOBS[args.job](spark, args.folder)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
