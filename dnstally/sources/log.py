@@ -44,8 +44,12 @@ def spread_by_message(df: DataFrame, partitions: int | None = None) -> DataFrame
     """Hash-partition on the message id when the input has fewer partitions than `partitions`
     (default: the session's parallelism). Removing copies later needs no further shuffle, since
     copies of a message share its id and land in the same partition."""
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()  # plans the scan's splits; runs nothing
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
+        return df
+    if current >= target:
         return df
     return df.repartition(target, *MESSAGE_ID)
 
