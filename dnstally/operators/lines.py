@@ -1,8 +1,9 @@
 """Log lines to parsed queries: split, validate, look up the client, assign a status.
 
 Every step is a column expression or the broadcast range join, so a line's whole journey from
-raw text to status runs in one pipelined stage; the only shuffles come later (one message per
-id, then counting).
+raw text to status runs in one pipelined stage. The shuffles are the one on the message id that
+removes copies (a log read as a single split gets it up front, to spread the parse) and the
+partially aggregated counting after it.
 """
 
 from __future__ import annotations
