@@ -43,20 +43,16 @@ def as_commits(progress: DataFrame, group_id: str) -> DataFrame:
 def latest_commits(commits: DataFrame) -> DataFrame:
     """The current commit of each group for each partition: latest commit_ts, ties to the larger
     offset with nulls last; commit_count counts distinct commit rows."""
-    distinct = commits.dropDuplicates()
-    current = F.max(F.struct("commit_ts", F.col("offset").isNotNull().alias("_has"), "offset"))
-    return (
-        distinct.groupBy("group_id", "topic", "partition")
-        .agg(current.alias("_c"), F.count(F.lit(1)).alias("commit_count"))
-        .select(
-            "group_id",
-            "topic",
-            "partition",
-            F.col("_c.offset").alias("offset"),
-            F.col("_c.commit_ts").alias("commit_ts"),
-            "commit_count",
-        )
+    key = ["group_id", "topic", "partition"]
+    distinct = commits.distinct()
+    # Two hash aggregates: the newest commit time per partition, then the largest offset among
+    # the commits at that time (max ignores nulls, so a null offset only wins when all are null).
+    newest = distinct.groupBy(*key).agg(
+        F.max("commit_ts").alias("commit_ts"), F.count(F.lit(1)).alias("commit_count")
     )
+    at_newest = distinct.join(newest.select(*key, "commit_ts"), [*key, "commit_ts"])
+    offsets = at_newest.groupBy(*key).agg(F.max("offset").alias("offset"))
+    return newest.join(offsets, key).select(*key, "offset", "commit_ts", "commit_count")
 
 
 def partition_bounds(log: DataFrame) -> DataFrame:
