@@ -130,9 +130,10 @@ def sink_cells(
     )
     fresh = to_cells(updated, family, count_qualifier, day_qualifier, "total_count")
     touched = updated.select(F.col("row_key").alias("_touched"))
+    # Cells stored twice are identical, so a plain distinct (a hash aggregate) keeps one of each.
     kept = (
         cells.select("row_key", "family", "qualifier", "value")
-        .dropDuplicates(["row_key", "family", "qualifier"])
+        .distinct()
         .join(touched, F.col("row_key") == F.col("_touched"), "left_anti")
     )
     return kept.unionByName(fresh)
