@@ -249,12 +249,8 @@ def coalesce_ranges(ranges: DataFrame, chunk_bits: int = CHUNK_BITS) -> DataFram
     run = F.coalesce(F.col("_run_start"), F.col("_prior_run"))
     return (
         with_run.withColumn("_run", run)
-        .groupBy("location", F.col("_run")["int_startip"].alias("int_startip"))
-        .agg(
-            F.max("int_endip").alias("int_endip"),
-            F.first(F.col("_run")["user_type"]).alias("user_type"),
-            F.count(F.lit(1)).alias("range_count"),
-        )
+        .groupBy("location", F.col("_run")["int_startip"].alias("int_startip"), "user_type")
+        .agg(F.max("int_endip").alias("int_endip"), F.count(F.lit(1)).alias("range_count"))
         .select("location", "int_startip", "int_endip", "user_type", "range_count")
     )
 
