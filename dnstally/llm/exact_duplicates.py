@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 SPREAD = 64
 
+# Ranges are split by the beginnings of texts, so that the samples the driver sorts stay short.
+FRONT = 32
+
 
 def normalised(text: str) -> Column:
     """The text without ASCII white space; null is empty."""
@@ -30,8 +33,9 @@ def copy_groups(documents: DataFrame) -> DataFrame:
     rows = documents.select(
         normalised("text").alias("body"), F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).alias("place"), rank.alias("rank")
     )
-    ranges = rows.repartitionByRange("body", "place").sortWithinPartitions("body", "place")
-    folded = ranges.groupBy("body", "place").agg(F.min("rank").alias("rank"), F.count("*").alias("rows"))
+    rows = rows.withColumn("front", F.substring("body", 1, FRONT))
+    ranges = rows.repartitionByRange("front", "place").sortWithinPartitions("front", "place", "body")
+    folded = ranges.groupBy("front", "place", "body").agg(F.min("rank").alias("rank"), F.count("*").alias("rows"))
     return (
         folded.select(F.sha2("body", 256).alias("text_sha256"), "rank", "rows")
         .groupBy("text_sha256")
