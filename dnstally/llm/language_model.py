@@ -30,7 +30,7 @@ from dnstally.session import snapshot
 
 CLASSES = 64
 CLASS_BITS = np.uint64(CLASSES - 1)
-FEATURE_ROWS = 1 << 14
+FEATURE_ROWS = 1 << 14  # numbers of 16 bits, which numpy sorts fastest
 BATCH = 8192
 STEP = 0.5
 
@@ -63,17 +63,28 @@ def context_rows(keys: np.ndarray, first: np.ndarray) -> np.ndarray:
     one, two, three = back
     kinds = ((one & CLASS_BITS) << np.uint64(12)) | ((two & CLASS_BITS) << np.uint64(6)) | (three & CLASS_BITS)
     features = (one + np.uint64(1), one * np.uint64(3) + mixed(two), two + np.uint64(5), kinds + np.uint64(7))
-    return np.stack([(mixed(f * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(50)).astype(np.int32) for f in features])
+    return np.stack([(mixed(f * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(50)).astype(np.int16) for f in features])
 
 
-def class_logs(rows: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    """Natural logs of the class probabilities, one row for each token."""
-    logits = weights[rows[0]] + bias
+def class_logits(rows: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Logits of the classes, one row for each token, kept where their exponentials are finite."""
+    logits = weights.take(rows[0], axis=0)
     for row in rows[1:]:
-        logits += weights[row]
-    logits -= logits.max(axis=1, keepdims=True)
-    logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
-    return logits
+        logits += weights.take(row, axis=0)
+    logits += bias
+    return np.clip(logits, -60, 60, out=logits)
+
+
+def run_sums(rows: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """The sum of each run of rows. Short runs, which are most, are added side by side."""
+    sums, sizes = rows.take(begins, axis=0), np.diff(begins, append=len(rows))
+    for run in np.flatnonzero(sizes > 8):
+        sums[run] = rows[begins[run] : begins[run] + sizes[run]].sum(axis=0)
+    short = np.flatnonzero((sizes > 1) & (sizes <= 8))
+    for place in range(1, 8):
+        short = short[sizes[short] > place]
+        sums[short] += rows.take(begins[short] + place, axis=0)
+    return sums
 
 
 def train(texts: Iterator[pa.Array], bias: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,14 +97,19 @@ def train(texts: Iterator[pa.Array], bias: np.ndarray) -> tuple[np.ndarray, np.n
             rows, kinds = context_rows(keys, first), (keys & CLASS_BITS).astype(np.int64)
             for low in range(0, len(keys), BATCH):
                 part, kind = rows[:, low : low + BATCH], kinds[low : low + BATCH]
-                errors = np.exp(class_logs(part, weights, bias))
+                errors = class_logits(part, weights, bias)
+                np.exp(errors, out=errors)
+                errors /= errors.sum(axis=1, keepdims=True)
                 errors[np.arange(len(kind)), kind] -= 1
                 for row in part:
                     order = np.argsort(row, kind="stable")
-                    touched, begins = np.unique(row[order], return_index=True)
+                    placed = row[order]
+                    begins = np.flatnonzero(np.diff(placed, prepend=np.int16(-1)))
+                    touched = placed[begins]
                     used[touched] += np.diff(begins, append=len(row))
-                    slope = np.add.reduceat(errors[order], begins, axis=0)
-                    weights[touched] -= (STEP / np.sqrt(used[touched] + 10))[:, None].astype(np.float32) * slope
+                    slope = run_sums(errors.take(order, axis=0), begins)
+                    slope *= (STEP / np.sqrt(used[touched] + 10)).astype(np.float32)[:, None]
+                    weights[touched] -= slope
     return weights, used
 
 
@@ -169,9 +185,10 @@ def _scan(texts: pa.Array, model: Model) -> pa.Array:
         rows, kinds = context_rows(keys, first), (keys & CLASS_BITS).astype(np.int64)
         score = -model.class_log_totals[kinds]
         for low in range(0, len(keys), BATCH):
-            logs = class_logs(rows[:, low : low + BATCH], model.weights, model.bias)
+            logits = class_logits(rows[:, low : low + BATCH], model.weights, model.bias)
             kind = kinds[low : low + BATCH]
-            score[low : low + BATCH] += logs[np.arange(len(kind)), kind] / np.log(10)
+            own = logits[np.arange(len(kind)), kind]
+            score[low : low + BATCH] += (own - np.log(np.exp(logits, out=logits).sum(axis=1))) / np.log(10)
         at = np.searchsorted(model.frequent, keys)
         at[at == len(model.frequent)] = 0
         known = model.frequent[at] == keys if len(model.frequent) else np.zeros(len(keys), bool)
