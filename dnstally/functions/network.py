@@ -9,6 +9,9 @@ from dnstally.functions.text import full_match, trim_control
 
 _OCTET_WEIGHTS = (16777216, 65536, 256, 1)
 
+# Largest number that ipv4_number can return; the smallest is its negative.
+LARGEST_NUMBER = 2**32 - 1
+
 
 def _octet(parts: Column, index: int) -> Column:
     # An octet is an optional sign and ASCII digits that fit a 32-bit integer; its value wraps

@@ -1,9 +1,7 @@
 """Connected clusters of names that share answer addresses.
 
-The graph links each name to every answer entry of its lines. Clusters are found by min-label
-propagation with pointer jumping, as DataFrame joins and partially aggregated minima. Labels are
-checkpointed every round, so the plan never grows with the number of rounds, and a failed
-executor only costs the current round.
+The graph links each name to every answer entry of its lines; operators.components finds its
+connected parts.
 """
 
 from __future__ import annotations
@@ -12,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dnstally.functions.network import answer_entries
+from dnstally.operators.components import connected_components
 from dnstally.session import snapshot
 
 
@@ -21,55 +20,22 @@ def name_address_edges(lines: DataFrame) -> DataFrame:
     return per_list.select("domain", F.explode(answer_entries(F.col("answers"))).alias("address")).distinct()
 
 
-def connected_clusters(names: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_clusters(names: DataFrame, edges: DataFrame) -> DataFrame:
     """One row per name: cluster_id (smallest name of its cluster, binary order), cluster_size.
 
     `names` holds every name (column domain); `edges` links names to addresses. Only addresses
     seen with two or more names can join names; each becomes a star that links its names to the
-    smallest of them, which keeps the graph linear in the edges (no pairs within a group). Each
-    round then gives every name the smallest label among itself and its neighbours, and lets it
-    jump to its label's label, which roughly halves the remaining distance. Rounds run until no
-    label changes; max_rounds only guards against a non-terminating input and raises.
+    smallest of them, which keeps the graph linear in the edges (no pairs within a group).
     """
-    names = names.select("domain").distinct()
     shared = (
         edges.groupBy("address")
-        .agg(F.min("domain").alias("_hub"), F.count(F.lit(1)).alias("_n"))
+        .agg(F.min("domain").alias("b"), F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1)
     )
-    star = (
-        edges.join(shared, "address")
-        .where(F.col("domain") != F.col("_hub"))
-        .select(F.col("domain").alias("_a"), F.col("_hub").alias("_b"))
-        .distinct()
+    components, _ = connected_components(edges.join(shared, "address").select(F.col("domain").alias("a"), "b"))
+    clusters = snapshot(
+        names.select("domain").distinct().join(components.withColumnRenamed("node", "domain"), "domain", "left")
+        .select("domain", F.coalesce("component", "domain").alias("cluster_id"))
     )
-    links = snapshot(star.unionByName(star.select(F.col("_b").alias("_a"), F.col("_a").alias("_b"))))
-    labels = snapshot(names.withColumn("label", F.col("domain")))
-    for _ in range(max_rounds):
-        neighbour_min = (
-            links.join(labels.select(F.col("domain").alias("_b"), F.col("label").alias("_l")), "_b")
-            .groupBy("_a")
-            .agg(F.min("_l").alias("_nl"))
-        )
-        step = labels.join(neighbour_min, F.col("domain") == F.col("_a"), "left").select(
-            "domain",
-            F.least("label", F.coalesce("_nl", "label")).alias("label"),
-            F.coalesce(F.col("_nl") < F.col("label"), F.lit(False)).alias("_moved"),
-        )
-        target = step.select(F.col("domain").alias("_t"), F.col("label").alias("_tl"))
-        jumped = snapshot(
-            step.join(target, F.col("label") == F.col("_t"), "left")
-            .select(
-                "domain",
-                F.least("label", F.coalesce("_tl", "label")).alias("label"),
-                (F.col("_moved") | F.coalesce(F.col("_tl") < F.col("label"), F.lit(False))).alias("_moved"),
-            )
-        )
-        moved = jumped.where(F.col("_moved")).limit(1).count()
-        labels = jumped.drop("_moved")
-        if not moved:
-            break
-    else:
-        raise RuntimeError(f"clusters did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select("domain", F.col("label").alias("cluster_id"), "cluster_size")
+    sizes = clusters.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return clusters.join(sizes, "cluster_id").select("domain", "cluster_id", "cluster_size")

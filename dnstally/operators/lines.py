@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dnstally.config import JobSettings
@@ -175,6 +175,12 @@ def write_by_status(statuses: DataFrame, path: str) -> None:
     statuses.write.mode("overwrite").partitionBy("status").parquet(path)
 
 
+def read_by_status(spark: SparkSession, path: str) -> DataFrame:
+    """Read what write_by_status wrote, in its declared types."""
+    schema = "topic string, partition int, offset bigint, value string, status string"
+    return spark.read.schema(schema).parquet(path)
+
+
 def status_counts(statuses: DataFrame) -> DataFrame:
     """Lines per status, from one-row-per-message statuses."""
     return statuses.groupBy("status").agg(F.count(F.lit(1)).alias("line_count"))

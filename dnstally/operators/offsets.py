@@ -8,15 +8,19 @@ does so in bounded chunks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dnstally.operators.scan import with_prior_max
+from dnstally.session import snapshot
 from dnstally.sources.log import MESSAGE_ID, distinct_messages
 
 # Offsets are scanned in chunks of 2**OFFSET_CHUNK_BITS consecutive positions.
 OFFSET_CHUNK_BITS = 20
 
+# Rows of offset runs and resume points (some 50 bytes each) up to which a log is joined by broadcast.
+BROADCAST_RUNS = 500_000
+
 
 def offset_ranges(log: DataFrame) -> DataFrame:
     """Per (topic, partition): first offset, exclusive end (the offset to save next) and the
@@ -28,6 +32,43 @@ def offset_ranges(log: DataFrame) -> DataFrame:
     )
 
 
+def offset_runs(log: DataFrame, chunk_bits: int = OFFSET_CHUNK_BITS) -> DataFrame:
+    """The offsets of a log as runs without a gap, in the columns of offset_ranges plus chunk.
+
+    Runs are cut at multiples of 2**chunk_bits (chunk numbers them), so no task orders more
+    offsets than that. A log in Kafka's order has one run per partition and chunk.
+    """
+    offsets = log.select("topic", "partition", "offset", F.shiftright("offset", chunk_bits).alias("chunk")).distinct()
+    place = F.row_number().over(Window.partitionBy("topic", "partition", "chunk").orderBy("offset"))
+    placed = offsets.withColumn("_run", F.col("offset") - place)
+    return placed.groupBy("topic", "partition", "chunk", "_run").agg(
+        F.min("offset").alias("from_offset"),
+        (F.max("offset") + 1).alias("until_offset"),
+        F.count(F.lit(1)).alias("message_count"),
+    ).drop("_run")
+
+
+def without_runs(log: DataFrame, runs: DataFrame, chunk_bits: int = OFFSET_CHUNK_BITS) -> DataFrame:
+    """The messages of a log whose offsets lie in none of the runs (see offset_runs).
+
+    Runs are few as long as offsets arrive nearly in order, and are then broadcast; beyond
+    BROADCAST_RUNS of them both sides are shuffled on the chunk.
+    """
+    seen = runs.select(
+        "topic", "partition", F.col("chunk").alias("_chunk"), F.col("from_offset").alias("_from"), F.col("until_offset").alias("_until")
+    )
+    if runs.count() <= BROADCAST_RUNS:
+        seen = F.broadcast(seen)
+    inside = (
+        (log["topic"] == seen["topic"])
+        & (log["partition"] == seen["partition"])
+        & (F.shiftright(log["offset"], chunk_bits) == seen["_chunk"])
+        & (log["offset"] >= seen["_from"])
+        & (log["offset"] < seen["_until"])
+    )
+    return log.join(seen, inside, "left_anti")
+
+
 def as_commits(progress: DataFrame, group_id: str) -> DataFrame:
     """A consumed-offset table as the group's commits: the next offset to read per partition.
 
@@ -76,11 +117,13 @@ def resume_points(bounds: DataFrame, current: DataFrame) -> DataFrame:
 def resume_from_offsets(log: DataFrame, commits: DataFrame, group_id: str) -> DataFrame:
     """The messages a group has not processed yet, each once, from its resume point on.
 
-    The resume table has one row per log partition; adaptive execution broadcasts it to the
-    scan once its measured size is known to be small.
+    The resume table has one row per log partition. It is counted, and broadcast to the scan up to
+    BROADCAST_RUNS rows, so that log rows are not shuffled on their partition.
     """
     current = latest_commits(commits.where(F.col("group_id") == group_id))
-    points = resume_points(partition_bounds(log), current).select("topic", "partition", "resume_offset")
+    points = snapshot(resume_points(partition_bounds(log), current).select("topic", "partition", "resume_offset"))
+    if points.count() <= BROADCAST_RUNS:
+        points = F.broadcast(points)
     pending = log.join(points, ["topic", "partition"]).where(
         F.col("offset") >= F.col("resume_offset")
     )
@@ -92,12 +135,12 @@ def consumer_lag(log: DataFrame, commits: DataFrame) -> DataFrame:
     lag (offsets not yet read) and whether the commit has expired.
 
     The result is by definition the product of the groups with the partitions; both inputs are
-    aggregates (a few groups, one row per Kafka partition), and the group list is broadcast.
+    aggregates (a few groups, one row per Kafka partition).
     """
     bounds = partition_bounds(log)
     groups = commits.select("group_id").distinct()
     current = latest_commits(commits).select("group_id", "topic", "partition", F.col("offset").alias("committed"))
-    grid = bounds.crossJoin(F.broadcast(groups))
+    grid = bounds.crossJoin(groups)
     joined = grid.join(current, ["group_id", "topic", "partition"], "left")
     resume = F.when(
         F.col("committed").isNotNull() & (F.col("committed") >= F.col("earliest")), F.col("committed")

@@ -6,10 +6,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dnstally.config import LookupSettings
+from dnstally.functions.network import LARGEST_NUMBER
 from dnstally.operators.scan import with_prior_max
 from dnstally.session import snapshot as checkpoint_snapshot
 
@@ -21,21 +22,20 @@ def overlapping_rows(usable: DataFrame, group_cols: list[str], bits: int = CHUNK
     """Rows whose start is at or below the end of an earlier row of the same group, in
     (start, end, user_type) order; `usable` rows have non-null bounds and start <= end.
 
-    A row that overlaps an earlier one shares the block (2**bits addresses) holding its start
-    with it, so each block is checked alone: one window per (group, block), whose rows are the
-    ranges touching that block.
+    The largest earlier end is carried from block to block, so a range of any width is one row.
     """
-    blocks = usable.withColumn(
-        "_blk", F.explode(F.sequence(F.shiftright("int_startip", bits), F.shiftright("int_endip", bits)))
-    )
-    earlier = (
-        Window.partitionBy(*group_cols, "_blk")
-        .orderBy("int_startip", "int_endip", "user_type")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    flagged = blocks.withColumn("_prior_end", F.max("int_endip").over(earlier))
-    own_block = F.shiftright("int_startip", bits) == F.col("_blk")
-    return flagged.where(own_block & (F.col("int_startip") <= F.col("_prior_end"))).drop("_blk", "_prior_end")
+    order = ["int_startip", "int_endip", "user_type"]
+    block = F.shiftright("int_startip", bits)
+    scanned = with_prior_max(usable, group_cols, order, F.col("int_endip"), block, "_prior_end")
+    return scanned.where(F.col("int_startip") <= F.col("_prior_end")).drop("_prior_end")
+
+
+def lookup_blocks(bits: int) -> Column:
+    """The lookup blocks that a range touches, among those an address number can lie in."""
+    low = F.greatest(F.col("int_startip"), F.lit(-LARGEST_NUMBER))
+    high = F.least(F.col("int_endip"), F.lit(LARGEST_NUMBER))
+    blocks = F.sequence(F.shiftright(low, bits), F.shiftright(high, bits))
+    return F.when(low <= high, blocks).otherwise(F.array().cast("array<bigint>"))
 
 
 def audit_ranges(ranges: DataFrame, chunk_bits: int = CHUNK_BITS) -> DataFrame:
@@ -140,7 +140,7 @@ def check_ranges(
     marked = selected.withColumn("_problem", F.when(null_field, "null_field").when(inverted, "inverted"))
     usable = marked.where(F.col("_problem").isNull()).drop("_problem")
     overlaps = overlapping_rows(usable, [], chunk_bits)
-    blocks = F.shiftright("int_endip", bits) - F.shiftright("int_startip", bits) + 1
+    blocks = F.size(lookup_blocks(bits)).cast("bigint")
     facts = marked.select(
         "_problem", F.when(F.col("_problem").isNull(), blocks).alias("_blocks"), F.lit(False).alias("_overlap")
     ).unionByName(
@@ -191,7 +191,7 @@ def lookup_user_types(
         F.col("int_startip").alias("_r_start"),
         F.col("int_endip").alias("_r_end"),
         F.col("user_type").alias("_r_type"),
-        F.explode(F.sequence(F.shiftright("int_startip", bits), F.shiftright("int_endip", bits))).alias("_r_block"),
+        F.explode(lookup_blocks(bits)).alias("_r_block"),
     )
     if ranges.bucket_rows <= lookup.broadcast_max_rows:
         blocks = F.broadcast(blocks)
@@ -249,9 +249,9 @@ def coalesce_ranges(ranges: DataFrame, chunk_bits: int = CHUNK_BITS) -> DataFram
     run = F.coalesce(F.col("_run_start"), F.col("_prior_run"))
     return (
         with_run.withColumn("_run", run)
-        .groupBy("location", F.col("_run")["int_startip"].alias("int_startip"), "user_type")
+        .groupBy("location", "_run")
         .agg(F.max("int_endip").alias("int_endip"), F.count(F.lit(1)).alias("range_count"))
-        .select("location", "int_startip", "int_endip", "user_type", "range_count")
+        .select("location", "_run.int_startip", "int_endip", "_run.user_type", "range_count")
     )
 
 
@@ -320,11 +320,9 @@ def points_in_ranges(
     blocks = usable.select(
         F.col("int_startip").alias("_r_start"),
         F.col("int_endip").alias("_r_end"),
-        F.explode(F.sequence(F.shiftright("int_startip", bits), F.shiftright("int_endip", bits))).alias("_r_block"),
+        F.explode(lookup_blocks(bits)).alias("_r_block"),
     )
-    size = usable.agg(
-        F.sum(F.shiftright("int_endip", bits) - F.shiftright("int_startip", bits) + 1)
-    ).first()[0] or 0
+    size = usable.agg(F.sum(F.size(lookup_blocks(bits)))).first()[0] or 0
     if size <= lookup.broadcast_max_rows:
         blocks = F.broadcast(blocks)
     p = F.col(point_col)

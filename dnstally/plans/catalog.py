@@ -24,6 +24,7 @@ JOBS: dict[str, Job] = {
     "count_cells": counting.count_cells,
     "rejected_lines": counting.rejected_lines,
     "reject_summary": counting.reject_summary,
+    "reject_trend": counting.reject_trend,
     "reject_examples": counting.reject_examples,
     "parse_queries": counting.parse_queries,
     "usable_queries": counting.usable_queries,
@@ -69,6 +70,7 @@ JOBS: dict[str, Job] = {
     "range_gaps": ranges.range_gaps,
     "read_totals": store.read_totals,
     "merge_counts": store.merge_counts,
+    "enriched_merge_counts": store.enriched_merge_counts,
     "count_sink": store.count_sink,
     "day_export": store.day_export,
     "store_integrity": store.store_integrity,
@@ -96,6 +98,7 @@ REFERENCE_SQL: dict[str, str] = {
     "count_cells": sql.COUNT_CELLS_SQL,
     "rejected_lines": sql.REJECTED_LINES_SQL,
     "reject_summary": sql.REJECT_SUMMARY_SQL,
+    "reject_trend": sql.REJECT_TREND_SQL,
     "reject_examples": sql.REJECT_EXAMPLES_SQL,
     "parse_queries": sql.PARSE_QUERIES_SQL,
     "usable_queries": sql.USABLE_QUERIES_SQL,
@@ -138,6 +141,7 @@ REFERENCE_SQL: dict[str, str] = {
     "range_gaps": sql.RANGE_GAPS_SQL,
     "read_totals": sql.READ_TOTALS_SQL,
     "merge_counts": sql.MERGE_COUNTS_SQL,
+    "enriched_merge_counts": sql.ENRICHED_MERGE_COUNTS_SQL,
     "count_sink": sql.COUNT_SINK_SQL,
     "day_export": sql.DAY_EXPORT_SQL,
     "store_integrity": sql.STORE_INTEGRITY_SQL,

@@ -13,6 +13,7 @@ from dnstally.functions.keys import salted_row_key
 from dnstally.operators import counts as C
 from dnstally.operators import lines as L
 from dnstally.plans.tables import Tables
+from dnstally.session import new_work_dir
 from dnstally.sources.log import MESSAGE_ID, distinct_messages
 
 
@@ -63,20 +64,38 @@ def count_cells(spark: SparkSession, folder: str) -> DataFrame:
     return C.count_cells(five_minute_counts(spark, folder))
 
 
-def rejected_lines(spark: SparkSession, folder: str, province: str = "1") -> DataFrame:
-    """Every line of the topic once, with its raw value and validation status."""
+def _statuses(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Status and the given columns of every line of the topic, once; narrow columns keep the shuffle small."""
+    t = _tables(spark, folder)
+    classified = L.classify_lines(t.log(), t.province, t.settings, columns=(*MESSAGE_ID, *columns))
+    return distinct_messages(classified.select(*MESSAGE_ID, *columns, "status"))
+
+
+def rejected_lines(spark: SparkSession, folder: str, province: str = "1", path: str | None = None) -> DataFrame:
+    """Every line of the topic once, with its raw value and validation status.
+
+    The lines are written to `path`, by default a new work folder, with a folder for each status.
+    """
     t = _tables(spark, folder, province)
-    return L.line_status(t.log(), t.province, t.settings)
+    path = path or new_work_dir(spark, "statuses")
+    L.write_by_status(L.line_status(t.log(), t.province, t.settings), path)
+    return L.read_by_status(spark, path)
 
 
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Lines per validation status."""
-    return L.status_counts(rejected_lines(spark, folder))
+    return L.status_counts(_statuses(spark, folder))
+
+
+def reject_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per validation status and hour of arrival at the broker."""
+    hour = F.date_trunc("hour", "timestamp").alias("arrival_hour")
+    return _statuses(spark, folder, "timestamp").groupBy(hour, "status").agg(F.count(F.lit(1)).alias("line_count"))
 
 
 def reject_examples(spark: SparkSession, folder: str) -> DataFrame:
     """Five example lines per rejection status, smallest (partition, offset) first."""
-    return L.status_examples(rejected_lines(spark, folder))
+    return L.status_examples(_statuses(spark, folder, "value"))
 
 
 def parse_queries(spark: SparkSession, folder: str, province: str = "1") -> DataFrame:

@@ -6,14 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dnstally.operators import offsets as O
 from dnstally.plans.tables import Tables
+from dnstally.session import new_work_dir
 from dnstally.sources.log import distinct_messages
 
 JOB_GROUP = "dnscount-750000"
 
 
 def offset_ranges(spark: SparkSession, folder: str) -> DataFrame:
-    """Consumed offset range per partition and the next offset to save."""
-    return O.offset_ranges(Tables(spark, folder).log(all_topics=True))
+    """Consumed offset range per partition and the next offset to save.
+
+    The progress table is written first, and then the group's commits that follow from it.
+    """
+    path = new_work_dir(spark, "progress")
+    O.offset_ranges(Tables(spark, folder).log(all_topics=True, spread=False)).write.parquet(f"{path}/ranges")
+    progress = spark.read.parquet(f"{path}/ranges")
+    O.as_commits(progress, JOB_GROUP).write.parquet(f"{path}/commits")
+    return progress
 
 
 def latest_commits(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,7 +32,7 @@ def latest_commits(spark: SparkSession, folder: str) -> DataFrame:
 def resume_from_offsets(spark: SparkSession, folder: str, group_id: str = JOB_GROUP) -> DataFrame:
     """Messages the group has not processed yet, from its saved or the earliest retained offset."""
     t = Tables(spark, folder)
-    return O.resume_from_offsets(t.log(all_topics=True), t.commits(), group_id)
+    return O.resume_from_offsets(t.log(all_topics=True, spread=False), t.commits(), group_id)
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:

@@ -118,6 +118,10 @@ SELECT topic, "partition", "offset", value, status FROM lines"""
 REJECT_SUMMARY_SQL = f"""WITH {LINE_STATUS_CTE}
 SELECT status, count(*)::BIGINT AS line_count FROM lines GROUP BY status"""
 
+REJECT_TREND_SQL = f"""WITH {LINE_STATUS_CTE}
+SELECT date_trunc('hour', "timestamp") AS arrival_hour, status, count(*)::BIGINT AS line_count
+FROM lines GROUP BY ALL"""
+
 FIVE_MINUTE_COUNTS_SQL = f"""WITH {LINE_STATUS_CTE}
 SELECT slot, hour, domain, target_ip, user_type, province, substr(hour, 1, 8) AS day,
        count(*)::BIGINT AS query_count
@@ -450,6 +454,17 @@ FROM totals"""
 MERGE_COUNTS_SQL = f"""WITH {LINE_STATUS_CTE}, {_MERGE_CTE}
 SELECT {_KEY8}, day, stored_count, new_count, total_count FROM merged"""
 
+ENRICHED_MERGE_COUNTS_SQL = f"""WITH {LINE_STATUS_CTE}, {_COUNTS_CTE}, {_CELLS_CTE}, {_domain_analysis('fmc')},
+both_sides AS (
+  SELECT {_KEY8}, total_count AS stored_count, 0::BIGINT AS new_count, day AS sday FROM totals
+  UNION ALL
+  SELECT slot, hour, fmc.domain, coalesce(da.main_domain, fmc.domain),
+         coalesce(CAST(da.domain_level AS VARCHAR), '-1'), target_ip, user_type, province, 0::BIGINT, query_count, NULL
+  FROM fmc LEFT JOIN da ON fmc.domain = da.domain)
+SELECT {_KEY8}, coalesce(max(sday), substr(hour, 1, 8)) AS day, sum(stored_count)::BIGINT AS stored_count,
+       sum(new_count)::BIGINT AS new_count, (sum(stored_count) + sum(new_count))::BIGINT AS total_count
+FROM both_sides GROUP BY {_KEY8}"""
+
 STREAM_COUNTS_SQL = f"""WITH {LINE_STATUS_CTE}, {_MERGE_CTE}
 SELECT {_KEY8}, day, total_count FROM merged"""
 

@@ -4,10 +4,15 @@ cells, export a day, check it."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dnstally.functions.keys import KEY_PARTS
 from dnstally.operators import store as S
 from dnstally.plans.counting import five_minute_counts
+from dnstally.plans.reports import enriched_counts
 from dnstally.plans.tables import Tables
+from dnstally.session import new_work_dir
+from dnstally.streaming.store import BatchStore
 
 
 def read_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,21 +20,45 @@ def read_totals(spark: SparkSession, folder: str) -> DataFrame:
     return S.read_totals(Tables(spark, folder).cells())
 
 
+def merge_batch(store: BatchStore, batch_id: int, stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Merge a batch's new counts into the totals before it, as a new snapshot; safe to repeat."""
+    return store.apply("totals", batch_id, stored, lambda totals: S.merge_counts(totals, new))
+
+
+def sink_batch(store: BatchStore, batch_id: int, cells: DataFrame, new: DataFrame) -> DataFrame:
+    """Merge a batch's new counts into the store's cells before it; safe to repeat."""
+
+    def merged(before: DataFrame) -> DataFrame:
+        return S.sink_cells(S.merge_counts(S.read_totals(before), new), before)
+
+    return store.apply("cells", batch_id, cells, merged)
+
+
 def merge_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stored totals plus the log's new five-minute counts, one row per key on either side."""
     stored = S.read_totals(Tables(spark, folder).cells())
     new = S.new_totals_side(five_minute_counts(spark, folder))
-    return S.merge_counts(stored, new)
+    return merge_batch(BatchStore(spark, new_work_dir(spark, "merge")), 0, stored, new)
+
+
+def enriched_merge_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored totals plus new counts whose keys carry each name's main domain and level."""
+    stored = S.read_totals(Tables(spark, folder).cells())
+    new = S.new_totals_side(enriched_counts(spark, folder), "main_domain", "domain_level")
+    return merge_batch(BatchStore(spark, new_work_dir(spark, "merge")), 0, stored, new)
 
 
 def count_sink(spark: SparkSession, folder: str) -> DataFrame:
     """The store after the merge, in cell layout: new cells for updated keys, others as stored."""
-    return S.sink_cells(merge_counts(spark, folder), Tables(spark, folder).cells())
+    new = S.new_totals_side(five_minute_counts(spark, folder))
+    return sink_batch(BatchStore(spark, new_work_dir(spark, "cells")), 0, Tables(spark, folder).cells(), new)
 
 
-def day_export(spark: SparkSession, folder: str, day: str = "20260302") -> DataFrame:
-    """One day's merged totals, for a warehouse load partitioned by day."""
-    return S.totals_of_day(merge_counts(spark, folder), day)
+def day_export(spark: SparkSession, folder: str, day: str = "20260302", path: str | None = None) -> DataFrame:
+    """One day's merged totals, written to a table partitioned by day, where only that day is replaced."""
+    path = path or new_work_dir(spark, "days")
+    S.write_day(S.totals_of_day(merge_counts(spark, folder), day), path)
+    return S.read_days(spark, path).where(F.col("day") == day).select(*KEY_PARTS, "day", "total_count")
 
 
 def store_integrity(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,9 +25,9 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
-    def log(self, all_topics: bool = False) -> DataFrame:
+    def log(self, all_topics: bool = False, spread: bool = True) -> DataFrame:
         """The log; only the job's topic unless all_topics."""
-        return read_log(self.spark, self.path("dns_log"), None if all_topics else self.settings.log.topic)
+        return read_log(self.spark, self.path("dns_log"), None if all_topics else self.settings.log.topic, spread)
 
     def ranges(self) -> DataFrame:
         return read_ranges(self.spark, self.path("ip_ranges"))

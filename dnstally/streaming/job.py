@@ -9,9 +9,8 @@ state in Spark's state store would grow without bound; the delta folders are tha
 
 Exactly-once per message: the source's checkpoint hands each offset range to one batch id,
 copies of a message inside a batch are collapsed, and offsets that earlier committed batches
-already consumed (a producer that landed a run twice) are skipped using the progress table.
-That last rule relies on a partition's offsets arriving in increasing order across batches, as
-Kafka delivers them; a file source must land each partition's files in offset order.
+already consumed (a producer that landed a run twice) are skipped. Batches record their offsets as
+runs without gaps, so messages may arrive in any order.
 """
 
 from __future__ import annotations
@@ -57,11 +56,8 @@ def ranges_snapshot(spark: SparkSession, ranges: DataFrame, root: str, settings:
 
 def unseen_messages(batch: DataFrame, store: BatchStore, batch_id: int) -> DataFrame:
     """The batch's messages once each, without offsets earlier committed batches consumed."""
-    nxt = store.next_offsets(before=batch_id)
-    fresh = spread_by_message(batch).join(nxt, ["topic", "partition"], "left").where(
-        F.col("_next_offset").isNull() | (F.col("offset") >= F.col("_next_offset"))
-    )
-    return distinct_messages(fresh.select(*MESSAGE_ID, "key", "value", "timestamp"))
+    fresh = O.without_runs(batch, store.consumed(before=batch_id))
+    return distinct_messages(spread_by_message(fresh).select(*MESSAGE_ID, "key", "value", "timestamp"))
 
 
 def count_batch(
@@ -84,7 +80,7 @@ def count_batch(
         rejects = classified.where(F.col("status") != "ok").select(*MESSAGE_ID, "value", "timestamp", "status")
         store.write("rejects", batch_id, rejects, partition_by="status")
         store.write("statuses", batch_id, L.status_counts(classified))
-        store.write("progress", batch_id, O.offset_ranges(classified))
+        store.write("progress", batch_id, O.offset_runs(classified))
         store.commit(batch_id)
     finally:
         classified.unpersist()
@@ -173,7 +169,7 @@ def land_batch(batch: DataFrame, batch_id: int, store: BatchStore) -> None:
         if messages.isEmpty():
             return
         store.write("messages", batch_id, messages)
-        store.write("progress", batch_id, O.offset_ranges(messages))
+        store.write("progress", batch_id, O.offset_runs(messages))
         store.commit(batch_id)
     finally:
         messages.unpersist()

@@ -6,7 +6,7 @@ Layout below the job's root folder:
     deltas/batch=<n>/day=<d>/     new five-minute counts of batch n
     rejects/batch=<n>/status=<s>/ rejected raw lines of batch n
     statuses/batch=<n>/           lines per status in batch n
-    progress/batch=<n>/           offset range consumed per partition in batch n
+    progress/batch=<n>/           runs of offsets consumed in batch n
     commits/batch=<n>/            one row: batch n's outputs are complete
     ranges/                       the range snapshot taken when the job first started
     snapshots/version=<v>/        totals folded from the stored totals and deltas up to a batch
@@ -18,6 +18,8 @@ schema, so a store whose batches were all empty still reads as an empty table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +42,7 @@ PROGRESS_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
         T.StructField("partition", T.IntegerType()),
+        T.StructField("chunk", T.LongType()),
         T.StructField("from_offset", T.LongType()),
         T.StructField("until_offset", T.LongType()),
         T.StructField("message_count", T.LongType()),
@@ -138,10 +141,25 @@ class BatchStore:
         newest = snaps.agg(F.max("version").alias("version"))
         return snaps.join(newest, "version", "left_semi")
 
-    def next_offsets(self, before: int) -> DataFrame:
-        """Per partition, the first offset no committed earlier batch has consumed."""
-        progress = self.committed_only("progress", PROGRESS_SCHEMA, before=before)
-        return progress.groupBy("topic", "partition").agg(F.max("until_offset").alias("_next_offset"))
+    def last_committed(self, before: int) -> int | None:
+        """The newest committed batch before a given one."""
+        return self.committed().where(F.col("batch") < before).agg(F.max("batch")).first()[0]
+
+    def apply(self, kind: str, batch_id: int, first: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Write a batch's version of a table, made from the version before it, and commit it.
+
+        `first` is the table before any batch. A repeated batch starts from the same version as the
+        first time and replaces its own folder, so it adds nothing.
+        """
+        last = self.last_committed(batch_id)
+        before = first if last is None else self.spark.read.parquet(self.path(kind, last))
+        self.write(kind, batch_id, change(before))
+        self.commit(batch_id)
+        return self.spark.read.parquet(self.path(kind, batch_id))
+
+    def consumed(self, before: int) -> DataFrame:
+        """The runs of offsets that committed earlier batches consumed (see operators.offsets)."""
+        return self.committed_only("progress", PROGRESS_SCHEMA, before=before)
 
 
 def try_read(spark: SparkSession, path: str) -> DataFrame | None:

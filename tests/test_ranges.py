@@ -5,10 +5,8 @@ from __future__ import annotations
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
-from dnstally.operators.ranges import audit_ranges, overlapping_rows, points_in_ranges
-from dnstally.operators.scan import with_prior_max
+from dnstally.operators.ranges import audit_ranges, coalesce_ranges, points_in_ranges
 
 SCHEMA = "range_id bigint, location int, int_startip bigint, int_endip bigint, user_type string"
 
@@ -59,15 +57,18 @@ def test_audit_matches_brute_force(spark, seed):
     assert got == _brute_audit(rows)
 
 
-def test_block_overlap_check_equals_ordered_scan(spark):
-    rows = [r for r in _random_ranges(7, n=500) if r[2] is not None and r[3] is not None and r[4] and r[2] <= r[3]]
-    df = spark.createDataFrame(rows, SCHEMA).drop("range_id").dropDuplicates()
-    order = lambda r: tuple((v is None, v) for v in r)
-    by_blocks = sorted((tuple(r) for r in overlapping_rows(df, ["location"], bits=3).collect()), key=order)
-    scanned = with_prior_max(df, ["location"], ["int_startip", "int_endip", "user_type"], F.col("int_endip"),
-                             F.shiftright("int_startip", 3), "_p")
-    by_scan = sorted((tuple(r) for r in scanned.where(F.col("int_startip") <= F.col("_p")).drop("_p").collect()), key=order)
-    assert by_blocks == by_scan and by_blocks
+def test_a_mistyped_huge_bound_stops_no_job(spark):
+    rows = [(1, 1, 0, 100, "a"), (2, 1, 200, 9_000_000_000_000_000, "b"), (3, 1, 300, 400, "c")]
+    df = spark.createDataFrame(rows, SCHEMA)
+    assert {r["range_id"]: r["finding"] for r in audit_ranges(df).collect()} == {3: "overlap"}
+    points = spark.createDataFrame([(150,), (4_000_000_000,)], "p bigint")
+    assert [r["p"] for r in points_in_ranges(points, "p", df).collect()] == [4_000_000_000]
+
+
+def test_overlapping_ranges_of_one_start_stay_apart(spark):
+    rows = [(1, 1, 30, 39, "a"), (2, 1, 30, 45, "a"), (3, 1, 46, 50, "a")]
+    got = {tuple(r)[1:] for r in coalesce_ranges(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {(30, 39, "a", 1), (30, 50, "a", 2)}
 
 
 def test_points_in_overlapping_ranges(spark):

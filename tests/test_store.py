@@ -10,6 +10,8 @@ from dnstally.config import NO_DOMAIN_LEVEL, NO_MAIN_DOMAIN
 from dnstally.operators import store as S
 from dnstally.operators.counts import count_cells
 from dnstally.operators.lines import write_by_status
+from dnstally.plans.store import sink_batch
+from dnstally.streaming.store import BatchStore
 from dnstally.operators.offsets import as_commits, latest_commits
 
 COUNTS_SCHEMA = "slot string, hour string, domain string, target_ip string, user_type string, province string, day string, query_count bigint"
@@ -59,6 +61,18 @@ def test_a_merge_is_written_as_a_new_snapshot_only(spark, tmp_path):
     assert spark.read.parquet(f"{root}/version=2").count() == len(COUNTS)
 
 
+def test_a_repeated_batch_adds_nothing(spark, tmp_path):
+    new = S.new_totals_side(spark.createDataFrame(COUNTS, COUNTS_SCHEMA))
+    no_cells = spark.createDataFrame([], "row_key string, family string, qualifier string, value string")
+    store = BatchStore(spark, str(tmp_path / "cells"))
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    first = rows(sink_batch(store, 0, no_cells, new))
+    assert rows(sink_batch(store, 0, no_cells, new)) == first
+    second = rows(sink_batch(store, 1, no_cells, new))
+    assert rows(sink_batch(store, 1, no_cells, new)) == second != first
+    assert rows(spark.read.parquet(store.path("cells", 0))) == first
+
+
 def test_day_export_replaces_only_its_day(spark, tmp_path):
     path = str(tmp_path / "export")
     totals = (

@@ -126,6 +126,15 @@ def test_copies_landed_again_in_a_later_batch_count_once(spark, ranges, tmp_path
     assert _totals_by_row_key(store) == GOLDEN_1
 
 
+def test_batches_out_of_offset_order_count_every_message(spark, ranges, tmp_path):
+    root = str(tmp_path / "job")
+    store = BatchStore(spark, root)
+    checked = ranges_snapshot(spark, ranges, root, JobSettings())
+    count_batch(_messages(spark, BATCH_1, first_offset=len(BATCH_0)), 0, store, checked, JobSettings())
+    count_batch(_messages(spark, BATCH_0), 1, store, checked, JobSettings())
+    assert _totals_by_row_key(store) == GOLDEN_1
+
+
 def test_totals_do_not_depend_on_batch_boundaries(spark, ranges, tmp_path):
     lines = BATCH_0 + BATCH_1
     everything = _messages(spark, lines)
