@@ -28,7 +28,7 @@ from dnstally.llm.text import NOT_SPACE, blocks, split_words, utf8_parts
 VOCABULARY = "word_bpe_49k.json"
 
 # Words whose ids a task keeps at hand; when it has so many, it starts anew.
-KNOWN_WORDS = 1 << 19
+KNOWN_WORDS = 1 << 20
 
 # Text whose distinct words are encoded together.
 ENCODED_BYTES = 1 << 23
@@ -105,8 +105,15 @@ class Vocabulary:
         if not text.isascii():
             # A capital sigma is lowered alone, not by its place in the word.
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        known, found = self.known, []
-        for word in self.words.findall(text.lower()):
+        known, found, text = self.known, [], text.lower()
+        # Letters alone, or before one mark, are most of any text and need no search.
+        if text.isalpha():
+            words = (text,)
+        elif text[-1:] in (",", ".") and text[:-1].isalpha():
+            words = (text[:-1], text[-1])
+        else:
+            words = self.words.findall(text)
+        for word in words:
             ids = known.get(word)
             if ids is None:
                 if len(known) >= KNOWN_WORDS:
