@@ -4,6 +4,7 @@
     python -m dnstally run five_minute_counts /data/dns --out /data/out/five_minute_counts
     python -m dnstally run reject_summary /data/dns --show 20
     python -m dnstally reports /data/dns /data/out/reports
+    python -m dnstally live /data/dns /jobs/counts --group dnscount-750000 --interval 60
 """
 
 from __future__ import annotations
@@ -11,9 +12,13 @@ from __future__ import annotations
 import argparse
 import sys
 
+from dnstally.config import JobSettings
 from dnstally.plans.catalog import JOBS
 from dnstally.plans.daily import write_reports
+from dnstally.plans.offsets import JOB_GROUP
+from dnstally.plans.streams import start_from_offsets
 from dnstally.session import build_session
+from dnstally.streaming.job import StreamSettings
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -31,6 +36,13 @@ def main(argv: list[str] | None = None) -> int:
     daily.add_argument("out_root")
     daily.add_argument("--only", nargs="*", help="report names (default: all)")
     daily.add_argument("--master", default=None)
+    live = sub.add_parser("live", help="count the log as a stream, from a consumer group's saved offsets")
+    live.add_argument("folder")
+    live.add_argument("root", help="the job's own folder on shared storage; a restart goes on from it")
+    live.add_argument("--group", default=JOB_GROUP)
+    live.add_argument("--province", default="1")
+    live.add_argument("--interval", type=int, help="seconds between batches; default: stop when all is read")
+    live.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -39,6 +51,10 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     spark = build_session(args.master)
+    if args.command == "live":
+        stream = StreamSettings(interval_seconds=args.interval, group_id=args.group)
+        start_from_offsets(spark, args.folder, args.root, JobSettings(province=args.province), stream).awaitTermination()
+        return 0
     if args.command == "reports":
         for name, path in write_reports(spark, args.folder, args.out_root, args.only).items():
             print(f"{name:28s} {path}")

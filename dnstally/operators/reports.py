@@ -140,6 +140,20 @@ def answer_ip_fanout(lines: DataFrame) -> DataFrame:
     )
 
 
+def resolution_history(lines: DataFrame) -> DataFrame:
+    """Per name and answer address: first and last query time (as text) and lines with the pair.
+
+    Lines are combined per (name, answer list) before the list is exploded.
+    """
+    per_list = lines.groupBy("domain", "answers").agg(
+        F.min("time_text").alias("_first"), F.max("time_text").alias("_last"), F.count(F.lit(1)).alias("_n")
+    )
+    pairs = per_list.withColumn("address", F.explode(F.array_distinct(answer_entries(F.col("answers")))))
+    return pairs.groupBy("domain", "address").agg(
+        F.min("_first").alias("first_seen"), F.max("_last").alias("last_seen"), F.sum("_n").alias("line_count")
+    )
+
+
 def no_answer_share(lines: DataFrame) -> DataFrame:
     """Per day and name: lines, lines without an answer, and their share."""
     return (

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dnstally.config import NO_DOMAIN_LEVEL, NO_MAIN_DOMAIN
+from dnstally.config import NO_DOMAIN_LEVEL, NO_MAIN_DOMAIN, DomainRules
 from dnstally.functions.keys import KEY_PARTS, composite_key, key_rest, key_salt, salt_of, salted_row_key
 from dnstally.operators.counts import to_cells
+from dnstally.operators.domains import enriched_counts
 
 TOTALS_SCHEMA = T.StructType(
     [T.StructField("row_key", T.StringType())]
@@ -64,6 +65,23 @@ def read_totals(
     )
 
 
+def unreadable_cells(cells: DataFrame) -> DataFrame:
+    """The cells of the keys that read_totals leaves out."""
+    return cells.join(read_totals(cells).select("row_key"), "row_key", "left_anti")
+
+
+def rekeyed_totals(totals: DataFrame, rules: DomainRules | None = None) -> DataFrame:
+    """Totals whose keys carry each name's main domain and level, whatever they carried before.
+
+    Keys that then agree in all parts become one, with the sum of their totals.
+    """
+    day = F.substring("hour", 1, 8)
+    counts = totals.withColumn("day", day).withColumnRenamed("total_count", "query_count")
+    merged = enriched_counts(counts, rules).groupBy(*KEY_PARTS).agg(F.sum("query_count").alias("total_count"))
+    row_key = salted_row_key(composite_key(*[F.col(c) for c in KEY_PARTS]))
+    return merged.select(row_key.alias("row_key"), *KEY_PARTS, "total_count", day.alias("day"))
+
+
 def new_totals_side(counts: DataFrame, main_domain: str | None = None, domain_level: str | None = None) -> DataFrame:
     """Five-minute counts shaped as the new side of a merge (placeholders for domain analysis)."""
     return counts.select(

@@ -12,6 +12,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 JOBS: dict[str, Job] = {
     "stream_counts": streams.stream_counts,
+    "resumed_stream_counts": streams.resumed_stream_counts,
     "stream_rejects": streams.stream_rejects,
     "stream_top_domains": streams.stream_top_domains,
     "log_source": streams.log_source,
@@ -53,6 +54,7 @@ JOBS: dict[str, Job] = {
     "approx_distinct_domains": reports.approx_distinct_domains,
     "approx_top_domains": reports.approx_top_domains,
     "answer_ip_fanout": reports.answer_ip_fanout,
+    "resolution_history": reports.resolution_history,
     "no_answer_share": reports.no_answer_share,
     "domain_first_seen": reports.domain_first_seen,
     "enriched_counts": reports.enriched_counts,
@@ -71,6 +73,9 @@ JOBS: dict[str, Job] = {
     "read_totals": store.read_totals,
     "merge_counts": store.merge_counts,
     "enriched_merge_counts": store.enriched_merge_counts,
+    "day_recount": store.day_recount,
+    "rekey_totals": store.rekey_totals,
+    "store_compaction": store.store_compaction,
     "count_sink": store.count_sink,
     "day_export": store.day_export,
     "store_integrity": store.store_integrity,
@@ -86,6 +91,7 @@ JOBS: dict[str, Job] = {
 
 REFERENCE_SQL: dict[str, str] = {
     "stream_counts": sql.STREAM_COUNTS_SQL,
+    "resumed_stream_counts": sql.RESUMED_STREAM_COUNTS_SQL,
     "stream_rejects": sql.REJECT_SUMMARY_SQL,
     "stream_top_domains": sql.TOP_DOMAINS_PER_SLOT_SQL,
     "log_source": sql.LOG_SOURCE_SQL,
@@ -125,6 +131,7 @@ REFERENCE_SQL: dict[str, str] = {
     "lateness_profile": sql.LATENESS_PROFILE_SQL,
     "approx_top_domains": sql.APPROX_TOP_DOMAINS_SQL,
     "answer_ip_fanout": sql.ANSWER_IP_FANOUT_SQL,
+    "resolution_history": sql.RESOLUTION_HISTORY_SQL,
     "no_answer_share": sql.NO_ANSWER_SHARE_SQL,
     "domain_first_seen": sql.DOMAIN_FIRST_SEEN_SQL,
     "enriched_counts": sql.ENRICHED_COUNTS_SQL,
@@ -142,6 +149,9 @@ REFERENCE_SQL: dict[str, str] = {
     "read_totals": sql.READ_TOTALS_SQL,
     "merge_counts": sql.MERGE_COUNTS_SQL,
     "enriched_merge_counts": sql.ENRICHED_MERGE_COUNTS_SQL,
+    "day_recount": sql.DAY_RECOUNT_SQL,
+    "rekey_totals": sql.REKEY_TOTALS_SQL,
+    "store_compaction": sql.STORE_COMPACTION_SQL,
     "count_sink": sql.COUNT_SINK_SQL,
     "day_export": sql.DAY_EXPORT_SQL,
     "store_integrity": sql.STORE_INTEGRITY_SQL,

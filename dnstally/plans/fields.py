@@ -26,6 +26,12 @@ def _messages(t: Tables) -> DataFrame:
     return L.fence(L.with_fields(msgs, t.settings))
 
 
+def _checked_lines(t: Tables) -> DataFrame:
+    """The job topic's lines with their checks, copies included; make the narrow result distinct."""
+    columns = [*MESSAGE_ID, "n_fields", *[f"f{i}_ok" for i in range(len(t.settings.log.rules))], "is_valid"]
+    return L.fence(L.with_field_checks(L.with_fields(t.log(), t.settings), t.settings), columns)
+
+
 def _all_fields(t: Tables) -> DataFrame:
     """Split fields of every non-null line of every topic (not deduplicated: the tables list
     distinct texts)."""
@@ -48,17 +54,13 @@ def check_field_count(spark: SparkSession, folder: str, min_fields: int = 4) ->
     """Whether each line has at least `min_fields` fields (false for a null line)."""
     t = Tables(spark, folder)
     enough = F.coalesce(F.col("n_fields") >= min_fields, F.lit(False))
-    return _messages(t).select(*MESSAGE_ID, "n_fields", enough.alias("enough_fields"))
+    return distinct_messages(_checked_lines(t).select(*MESSAGE_ID, "n_fields", enough.alias("enough_fields")))
 
 
 def check_field_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """Whole-field rule checks of the first four fields of lines with enough fields."""
     t = Tables(spark, folder)
-    checked = L.with_field_checks(_messages(t), t.settings)
-    n = len(t.settings.log.rules)
-    return checked.where(F.col("n_fields") >= t.settings.log.required_fields).select(
-        *MESSAGE_ID, *[f"f{i}_ok" for i in range(n)], "is_valid"
-    )
+    return distinct_messages(_checked_lines(t).where(F.col("n_fields") >= t.settings.log.required_fields).drop("n_fields"))
 
 
 def valid_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,11 +73,8 @@ def valid_lines(spark: SparkSession, folder: str) -> DataFrame:
 def tag_province(spark: SparkSession, folder: str, province: str = "1") -> DataFrame:
     """The job's province code on every line with enough fields ('1' means 750000)."""
     t = Tables(spark, folder, JobSettings(province=province))
-    return (
-        _messages(t)
-        .where(F.col("n_fields") >= t.settings.log.required_fields)
-        .select(*MESSAGE_ID, F.lit(t.settings.province_code).alias("province"))
-    )
+    enough = _checked_lines(t).where(F.col("n_fields") >= t.settings.log.required_fields)
+    return distinct_messages(enough.select(*MESSAGE_ID)).withColumn("province", F.lit(t.settings.province_code))
 
 
 def ipv4_numbers(spark: SparkSession, folder: str) -> DataFrame:

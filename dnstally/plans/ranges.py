@@ -34,8 +34,7 @@ def range_audit(spark: SparkSession, folder: str) -> DataFrame:
 def ip_range_join(spark: SparkSession, folder: str) -> DataFrame:
     """User type of every distinct client address of well-formed lines ('-1' without a range)."""
     t = Tables(spark, folder)
-    msgs = distinct_messages(t.log().select(*MESSAGE_ID, "value"))
-    checked = L.fence(L.with_field_checks(L.with_fields(msgs, t.settings), t.settings))
+    checked = L.fence(L.with_field_checks(L.with_fields(t.log(), t.settings), t.settings), ["fields", "is_valid"])
     addresses = (
         checked.where(F.col("is_valid"))
         .select(F.get("fields", 0).alias("src_ip"))

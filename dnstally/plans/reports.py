@@ -76,6 +76,11 @@ def answer_ip_fanout(spark: SparkSession, folder: str) -> DataFrame:
     return R.answer_ip_fanout(_ok(spark, folder, ("day", "domain", "answers", "target_ip"))[1])
 
 
+def resolution_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every address each name has resolved to, from when until when and how often."""
+    return R.resolution_history(_ok(spark, folder, ("domain", "answers", "time_text"))[1])
+
+
 def no_answer_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per day and name, the share of valid queries without an answer."""
     return R.no_answer_share(_ok(spark, folder, ("day", "domain", "target_ip"))[1])

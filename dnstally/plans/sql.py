@@ -344,6 +344,12 @@ l AS (SELECT day, domain, count(*)::BIGINT AS line_count,
 SELECT l.day, l.domain, line_count, coalesce(address_count, 0)::BIGINT AS address_count, first_ip_count
 FROM l LEFT JOIN a ON l.day = a.day AND l.domain = a.domain"""
 
+RESOLUTION_HISTORY_SQL = f"""WITH {LINE_STATUS_CTE},
+e AS (SELECT domain, time_text, unnest(list_distinct(list_filter(list_transform(string_split(answers, ';'),
+        lambda x: {_trim('x')}), lambda x: x <> ''))) AS address FROM ok)
+SELECT domain, address, min(time_text) AS first_seen, max(time_text) AS last_seen, count(*)::BIGINT AS line_count
+FROM e GROUP BY domain, address"""
+
 NO_ANSWER_SHARE_SQL = f"""WITH {LINE_STATUS_CTE}
 SELECT day, domain, count(*)::BIGINT AS line_count,
        sum(CASE WHEN target_ip = '-1' THEN 1 ELSE 0 END)::BIGINT AS no_answer_count,
@@ -465,6 +471,33 @@ SELECT {_KEY8}, coalesce(max(sday), substr(hour, 1, 8)) AS day, sum(stored_count
        sum(new_count)::BIGINT AS new_count, (sum(stored_count) + sum(new_count))::BIGINT AS total_count
 FROM both_sides GROUP BY {_KEY8}"""
 
+DAY_RECOUNT_SQL = f"""WITH {LINE_STATUS_CTE}, {_COUNTS_CTE}, {_CELLS_CTE}
+SELECT {_KEY8}, substr(hour, 1, 8) AS day, total_count FROM totals WHERE substr(hour, 1, 8) <> '20260302'
+UNION ALL
+SELECT slot, hour, domain, 'NULL', '3', target_ip, user_type, province, day, query_count FROM fmc WHERE day = '20260302'"""
+
+REKEY_TOTALS_SQL = f"""WITH {_CELLS_CTE}, {_domain_analysis('totals')},
+keyed AS (SELECT slot, hour, t.domain, coalesce(da.main_domain, t.domain) AS main_domain,
+                 coalesce(CAST(da.domain_level AS VARCHAR), '-1') AS domain_level, target_ip, user_type, province, total_count
+          FROM totals t LEFT JOIN da ON t.domain = da.domain)
+SELECT substr(md5(concat_ws('|', {_KEY8})), 1, 8) || '|' || concat_ws('|', {_KEY8}) AS row_key, {_KEY8},
+       sum(total_count)::BIGINT AS total_count, substr(hour, 1, 8) AS day
+FROM keyed GROUP BY {_KEY8}"""
+
+STORE_COMPACTION_SQL = f"""WITH {_CELLS_CTE},
+named AS (SELECT stream_id, batch_id FROM batch_log UNION SELECT stream_id, batch_id FROM count_deltas),
+later AS (SELECT * FROM named n WHERE NOT EXISTS (
+  SELECT 1 FROM batch_log b WHERE b.stream_id = n.stream_id AND b.state = 'compacted' AND b.batch_id >= n.batch_id)),
+unfinished AS (SELECT stream_id, min(batch_id) AS first FROM later ANTI JOIN (
+  SELECT stream_id, batch_id FROM batch_log WHERE state = 'committed') USING (stream_id, batch_id) GROUP BY stream_id),
+both_sides AS (
+  SELECT {_KEY8}, day, total_count FROM totals
+  UNION ALL
+  SELECT {_KEY8}, NULL, query_count FROM (SELECT DISTINCT * FROM count_deltas) JOIN later USING (stream_id, batch_id)
+  LEFT JOIN unfinished USING (stream_id) WHERE first IS NULL OR batch_id < first)
+SELECT {_KEY8}, coalesce(max(day), substr(hour, 1, 8)) AS day, sum(total_count)::BIGINT AS total_count
+FROM both_sides GROUP BY {_KEY8}"""
+
 STREAM_COUNTS_SQL = f"""WITH {LINE_STATUS_CTE}, {_MERGE_CTE}
 SELECT {_KEY8}, day, total_count FROM merged"""
 
@@ -521,6 +554,19 @@ SELECT DISTINCT l.topic, l."partition", l."offset", l."key", l.value, l."timesta
 FROM dns_log l JOIN rp ON l.topic = rp.topic AND l."partition" = rp."partition"
 WHERE l."offset" >= rp.resume"""
 
+RESUMED_STREAM_COUNTS_SQL = f"""WITH {LINE_STATUS_CTE}, {_CELLS_CTE}, {_LATEST_CTE}, {_BOUNDS_CTE},
+pending AS (
+  SELECT ok.* FROM ok JOIN pb USING (topic, "partition")
+  LEFT JOIN (SELECT topic, "partition", "offset" AS saved FROM lc WHERE group_id = 'dnscount-750000') USING (topic, "partition")
+  WHERE ok."offset" >= CASE WHEN saved >= earliest THEN saved ELSE earliest END),
+both_sides AS (
+  SELECT {_KEY8}, day, 0 AS new_count, total_count FROM totals
+  UNION ALL
+  SELECT slot, hour, domain, 'NULL', '3', target_ip, user_type, province, NULL, 1, 1 FROM pending)
+SELECT {_KEY8}, coalesce(max(day), substr(hour, 1, 8)) AS day, sum(new_count)::BIGINT AS new_count,
+       sum(total_count)::BIGINT AS total_count
+FROM both_sides GROUP BY {_KEY8}"""
+
 CONSUMER_LAG_SQL = f"""WITH {_LATEST_CTE}, {_BOUNDS_CTE},
 g AS (SELECT DISTINCT group_id FROM offset_commits),
 x AS (SELECT g.group_id, pb.*, lc."offset" AS committed FROM g CROSS JOIN pb

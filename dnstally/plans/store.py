@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dnstally.functions.keys import KEY_PARTS
+from dnstally.operators import compaction as B
 from dnstally.operators import store as S
 from dnstally.plans.counting import five_minute_counts
 from dnstally.plans.reports import enriched_counts
 from dnstally.plans.tables import Tables
-from dnstally.session import new_work_dir
-from dnstally.streaming.store import BatchStore
+from dnstally.session import new_work_dir, snapshot
+from dnstally.streaming.store import BatchStore, replace_day, totals_by_day
 
 
 def read_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,6 +62,50 @@ def day_export(spark: SparkSession, folder: str, day: str = "20260302", path: st
     return S.read_days(spark, path).where(F.col("day") == day).select(*KEY_PARTS, "day", "total_count")
 
 
+def day_recount(spark: SparkSession, folder: str, day: str = "20260302") -> DataFrame:
+    """The totals after a repair: one day counted anew from the log, all other days as stored."""
+    of_day = F.substring("hour", 1, 8)
+    counts = five_minute_counts(spark, folder).where(of_day == day)
+    stored = S.read_totals(Tables(spark, folder).cells())
+    store = BatchStore(spark, new_work_dir(spark, "recount"))
+    store.write("totals", 0, stored.select(*KEY_PARTS, of_day.alias("day"), "total_count"))
+    store.commit(0)
+    recounted = S.new_totals_side(counts).withColumnRenamed("new_count", "total_count")
+    replace_day(store, 1, day, recounted.select(*KEY_PARTS, of_day.alias("day"), "total_count"))
+    return totals_by_day(store)
+
+
+def rekey_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The totals under keys with each name's real main domain and level, as a new snapshot.
+
+    Cells that cannot be read as totals are set aside beside it.
+    """
+    t = Tables(spark, folder)
+    store = BatchStore(spark, new_work_dir(spark, "rekey"))
+    store.write("set_aside", 0, S.unreadable_cells(t.cells()))
+    return store.apply("totals", 0, S.read_totals(t.cells()), lambda totals: S.rekeyed_totals(totals, t.settings.domains))
+
+
+def fold_batches(store: BatchStore, number: int, stored: DataFrame, deltas: DataFrame, journal: DataFrame) -> DataFrame:
+    """Add the live job's complete batches to the totals, as snapshot `number`.
+
+    The snapshot counts once its commit record is there. Only then are the folded batches retired, by
+    journal rows that say how far each stream is included; other batches wait for the next run.
+    """
+    batches = snapshot(B.foldable_batches(deltas, journal))
+    merged = store.apply("totals", number, stored, lambda totals: S.merge_counts(totals, B.counts_of(batches, deltas)))
+    last = batches.groupBy("stream_id").agg(F.max("batch_id").alias("batch_id"))
+    store.write("journal", number, last.select("*", F.lit("compacted").alias("state"), F.current_timestamp().alias("logged_at")))
+    return merged.select(*KEY_PARTS, "day", "total_count")
+
+
+def store_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """The totals with the live job's complete batches folded in."""
+    t = Tables(spark, folder)
+    deltas, journal = (spark.read.parquet(t.path(name)) for name in ("count_deltas", "batch_log"))
+    return fold_batches(BatchStore(spark, new_work_dir(spark, "compaction")), 0, S.read_totals(t.cells()), deltas, journal)
+
+
 def store_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Malformed keys and cells of the store, one row per key and problem."""
     return S.store_problems(Tables(spark, folder).cells())

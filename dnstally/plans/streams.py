@@ -9,14 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from dnstally.config import JobSettings
+from dnstally.operators import offsets as O
 from dnstally.operators import reports as R
+from dnstally.plans.offsets import JOB_GROUP
 from dnstally.plans.tables import Tables
 from dnstally.session import new_work_dir
 from dnstally.sources.log import read_log_stream
 from dnstally.streaming.job import (
     StreamSettings,
+    from_resume_points,
     start_counts,
     start_landing,
     stream_status_counts,
@@ -46,7 +50,25 @@ def run_counting(spark: SparkSession, folder: str, settings: JobSettings | None
 def stream_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The totals store after the live job consumed the whole topic."""
     t, store = run_counting(spark, folder)
-    return stream_totals(store, t.cells())
+    return stream_totals(store, t.cells()).drop("new_count")
+
+
+def start_from_offsets(
+    spark: SparkSession, folder: str, root: str, settings: JobSettings | None = None, stream: StreamSettings | None = None
+) -> StreamingQuery:
+    """Start the live job on a folder's log, from the saved offsets of the consumer group that `stream` names."""
+    t = Tables(spark, folder, settings or JobSettings())
+    stream = stream or StreamSettings(group_id=JOB_GROUP)
+    saved = O.latest_commits(t.commits().where(F.col("group_id") == stream.group_id))
+    points = O.resume_points(O.partition_bounds(t.log(spread=False)), saved)
+    return start_counts(spark, from_resume_points(_log_stream(t), points, root), t.ranges(), root, t.settings, stream)
+
+
+def resumed_stream_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The totals after the live job counted only what its consumer group had not processed yet."""
+    root = new_work_dir(spark, "resumed")
+    start_from_offsets(spark, folder, root).awaitTermination()
+    return stream_totals(BatchStore(spark, root), Tables(spark, folder).cells())
 
 
 def stream_rejects(spark: SparkSession, folder: str) -> DataFrame:

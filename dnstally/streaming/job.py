@@ -28,7 +28,7 @@ from dnstally.operators import offsets as O
 from dnstally.operators import store as S
 from dnstally.operators.ranges import ProvinceRanges, check_ranges, province_ranges
 from dnstally.sources.log import MESSAGE_ID, distinct_messages, spread_by_message
-from dnstally.streaming.store import BatchStore, try_read
+from dnstally.streaming.store import BatchStore
 
 
 @dataclass
@@ -37,6 +37,7 @@ class StreamSettings:
 
     interval_seconds: int | None = None  # None: process what is available, then stop
     query_name: str | None = None
+    group_id: str | None = None  # consumer group whose offsets are saved after each batch
 
 
 def ranges_snapshot(spark: SparkSession, ranges: DataFrame, root: str, settings: JobSettings) -> ProvinceRanges:
@@ -45,13 +46,32 @@ def ranges_snapshot(spark: SparkSession, ranges: DataFrame, root: str, settings:
     A bad table is refused before anything is written. A restart reuses the snapshot, so edits
     to the range table never change how already consumed offsets (or a replayed batch) count.
     """
-    path = f"{root.rstrip('/')}/ranges"
-    saved = try_read(spark, path)
+    store = BatchStore(spark, root)
+    saved = store.published("ranges")
     if saved is not None:
         return check_ranges(saved, settings.province_code, settings.lookup)
     checked = province_ranges(ranges, settings.province_code, settings.lookup)
-    checked.df.write.mode("errorifexists").parquet(path)
-    return replace(checked, df=spark.read.parquet(path))
+    store.publish("ranges", 0, checked.df)
+    return replace(checked, df=store.published("ranges"))
+
+
+def from_resume_points(lines: DataFrame, points: DataFrame, root: str) -> DataFrame:
+    """A stream's messages from each partition's resume_offset on, and all of other partitions.
+
+    The points are kept in the job folder when it first starts. A restart goes on from the stream's
+    checkpoint and keeps the first points, whatever has been committed since.
+    """
+    store = BatchStore(points.sparkSession, root)
+    if store.published("starts") is None:
+        store.publish("starts", 0, points.select("topic", "partition", "resume_offset"))
+    joined = lines.join(store.published("starts"), ["topic", "partition"], "left")
+    return joined.where(F.col("offset") >= F.coalesce("resume_offset", F.lit(0))).select(*lines.columns)
+
+
+def save_offsets(store: BatchStore, batch_id: int, group_id: str) -> None:
+    """Save where the group goes on after a batch whose output is written."""
+    consumed = store.consumed(before=batch_id + 1).where(F.col("batch") == batch_id)
+    store.write("offsets", batch_id, O.as_commits(consumed, group_id))
 
 
 def unseen_messages(batch: DataFrame, store: BatchStore, batch_id: int) -> DataFrame:
@@ -106,6 +126,8 @@ def start_counts(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         count_batch(batch, batch_id, store, checked, settings)
+        if stream.group_id:
+            save_offsets(store, batch_id, stream.group_id)
 
     writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", f"{root.rstrip('/')}/checkpoint")
     if stream.query_name:
@@ -118,7 +140,7 @@ def start_counts(
 
 
 def stream_totals(store: BatchStore, stored_cells: DataFrame | None, up_to: int | None = None) -> DataFrame:
-    """The totals store as of the last committed batch (or batch `up_to`).
+    """The totals store as of the last committed batch (or batch `up_to`); new_count is the deltas' part.
 
     Before any compaction: the stored totals plus every committed delta. After one: the newest
     snapshot plus the deltas of the batches after the last one it includes.
@@ -136,8 +158,7 @@ def stream_totals(store: BatchStore, stored_cells: DataFrame | None, up_to: int
         deltas = deltas.where(F.col("batch") > since)
     if up_to is not None:
         deltas = deltas.where(F.col("batch") <= up_to)
-    merged = S.merge_counts(stored, deltas.drop("batch", "day"))
-    return merged.select(*S.KEY_PARTS, "day", "total_count")
+    return S.merge_counts(stored, deltas.drop("batch", "day")).select(*S.KEY_PARTS, "day", "new_count", "total_count")
 
 
 def compact(store: BatchStore, stored_cells: DataFrame | None) -> int | None:
@@ -150,10 +171,9 @@ def compact(store: BatchStore, stored_cells: DataFrame | None) -> int | None:
     last = store.committed().agg(F.max("batch")).first()[0]
     if last is None:
         return None
-    previous = store.latest_snapshot().agg(F.max("version")).first()[0]
-    version = 0 if previous is None else previous + 1
-    totals = stream_totals(store, stored_cells, up_to=last).withColumn("last_batch", F.lit(last).cast("bigint"))
-    totals.write.mode("errorifexists").parquet(f"{store.path('snapshots')}/version={version}")
+    mark = F.lit(last).cast("bigint")
+    totals = stream_totals(store, stored_cells, up_to=last).drop("new_count")
+    store.publish("snapshots", last, totals.withColumn("last_batch", mark).withColumn("version", mark))
     return last
 
 

@@ -8,8 +8,11 @@ Layout below the job's root folder:
     statuses/batch=<n>/           lines per status in batch n
     progress/batch=<n>/           runs of offsets consumed in batch n
     commits/batch=<n>/            one row: batch n's outputs are complete
-    ranges/                       the range snapshot taken when the job first started
-    snapshots/version=<v>/        totals folded from the stored totals and deltas up to a batch
+    offsets/batch=<n>/            where the consumer group goes on after batch n
+    ranges/<folder>/              the range snapshot taken when the job first started
+    starts/<folder>/              the offset at which the job first started each partition
+    snapshots/<folder>/           totals folded from the stored totals and deltas up to a batch
+    <table>_log/                  one row for each complete folder of the three tables above
 
 A replayed batch rewrites its own folders with the same rows, and readers only see batches
 that have a commit record, so totals never count a batch twice or half. Every reader declares its
@@ -18,6 +21,7 @@ schema, so a store whose batches were all empty still reads as an empty table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -61,6 +65,9 @@ SNAPSHOT_SCHEMA = T.StructType(
         T.StructField("version", T.LongType()),
     ]
 )
+PUBLISHED_SCHEMA = "version bigint, folder string"
+REPLACED_SCHEMA = "day string, batch bigint"
+DAY_TOTALS_SCHEMA = ", ".join(f"{c} string" for c in (*KEY_PARTS, "day")) + ", total_count bigint, batch bigint"
 MESSAGE_SCHEMA = T.StructType(
     [
         T.StructField("key", T.StringType()),
@@ -99,23 +106,37 @@ class BatchStore:
         marker = self.spark.range(1).select(F.current_timestamp().alias("committed_at"))
         self.write("commits", batch_id, marker)
 
+    def publish(self, kind: str, version: int, df: DataFrame) -> None:
+        """Write a table to a folder of its own, then record it. A write that never finished has no record."""
+        folder = uuid.uuid4().hex
+        df.write.parquet(f"{self.path(kind)}/{folder}")
+        record = self.spark.range(1).select(F.lit(version).cast("bigint").alias("version"), F.lit(folder).alias("folder"))
+        record.write.mode("append").parquet(self.path(f"{kind}_log"))
+
     # reading -----------------------------------------------------------------------------
 
-    def _read(self, kind: str, schema: T.StructType) -> DataFrame:
+    def published(self, kind: str) -> DataFrame | None:
+        """The newest complete version of a table, or None."""
+        newest = self._read(f"{kind}_log", PUBLISHED_SCHEMA).agg(F.max(F.struct("version", "folder")).alias("n")).first()["n"]
+        return None if newest is None else self.spark.read.parquet(f"{self.path(kind)}/{newest['folder']}")
+
+    def _read(self, kind: str, schema: T.StructType | str) -> DataFrame:
         try:
             return (
                 self.spark.read.schema(schema)
                 .option("basePath", self.path(kind))
                 .parquet(self.path(kind))
             )
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)
 
     def committed(self) -> DataFrame:
         """Ids of committed batches."""
         return self._read("commits", COMMIT_SCHEMA).select("batch").distinct()
 
-    def committed_only(self, kind: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    def committed_only(self, kind: str, schema: T.StructType | str, before: int | None = None) -> DataFrame:
         """Rows of `kind` from committed batches (and only those before `before`, if given).
 
         The commit list grows by one row per batch; adaptive execution broadcasts it while its
@@ -137,9 +158,8 @@ class BatchStore:
 
     def latest_snapshot(self) -> DataFrame:
         """Rows of the newest totals snapshot (empty when none was taken yet)."""
-        snaps = self._read("snapshots", SNAPSHOT_SCHEMA)
-        newest = snaps.agg(F.max("version").alias("version"))
-        return snaps.join(newest, "version", "left_semi")
+        newest = self.published("snapshots")
+        return self.spark.createDataFrame([], SNAPSHOT_SCHEMA) if newest is None else newest
 
     def last_committed(self, before: int) -> int | None:
         """The newest committed batch before a given one."""
@@ -162,9 +182,19 @@ class BatchStore:
         return self.committed_only("progress", PROGRESS_SCHEMA, before=before)
 
 
-def try_read(spark: SparkSession, path: str) -> DataFrame | None:
-    """Read a Parquet folder, or None when it does not exist yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def replace_day(store: BatchStore, batch_id: int, day: str, totals: DataFrame) -> None:
+    """Replace one day of a `totals` table as a whole, without touching the files of other days.
+
+    Readers see the old day until the batch's commit record is written.
+    """
+    store.write("totals", batch_id, totals)
+    store.write("replaced", batch_id, store.spark.range(1).select(F.lit(day).alias("day")))
+    store.commit(batch_id)
+
+
+def totals_by_day(store: BatchStore) -> DataFrame:
+    """The `totals` table, each day from the last batch that replaced it."""
+    replaced = store.committed_only("replaced", REPLACED_SCHEMA).groupBy("day").agg(F.max("batch").alias("_last"))
+    totals = store.committed_only("totals", DAY_TOTALS_SCHEMA).join(replaced, "day", "left")
+    current = totals.where(F.col("_last").isNull() | (F.col("batch") >= F.col("_last")))
+    return current.select(*KEY_PARTS, "day", "total_count")

@@ -34,7 +34,7 @@ def canon(value):
 
 def duck(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for t in ("dns_log", "ip_ranges", "total_cells", "offset_commits"):
+    for t in ("dns_log", "ip_ranges", "total_cells", "offset_commits", "count_deltas", "batch_log"):
         path = f"{folder}/{t}.parquet"
         if os.path.isdir(path):
             path = f"{path}/*.parquet"

@@ -9,7 +9,7 @@ from compare import same_rows
 from dnstally.operators.ranges import RangeTableError
 from dnstally.plans.catalog import JOBS, REFERENCE_SQL
 
-STREAMING = {"stream_counts", "stream_rejects", "stream_top_domains", "log_source"}
+STREAMING = {"stream_counts", "resumed_stream_counts", "stream_rejects", "stream_top_domains", "log_source"}
 NEEDS_LOOKUP = {
     name for name in REFERENCE_SQL
     if name not in STREAMING and name not in {
@@ -17,7 +17,7 @@ NEEDS_LOOKUP = {
         "domain_levels", "first_answer_ip", "five_minute_slots", "hour_and_day", "ingest_rate", "ipv4_numbers",
         "jdbc_ranges", "latest_commits", "main_domains", "normalize_domains", "offset_gaps", "offset_ranges",
         "producer_duplicates", "range_audit", "range_coalesce", "range_gaps", "read_totals",
-        "resume_from_offsets", "split_fields", "store_integrity", "tag_province", "valid_lines",
+        "rekey_totals", "resume_from_offsets", "split_fields", "store_compaction", "store_integrity", "tag_province", "valid_lines",
         "validate_domains",
     }
 }
@@ -28,7 +28,7 @@ def usable_odd(spark, data_root, tmp_path_factory):
     """The odd tables, with the job province's unusable ranges (null fields) left out."""
     odd = data_root / "odd"
     out = tmp_path_factory.mktemp("odd-usable")
-    for name in ("dns_log", "total_cells", "offset_commits"):
+    for name in ("dns_log", "total_cells", "offset_commits", "count_deltas", "batch_log"):
         spark.read.parquet(str(odd / f"{name}.parquet")).write.parquet(str(out / f"{name}.parquet"))
     ranges = spark.read.parquet(str(odd / "ip_ranges.parquet"))
     unusable = (F.col("location") == 750000) & (

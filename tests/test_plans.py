@@ -12,7 +12,7 @@ from dnstally.operators import lines as L
 from dnstally.plans.catalog import JOBS
 from dnstally.plans.tables import Tables
 
-STREAMING = {"stream_counts", "stream_rejects", "stream_top_domains", "log_source"}
+STREAMING = {"stream_counts", "resumed_stream_counts", "stream_rejects", "stream_top_domains", "log_source"}
 
 
 def plan_of(df) -> str:

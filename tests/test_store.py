@@ -7,11 +7,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from dnstally.config import NO_DOMAIN_LEVEL, NO_MAIN_DOMAIN
+from dnstally.functions.keys import KEY_PARTS
 from dnstally.operators import store as S
 from dnstally.operators.counts import count_cells
 from dnstally.operators.lines import write_by_status
-from dnstally.plans.store import sink_batch
-from dnstally.streaming.store import BatchStore
+from dnstally.plans.store import fold_batches, sink_batch
+from dnstally.streaming.store import BatchStore, replace_day, totals_by_day
 from dnstally.operators.offsets import as_commits, latest_commits
 
 COUNTS_SCHEMA = "slot string, hour string, domain string, target_ip string, user_type string, province string, day string, query_count bigint"
@@ -105,3 +106,48 @@ def test_progress_saved_as_commits_is_where_a_restart_resumes(spark):
     )
     got = {(r["partition"], r["offset"]) for r in latest_commits(as_commits(progress, "g")).collect()}
     assert got == {(0, 35), (1, 6)}
+
+
+def test_complete_batches_are_folded_once(spark, tmp_path):
+    key = ("01", "2026030210", "a.com", "NULL", "3", "1.1.1.1", "home", "750000")
+    columns = ", ".join(f"{c} string" for c in KEY_PARTS)
+    stored = spark.createDataFrame([(*key, 100, None)], f"{columns}, total_count bigint, day string")
+    # Stream 1 includes batch 0; batch 3 never finished. Stream 2 has no record of its only batch.
+    batches = [(1, 0, 1), (1, 1, 10), (1, 1, 10), (1, 2, 20), (1, 3, 40), (1, 4, 80), (2, 0, 5)]
+    deltas = spark.createDataFrame([(s, b, *key, n) for s, b, n in batches], f"stream_id bigint, batch_id bigint, {columns}, query_count bigint")
+    records = [(1, b, "committed") for b in (0, 1, 2, 2, 4)] + [(1, 3, "started"), (1, 0, "compacted")]
+    journal = spark.createDataFrame(records, "stream_id bigint, batch_id bigint, state string")
+    store = BatchStore(spark, str(tmp_path / "store"))
+    first = fold_batches(store, 0, stored, deltas, journal)
+    assert [(r["total_count"], r["day"]) for r in first.collect()] == [(130, "20260302")]
+    retired = spark.read.parquet(store.path("journal", 0)).drop("logged_at")
+    assert [tuple(r) for r in retired.collect()] == [(1, 2, "compacted")]
+    again = fold_batches(store, 1, stored, deltas, journal.unionByName(retired))
+    assert [r["total_count"] for r in again.collect()] == [130]
+
+
+def test_a_replaced_day_loses_its_old_keys_and_others_stay(spark, tmp_path):
+    totals = S.new_totals_side(spark.createDataFrame(COUNTS, COUNTS_SCHEMA)).withColumnRenamed("new_count", "total_count")
+    totals = totals.withColumn("day", F.substring("hour", 1, 8))
+    store = BatchStore(spark, str(tmp_path / "store"))
+    store.write("totals", 0, totals)
+    store.commit(0)
+    store.write("totals", 1, totals.where("slot = '01'"))  # written, but never committed
+    found = lambda: sorted((r["slot"], r["total_count"]) for r in totals_by_day(store).collect())
+    assert found() == [("01", 3), ("02", 1), ("12", 7)]
+    for _ in range(2):
+        replace_day(store, 1, "20260302", totals.where("slot = '01'").withColumn("total_count", F.lit(9).cast("bigint")))
+        assert found() == [("01", 9), ("12", 7)]
+    replace_day(store, 2, "20260302", totals.limit(0))
+    assert found() == [("12", 7)]
+
+
+def test_rekeyed_totals_share_a_key_and_keep_their_sum(spark):
+    rows = [("a.example.com", "NULL", "3", 2), ("a.example.com", "example.com", "2", 5), ("host", "NULL", "3", 1)]
+    totals = spark.createDataFrame(rows, "domain string, main_domain string, domain_level string, total_count bigint").select(
+        "*", *[F.lit(v).alias(c) for c, v in (("slot", "01"), ("hour", "2026030210"), ("target_ip", "-1"), ("user_type", "home"), ("province", "750000"))]
+    )
+    once = S.rekeyed_totals(totals)
+    found = lambda df: sorted((r["domain"], r["main_domain"], r["domain_level"], r["total_count"]) for r in df.collect())
+    assert found(once) == [("a.example.com", "example.com", "2", 7), ("host", "host", "-1", 1)]
+    assert found(S.rekeyed_totals(once)) == found(once)

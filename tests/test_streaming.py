@@ -12,9 +12,19 @@ from pyspark.sql import functions as F
 
 from dnstally.config import JobSettings
 from dnstally.functions.keys import KEY_PARTS, composite_key, salted_row_key
+from dnstally.operators.offsets import latest_commits
 from dnstally.operators.ranges import RangeTableError
 from dnstally.sources.log import LOG_SCHEMA, read_log_stream
-from dnstally.streaming.job import count_batch, ranges_snapshot, start_counts, stream_status_counts, stream_totals
+from dnstally.streaming.job import (
+    StreamSettings,
+    compact,
+    count_batch,
+    from_resume_points,
+    ranges_snapshot,
+    start_counts,
+    stream_status_counts,
+    stream_totals,
+)
 from dnstally.streaming.store import BatchStore
 
 RANGES = [
@@ -160,8 +170,6 @@ def test_a_bad_range_table_is_refused_before_anything_runs(spark, tmp_path):
 
 
 def test_compaction_keeps_totals_and_later_batches_add_on_top(spark, ranges, tmp_path):
-    from dnstally.streaming.job import compact
-
     root = str(tmp_path / "job")
     store = BatchStore(spark, root)
     settings = JobSettings()
@@ -175,3 +183,40 @@ def test_compaction_keeps_totals_and_later_batches_add_on_top(spark, ranges, tmp
     assert compact(store, None) == 1
     assert _totals_by_row_key(store) == GOLDEN_1
     assert store.latest_snapshot().agg(F.max("version")).first()[0] == 1
+
+
+def test_half_written_tables_do_not_stop_a_restart(spark, ranges, tmp_path):
+    root = str(tmp_path / "job")
+    store = BatchStore(spark, root)
+    # Range rows and totals of a run that stopped before it recorded them; made up for the test.
+    ranges.limit(1).write.parquet(store.path("ranges") + "/stopped")
+    spark.range(3).write.parquet(store.path("snapshots") + "/stopped")
+    checked = ranges_snapshot(spark, ranges, root, JobSettings())
+    assert checked.df.count() == 2
+    count_batch(_messages(spark, BATCH_0), 0, store, checked, JobSettings())
+    assert _totals_by_row_key(store) == GOLDEN_0
+    assert compact(store, None) == 0
+    assert _totals_by_row_key(store) == GOLDEN_0
+
+
+def test_a_job_starts_at_the_saved_offsets_and_saves_its_own(spark, ranges, tmp_path):
+    source, root = str(tmp_path / "source"), str(tmp_path / "job")
+    _land(_messages(spark, BATCH_0), source, "b0")
+    _land(_messages(spark, BATCH_0[:2], partition=1), source, "b1")
+    points = spark.createDataFrame([("dns_raw", 0, 2)], "topic string, partition int, resume_offset bigint")
+    settings = StreamSettings(group_id="g")
+
+    def run(points):
+        lines = from_resume_points(read_log_stream(spark, "parquet", path=f"{source}/*"), points, root)
+        start_counts(spark, lines, ranges, root, stream=settings).awaitTermination()
+
+    run(points)
+    store = BatchStore(spark, root)
+    # Partition 0 counts from offset 2 on; partition 1 has no saved offset and counts whole.
+    assert _totals_by_row_key(store) == GOLDEN_0
+    saved = spark.read.parquet(store.path("offsets"))
+    assert {(r["partition"], r["offset"]) for r in latest_commits(saved.drop("batch")).collect()} == {(0, 8), (1, 2)}
+    # After a restart later commits do not move the start: all new messages count.
+    _land(_messages(spark, BATCH_1, first_offset=len(BATCH_0)), source, "b2")
+    run(points.withColumn("resume_offset", F.lit(1000).cast("bigint")))
+    assert _totals_by_row_key(store) == GOLDEN_1
