@@ -59,7 +59,7 @@ def _records(calls: pa.Array) -> pa.Array:
     return pa.array(
         [
             {
-                "errors": argument_errors(r["arguments"], r["schema"]) + ["no result"] * (r["result"] is None),
+                "errors": argument_errors(r["arguments"], r["schema"]) if r["is_call"] else [],
                 "record": canonical_record(r["call_id"], r["name"], r["arguments"], r["result"]),
             }
             for r in rows
@@ -98,22 +98,70 @@ def call_depths(calls: DataFrame) -> DataFrame:
     return ways.select(*KEY, F.when(F.col("_before").isNull(), F.col("depth")).alias("depth"))
 
 
+def _unlinked(rows: DataFrame, unclear: DataFrame) -> DataFrame:
+    """The different rows whose identifier is in `unclear`, or that have none."""
+    without = rows.where(F.col("conv_id").isNull() | F.col("call_id").isNull())
+    return rows.join(unclear, KEY, "left_semi").unionByName(without).distinct()
+
+
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
-    """One row per call: conv_id, call_id, depth, valid, errors and record.
+    """Every call with its result: conv_id, call_id, number, depth, valid, errors and record.
 
     `calls` has conv_id, call_id, name, arguments (JSON) and after; `results` conv_id, call_id and
     content; `tools` name and schema (JSON). Sorting a conversation's calls by depth, then call_id,
-    puts each after the one it builds on; calls in a circle have no depth and an error. Of rows with
-    the same identifier the smallest counts, so repeated rows change nothing. Calls without a
-    conversation or an identifier cannot be linked and are left out. Other columns are ignored.
+    puts each after the one it builds on; calls in a circle have no depth and an error. Rows that are
+    equal in all these columns count once; other columns are ignored.
+
+    An identifier links a call with a result if it has one of each. If it has several different
+    calls or results, nothing tells which belong together: each is a row of its own with an error
+    and a number, made from its content, that tells it from the others. So is each call or result
+    without a conversation or an identifier. A result without a call is a row with an error. A call
+    that builds on an identifier of several calls follows the smallest of them.
     """
-    calls = calls.dropna(subset=KEY).groupBy(*KEY).agg(F.min(F.struct("name", "arguments", "after")).alias("c")).select(*KEY, "c.*")
-    calls = snapshot(calls)
-    results = results.dropna(subset=KEY).groupBy(*KEY).agg(F.min("content").alias("result"))
+    calls = calls.select(*KEY, F.struct("name", "arguments", "after").alias("call"))
+    results = results.select(*KEY, F.struct(F.col("content").alias("result")).alias("answer"))
+    asked = calls.dropna(subset=KEY).groupBy(*KEY).agg(F.min("call").alias("call"), (~F.min("call").eqNullSafe(F.max("call"))).alias("_calls"))
+    answered = (
+        results.dropna(subset=KEY).groupBy(*KEY).agg(F.min("answer").alias("answer"), (~F.min("answer").eqNullSafe(F.max("answer"))).alias("_answers"))
+    )
+    several = F.coalesce("_calls", F.lit(False)) | F.coalesce("_answers", F.lit(False))
+    ids = snapshot(asked.join(answered, KEY, "full").select(*KEY, "call", "answer", several.alias("several")))
+    depths = call_depths(ids.where("call IS NOT NULL").select(*KEY, "call.after"))
+    linked = ids.where("NOT several").join(depths, KEY, "left").select(*KEY, F.lit(None).cast("long").alias("number"), "depth", "call", "answer")
+
+    unclear = ids.where("several").select(*KEY)
+    before = depths.select("conv_id", F.col("call_id").alias("_after"), F.col("depth").alias("_depth"), F.lit(True).alias("_known"))
+    loose_calls = (
+        _unlinked(calls, unclear)
+        .withColumn("_after", F.col("call.after"))
+        .join(before, ["conv_id", "_after"], "left")
+        .select(
+            *KEY,
+            F.xxhash64("call").alias("number"),
+            F.when(F.col("_known"), F.col("_depth") + 1).otherwise(F.lit(0)).alias("depth"),
+            "call",
+            F.lit(None).cast(results.schema["answer"].dataType).alias("answer"),
+        )
+    )
+    loose_results = _unlinked(results, unclear).select(
+        *KEY,
+        F.xxhash64("answer").alias("number"),
+        F.lit(None).cast("long").alias("depth"),
+        F.lit(None).cast(calls.schema["call"].dataType).alias("call"),
+        "answer",
+    )
+    rows = linked.unionByName(loose_calls).unionByName(loose_results)
+    rows = rows.select(*KEY, "number", "depth", F.col("call").isNotNull().alias("is_call"), "call.name", "call.arguments", "answer.result")
+
     tools = tools.dropna().groupBy("name").agg(F.min("schema").alias("schema"))
-    joined = calls.join(results, KEY, "left").join(tools, "name", "left").join(call_depths(calls), KEY)
     write = F.arrow_udf(_records, "struct<errors:array<string>,record:string>")
-    written = joined.withColumn("w", write(F.struct("call_id", "name", "arguments", "schema", "result")))
-    circle = F.when(F.col("depth").isNull(), F.array(F.lit("builds on itself"))).otherwise(F.array().cast("array<string>"))
-    errors = F.concat("w.errors", circle)
-    return written.select(*KEY, "depth", (F.size(errors) == 0).alias("valid"), errors.alias("errors"), "w.record")
+    written = rows.join(tools, "name", "left").withColumn("w", write(F.struct("is_call", "call_id", "name", "arguments", "schema", "result")))
+    alone = F.col("number").isNotNull()
+    problems = F.array(
+        F.when(F.col("conv_id").isNull() | F.col("call_id").isNull(), "no identifier").when(alone, "identifier is not unique"),
+        F.when(~alone & ~F.col("is_call"), "no call"),
+        F.when(~alone & F.col("is_call") & F.col("result").isNull(), "no result"),
+        F.when(F.col("is_call") & F.col("depth").isNull(), "builds on itself"),
+    )
+    errors = F.concat("w.errors", F.array_compact(problems))
+    return written.select(*KEY, "number", "depth", (F.size(errors) == 0).alias("valid"), errors.alias("errors"), "w.record")

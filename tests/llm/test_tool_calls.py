@@ -32,6 +32,31 @@ def test_calls_are_linked_ordered_and_checked(spark):
         (1, "c"): (2, []),
         (2, "x"): (None, ["unknown tool", "no result", "builds on itself"]),
         (2, "y"): (None, ["builds on itself"]),
+        (3, None): (0, ["missing a", "missing b", "no identifier"]),
+        (9, "c"): (None, ["no call"]),
     }
     record = next(r["record"] for r in got if r["call_id"] == "c")
     assert record == '{"arguments":{"a":1,"b":2},"id":"c","name":"add","result":"3"}'
+
+
+def test_calls_and_results_that_share_an_identifier_all_stay(spark):
+    calls = [(1, "a", "add", '{"a": 1}', None), (1, "a", "add", '{"a": 2}', "a"), (1, "b", "add", '{"a": 3}', "a"), (1, "c", "add", '{"a": 4}', "b")]
+    results = [(1, "a", "1"), (1, "b", "3"), (1, "c", "4"), (1, "c", "5"), (1, "c", "5")]
+    got = link_tool_calls(
+        spark.createDataFrame(calls, CALLS),
+        spark.createDataFrame(results, "conv_id bigint, call_id string, content string"),
+        spark.createDataFrame([("add", '{"properties": {"a": {"type": "integer"}}}')], "name string, schema string"),
+    ).collect()
+    rows = [(json.loads(r["record"]), r["depth"], r["errors"]) for r in got]
+    shared = ["identifier is not unique"]
+    found = [(r["id"], str(r["arguments"]), r["result"], depth, errors) for r, depth, errors in rows]
+    assert sorted(found, key=lambda r: (r[1] == "None", r[:2], r[2] or "")) == [
+        ("a", "{'a': 1}", None, 0, shared),
+        ("a", "{'a': 2}", None, 1, shared),
+        ("b", "{'a': 3}", "3", 1, []),
+        ("c", "{'a': 4}", None, 2, shared),
+        ("a", "None", "1", None, shared),
+        ("c", "None", "4", None, shared),
+        ("c", "None", "5", None, shared),
+    ]
+    assert len({(r["call_id"], r["number"]) for r in got}) == len(got)
