@@ -17,7 +17,7 @@ from dnstally.llm import bpe, toxicity
 from dnstally.llm.decontamination import find_passages, without_passages
 from dnstally.llm.exact_duplicates import exact_duplicates, without_exact_duplicates
 from dnstally.llm.language_model import score_texts
-from dnstally.llm.licences import MIT, bundled_licences, find_licences
+from dnstally.llm.licences import ISC, LICENCE_FILES, MIT, bundled_licences, find_licences
 from dnstally.llm.near_duplicates import fingerprints, near_duplicates, without_near_duplicates
 from dnstally.llm.page_text import extract_text, main_text
 from dnstally.llm.quality import quality_scorer
@@ -166,3 +166,22 @@ def test_licences_match_across_spellings(spark):
     found = find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), bundled_licences(spark))
     got = {r["doc_id"]: (r["licences"], r["whole_text"]) for r in found.collect()}
     assert got == {0: (["MIT"], True), 1: (["Apache-2.0"], False), 2: ([], False), 3: ([], False), 4: ([], False)}
+
+
+def test_licence_files_are_found_as_they_are_shipped(spark):
+    # The holders are made up for the test.
+    line = "Copyright (c) Some Body <some@body.example>"
+    bsd = (LICENCE_FILES / "BSD-3-Clause.txt").read_text()
+    files = [
+        ("MIT", f"MIT License\n\n{line}\n\n{MIT}"),
+        ("MIT", f"The MIT License (MIT)\n\nCopyright (c) 2014 Some Body\n\n{MIT}"),
+        ("ISC", f"The ISC License\n\n{line}\n\n{ISC}"),
+        ("BSD-3-Clause", f"BSD 3-Clause License\n\nCopyright (c) 2020, Some Body. All rights reserved.\n\n{bsd}"),
+        ("BSD-3-Clause", f"{line}\nAll rights reserved.\n\n{bsd.replace('the copyright holder nor', 'Some Body nor')}"),
+        *((p.stem, p.read_text()) for p in sorted(LICENCE_FILES.iterdir())),
+    ]
+    notices = [("LicenseRef-All-Rights-Reserved", "Some prose.\nAll rights reserved.\nMore."), ("LicenseRef-All-Rights-Reserved", "© 2020 Some Body. All rights reserved.\nProse.")]
+    rows = [(i, text) for i, (_, text) in enumerate(files + notices)]
+    found = find_licences(spark.createDataFrame(rows, "doc_id int, text string"), bundled_licences(spark)).collect()
+    wanted = [([name], True) for name, _ in files] + [([name], False) for name, _ in notices]
+    assert [(r["licences"], r["whole_text"]) for r in sorted(found, key=lambda r: r["doc_id"])] == wanted
