@@ -5,6 +5,9 @@ menu, header, footer, sidebar, form, notice, advert or comment section, and bloc
 are boilerplate; long blocks with the density of common words that prose has are text. The rest, such
 as headings and short paragraphs, inherit the label of their nearest decided neighbour, looking first
 at blocks in the same element.
+
+Some pages lie as a whole in a form, or in an element whose class names a part of the page that it
+has or lacks. Such a wrapper says nothing of the text in it.
 """
 
 from __future__ import annotations
@@ -35,7 +38,12 @@ STOP_WORDS = frozenset(
 )
 
 COMMENT = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>", re.S)
-UNSHOWN = re.compile(r"<(script|style|noscript|template|svg|head|title|textarea|select|button|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
+UNSHOWN = re.compile(r"<(script|style|noscript|template|svg|title|textarea|select|button|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
+# The end tag of a head may be left out; the body's first tag ends it then.
+HEAD = re.compile(
+    r"<head\b[^>]*>.*?(?:</head\s*>|(?=</?(?:body|header|nav|main|article|section|aside|footer|div|p|h[1-6]|ul|ol|dl|table|form|figure|blockquote|pre|hr|img|a|span)\b)|\Z)",
+    re.S | re.I,
+)
 TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""")
 NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 BOILERPLATE_NAME = re.compile(
@@ -44,6 +52,10 @@ BOILERPLATE_NAME = re.compile(
     r"social|newsletter|subscribe|signup|login|search|pagination|pager|tags|widget)(?:$|[\s_-])",
     re.I,
 )
+# Parts that are boilerplate even if they hold most of a page's text.
+FOREIGN_NAME = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|related|recommended)(?:$|[\s_-])", re.I)
+HEADER_NAME = re.compile(r"(?<![^\s_-])header(?![^\s_-])", re.I)
+SENTENCE_END = re.compile(r"[.!?…]+(?=[\s\"'»”)]|$)|[。！？।۔؟։።]")
 
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 CONTAINERS = frozenset("article main section nav aside header footer form div ul ol dl table figure dialog details blockquote menu".split())
@@ -60,27 +72,61 @@ class Block:
     good: bool | None = field(default=None)
 
 
-def _named_boilerplate(attributes: str) -> bool:
-    return any(BOILERPLATE_NAME.search(" ".join(found)) for found in NAMES.findall(attributes))
+@dataclass
+class Element:
+    name: str
+    number: int
+    marked: bool
+    # Whether the mark is void if the element holds most of the page's text or its main article.
+    may_wrap: bool
+    in_article: bool
+    length: int = 0
+
+
+def _named_boilerplate(attributes: str, in_article: bool, pattern: re.Pattern[str] = BOILERPLATE_NAME) -> bool:
+    """Whether a class, id or role names boilerplate; an article's own header is none."""
+    names = (" ".join(found) for found in NAMES.findall(attributes))
+    return any(pattern.search(HEADER_NAME.sub("", n) if in_article else n) for n in names)
+
+
+def _mark_blocks(blocks: list[Block], around: list[tuple[Element, ...]]) -> None:
+    """Mark the blocks that lie in a boilerplate element, wrappers of the page aside."""
+    total = sum(len(b.text) for b in blocks)
+    for block, elements in zip(blocks, around):
+        for element in elements:
+            element.length += len(block.text)
+    articles = {e.number: e for elements in around for e in elements if e.name == "article" and not e.in_article and not e.marked}
+    largest = max(articles.values(), key=lambda e: e.length, default=None)
+    for block, elements in zip(blocks, around):
+        cleared = False
+        for element in reversed(elements):
+            wraps = element.may_wrap and (cleared or 2 * element.length > total)
+            block.marked |= element.marked and not wraps
+            if element.name == "main":
+                break
+            cleared |= element is largest
 
 
 def page_blocks(page: str) -> list[Block]:
     """The page's blocks of text in order, with the elements each lies in."""
-    page = UNSHOWN.sub(" ", COMMENT.sub("", page))
+    page = HEAD.sub(" ", UNSHOWN.sub(" ", COMMENT.sub("", page)))
     blocks: list[Block] = []
-    open_elements: list[tuple[str, int, bool]] = []
+    around: list[tuple[Element, ...]] = []
+    open_elements: list[Element] = []
     parts: list[str] = []
     linked = at = elements = 0
     in_link = own_mark = False
 
+    def in_article() -> bool:
+        return any(e.name in ("article", "main") for e in open_elements)
+
     def close_block() -> None:
         nonlocal parts, linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            names = [e[0] for e in open_elements]
-            marked = own_mark or any(e[2] for e in open_elements)
-            inside = tuple(e[1] for e in open_elements)
-            blocks.append(Block(text, linked / len(text), inside, "article" in names or "main" in names, marked))
+            inside = tuple(e.number for e in open_elements)
+            blocks.append(Block(text, linked / len(text), inside, in_article(), own_mark))
+            around.append(tuple(open_elements))
         parts, linked = [], 0
 
     def add(raw: str) -> None:
@@ -102,19 +148,21 @@ def page_blocks(page: str) -> list[Block]:
         close_block()
         own_mark = in_link = False
         if name not in CONTAINERS:
-            own_mark = not closing and _named_boilerplate(attributes) and name not in ("body", "html")
+            own_mark = not closing and name not in ("body", "html") and _named_boilerplate(attributes, in_article())
         elif not closing:
-            names = [e[0] for e in open_elements]
-            top = name == "header" and not ("article" in names or "main" in names)
+            within = in_article()
+            top = name == "header" and not within
             plain = name in ("article", "main")
             elements += 1
-            marked = name in BOILERPLATE_TAGS or top or not plain and _named_boilerplate(attributes)
-            open_elements.append((name, elements, marked))
-        elif name in [e[0] for e in open_elements]:
-            while open_elements.pop()[0] != name:
+            marked = name in BOILERPLATE_TAGS or top or not plain and _named_boilerplate(attributes, within)
+            firm = name in BOILERPLATE_TAGS - {"form"} or top or _named_boilerplate(attributes, within, FOREIGN_NAME)
+            open_elements.append(Element(name, elements, marked, marked and not firm, within))
+        elif name in [e.name for e in open_elements]:
+            while open_elements.pop().name != name:
                 pass
     add(page[at:])
     close_block()
+    _mark_blocks(blocks, around)
     return blocks
 
 
@@ -126,6 +174,9 @@ def _decide(block: Block) -> bool | None:
         words = re.findall(r"[^\W\d_]+", block.text.lower())
         if words and sum(w in STOP_WORDS for w in words) >= STOP_DENSITY * len(words):
             return True
+        # Prose in a language without stop words here still has sentences.
+        if len(SENTENCE_END.findall(block.text)) >= 2:
+            return True
     return None
 
 

@@ -185,3 +185,27 @@ def test_licence_files_are_found_as_they_are_shipped(spark):
     found = find_licences(spark.createDataFrame(rows, "doc_id int, text string"), bundled_licences(spark)).collect()
     wanted = [([name], True) for name, _ in files] + [([name], False) for name, _ in notices]
     assert [(r["licences"], r["whole_text"]) for r in sorted(found, key=lambda r: r["doc_id"])] == wanted
+
+
+# Pages made up for the test.
+PROSE = "The keeper of the light walked down to the harbour in the morning, and it was the first time that he had left the rock."
+POLISH = "Latarnik zszedł rano do portu. Pierwszy raz od wielu lat opuścił skałę, na której mieszkał. Morze było spokojne."
+SURROUNDINGS = "<nav><a href='/'>Home</a></nav>{}<footer><p>Imprint and contact</p></footer>"
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<form id='aspnetForm'>" + SURROUNDINGS.format(f"<div><p>{PROSE}</p></div>") + "</form>", PROSE),
+        ("<div class='has-sidebar'>" + SURROUNDINGS.format(f"<article><p>{PROSE}</p></article>") + "</div>", PROSE),
+        ("<div class='no-sidebar'>" + SURROUNDINGS.format(f"<div><p>{PROSE}</p></div>") + "</div>", PROSE),
+        (f"<article><header class='entry-header'><h1>The light</h1></header><p>{PROSE}</p></article>", f"The light\n{PROSE}"),
+        (f"<html><head><title>No</title><meta charset='utf-8'><body><p>{PROSE}</p>", PROSE),
+        (f"<head><script>'<div>'</script><link rel='icon'><div><p>{PROSE}</p></div>", PROSE),
+        (SURROUNDINGS.format(f"<div><p>{POLISH}</p></div>"), POLISH),
+        (f"<div><p>{PROSE}</p></div><div id='comments'><article class='comment'><p>{PROSE} {PROSE} {PROSE}</p></article></div>", PROSE),
+        (f"<article><p>{PROSE}</p></article><div class='related'><article><p>{PROSE[:90]}</p></article></div>", PROSE),
+    ],
+)
+def test_wrappers_and_open_heads_keep_the_text(page, text):
+    assert main_text(page) == text
