@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dnstally.llm.row_keys import ROW, keyed_texts, with_row_keys
+
 SPREAD = 64
 
 # Ranges are split by the beginnings of texts, so that the samples the driver sorts stay short.
@@ -65,16 +67,13 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def without_exact_duplicates(documents: DataFrame) -> DataFrame:
-    """The rows that `exact_duplicates` keeps, in the columns of `documents`."""
-    stays = copy_groups(documents).select(
-        F.col("text_sha256").alias("_digest"), F.col("keep_id").alias("_id"), F.col("keep_length").alias("_kept_length")
-    )
-    same = (
-        (F.sha2(normalised("text"), 256) == F.col("_digest"))
-        & F.col("doc_id").eqNullSafe(F.col("_id"))
-        & (F.length(F.coalesce("text", F.lit(""))) == F.col("_kept_length"))
-    )
-    return documents.join(stays, same, "left_semi")
+    """One row of each distinct text, in the columns of `documents`.
+
+    It is the row that `exact_duplicates` keeps; of rows with the same id and length, one stays.
+    """
+    rows = with_row_keys(documents)
+    stays = copy_groups(keyed_texts(rows)).select(f"keep_id.{ROW}")
+    return rows.join(stays, ROW, "left_semi").select(*documents.columns)
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dnstally.llm.row_keys import ROW, keyed_texts, with_row_keys
 from dnstally.llm.text import blocks, utf8_parts
 from dnstally.operators.components import connected_components
 from dnstally.session import snapshot
@@ -167,10 +168,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """One document of each group, the one with the smallest id, in the columns of `documents`."""
-    stays = near_duplicates(documents).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    stays = stays.select(F.col("doc_id").alias("_id"))
-    return documents.join(stays, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    """One row of each group, one with the smallest id, in the columns of `documents`."""
+    rows = with_row_keys(documents)
+    stays = near_duplicates(keyed_texts(rows)).where(F.col("doc_id") == F.col("component_id")).select(f"doc_id.{ROW}")
+    return rows.join(stays, ROW, "left_semi").select(*documents.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -209,3 +209,21 @@ SURROUNDINGS = "<nav><a href='/'>Home</a></nav>{}<footer><p>Imprint and contact<
 )
 def test_wrappers_and_open_heads_keep_the_text(page, text):
     assert main_text(page) == text
+
+
+def test_filters_judge_rows_with_null_or_repeated_ids_one_by_one(spark):
+    other = "a clean text that shares nothing with any of the items and has enough words for a window"
+    third = "quite different words stand here so that neither filter takes this row for a copy of another one"
+    texts = [(None, PASSAGE), (None, other), (None, third), (1, PASSAGE), (1, other), (2, third), (2, third)]
+    documents = spark.createDataFrame(texts, "doc_id bigint, text string")
+
+    def left(kept):
+        return sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str)
+
+    items = spark.createDataFrame([(1, PASSAGE)], "item_id int, text string")
+    assert left(without_passages(documents, items)) == sorted([r for r in texts if r[1] != PASSAGE], key=str)
+    one_each = sorted([(1, PASSAGE), (1, other), (2, third)], key=str)
+    assert left(without_exact_duplicates(documents)) == one_each
+    assert left(without_near_duplicates(documents)) == one_each
+    no_ids = documents.where("doc_id IS NULL")
+    assert without_near_duplicates(no_ids.unionByName(no_ids)).count() == without_exact_duplicates(no_ids.unionByName(no_ids)).count() == 3
