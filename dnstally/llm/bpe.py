@@ -13,8 +13,8 @@ import json
 import os
 import re
 import unicodedata
+from array import array
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +23,16 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dnstally.llm.text import NOT_SPACE, blocks, split_words, utf8_parts
+from dnstally.llm.text import NOT_SPACE, blocks, utf8_parts
 
 VOCABULARY = "word_bpe_49k.json"
 
-# Words whose ids a task keeps at hand; when it has so many, it starts anew.
-KNOWN_WORDS = 1 << 20
+# Words whose ids a task keeps at hand. When it has so many new ones, it forgets those not used since
+# it last had so many.
+KNOWN_WORDS = 3 << 16
 
 # Text whose distinct words are encoded together.
-ENCODED_BYTES = 1 << 23
+ENCODED_BYTES = 1 << 22
 
 # Places of the parts of a pair of ids, and of a queue entry.
 PAIR_BITS = 24
@@ -60,67 +61,71 @@ class Vocabulary:
         self.final = [ids[c + suffix] for c in byte_symbols()]
         self.ranks = {ids[a] << PAIR_BITS | ids[b]: rank for rank, (a, b) in enumerate(model["merges"])}
         self.merged = [ids[a + b] for a, b in model["merges"]]
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
+        self.known_before: dict[str, bytes] = {}
         strings = [""] * (1 + max([*ids.values(), *self.special.values()]))
         for string, i in [*ids.items(), *self.special.items()]:
             strings[i] = string
         self.strings = pa.array(strings)
 
-    def merge(self, word: str) -> list[int]:
-        """Ids of one word. A queue entry is a merge's rank and the place of its left symbol."""
-        data, ranks = word.encode(), self.ranks
+    def merge(self, word: str) -> bytes:
+        """Ids of one word, as 32-bit numbers.
+
+        `best` has the rank of each symbol's merge with the next one, or -1. A queue entry is such a
+        rank with the symbol's place, and is stale if the symbol has another rank by now.
+        """
+        data, rank_of, merged = word.encode(), self.ranks.get, self.merged
         symbols = [self.inner[b] for b in data]
         symbols[-1] = self.final[data[-1]]
-        before, after = list(range(-1, len(symbols) - 1)), [*range(1, len(symbols)), -1]
-        queue = []
-        for i in range(len(symbols) - 1):
-            rank = ranks.get(symbols[i] << PAIR_BITS | symbols[i + 1])
-            if rank is not None:
-                queue.append(rank << PLACE_BITS | i)
+        end = len(symbols)
+        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
+        best = [rank_of(a << PAIR_BITS | b, -1) for a, b in zip(symbols, symbols[1:])]
+        queue = [rank << PLACE_BITS | i for i, rank in enumerate(best) if rank >= 0]
+        best.append(-1)
         heapq.heapify(queue)
         while queue:
             entry = heapq.heappop(queue)
             rank, left = entry >> PLACE_BITS, entry & PLACES
-            right = after[left]
-            if right < 0 or symbols[left] < 0 or ranks.get(symbols[left] << PAIR_BITS | symbols[right]) != rank:
+            if best[left] != rank:
                 continue
-            symbols[left], symbols[right] = self.merged[rank], -1
+            right = after[left]
+            symbols[left] = symbol = merged[rank]
+            symbols[right] = best[right] = best[left] = -1
             after[left] = following = after[right]
-            previous = before[left]
-            if following >= 0:
+            if following < end:
                 before[following] = left
-                rank = ranks.get(symbols[left] << PAIR_BITS | symbols[following])
-                if rank is not None:
+                best[left] = rank = rank_of(symbol << PAIR_BITS | symbols[following], -1)
+                if rank >= 0:
                     heapq.heappush(queue, rank << PLACE_BITS | left)
+            previous = before[left]
             if previous >= 0:
-                rank = ranks.get(symbols[previous] << PAIR_BITS | symbols[left])
-                if rank is not None:
+                best[previous] = rank = rank_of(symbols[previous] << PAIR_BITS | symbol, -1)
+                if rank >= 0:
                     heapq.heappush(queue, rank << PLACE_BITS | previous)
-        return [s for s in symbols if s >= 0]
+        return array("i", [s for s in symbols if s >= 0]).tobytes()
+
+    def _found_anew(self, word: str) -> bytes:
+        if len(self.known) >= KNOWN_WORDS:
+            self.known, self.known_before = {}, self.known
+        ids = self.known[word] = self.known_before.get(word) or self.merge(word)
+        return ids
 
-    def encode(self, text: str) -> list[int]:
-        """Ids of a text; strings of special tokens in it become those tokens."""
+    def encode(self, text: str) -> bytes:
+        """Ids of a text, as 32-bit numbers; strings of special tokens in it become those tokens."""
         if "<" in text and (parts := self.special_pattern.split(text))[1:]:
-            return [i for part in parts for i in ([self.special[part]] if part in self.special else self.encode(part))]
+            return b"".join(array("i", [self.special[p]]).tobytes() if p in self.special else self.encode(p) for p in parts)
         if not text.isascii():
             # A capital sigma is lowered alone, not by its place in the word.
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        known, found, text = self.known, [], text.lower()
+        text = text.lower()
         # Letters alone, or before one mark, are most of any text and need no search.
         if text.isalpha():
-            words = (text,)
-        elif text[-1:] in (",", ".") and text[:-1].isalpha():
+            return self.known.get(text) or self._found_anew(text)
+        if text[-1:] in (",", ".") and text[:-1].isalpha():
             words = (text[:-1], text[-1])
         else:
             words = self.words.findall(text)
-        for word in words:
-            ids = known.get(word)
-            if ids is None:
-                if len(known) >= KNOWN_WORDS:
-                    known.clear()
-                ids = known[word] = self.merge(word)
-            found += ids
-        return found
+        return b"".join([self.known.get(word) or self._found_anew(word) for word in words])
 
 
 @lru_cache(maxsize=1)
@@ -130,26 +135,22 @@ def _loaded(description: str) -> Vocabulary:
 
 def _encode_block(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     """Ids of texts. No token crosses white space, so each distinct run of other characters is encoded once."""
-    hashes, starts, ends, counts, base = [], [], [], [], 0
-    for part in blocks(texts):
-        words = split_words(part, NOT_SPACE, lower=False)
-        hashes.append(words.hashes)
-        starts.append(words.starts + base)
-        ends.append(words.ends + base)
-        counts.append(words.counts)
-        base += len(words.data)
-    _, sample, runs = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
-    raw = utf8_parts(texts)[0].tobytes()
-    low, high = np.concatenate(starts)[sample].tolist(), np.concatenate(ends)[sample].tolist()
-    ids = [vocabulary.encode(raw[a:b].decode()) for a, b in zip(low, high)]
-    sizes = np.array([len(i) for i in ids], np.int64)
-    flat = np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))
+    data, offsets = utf8_parts(texts)
+    inside = NOT_SPACE[data]
+    cut = np.ones(len(data) + 1, bool)
+    cut[1:-1] = inside[1:] != inside[:-1]
+    cut[offsets] = True
+    cuts = np.flatnonzero(cut)
+    pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)).dictionary_encode()
+    runs = pieces.indices.to_numpy()
+    ids = [vocabulary.encode(piece) for piece in pieces.dictionary.to_pylist()]
+    sizes = np.array([len(i) for i in ids], np.int64) // 4
+    flat = np.frombuffer(b"".join(ids), np.int32)
     # Lay out the ids of every run in text order.
     size = sizes[runs]
     ends_of_runs = np.concatenate([[0], np.cumsum(size)])
     place = np.arange(ends_of_runs[-1]) + np.repeat((np.cumsum(sizes) - sizes)[runs] - ends_of_runs[:-1], size)
-    first = np.concatenate([[0], np.cumsum(np.concatenate(counts))])
-    return pa.ListArray.from_arrays(pa.array(ends_of_runs[first], pa.int32()), pa.array(flat[place]))
+    return pa.ListArray.from_arrays(pa.array(ends_of_runs[np.searchsorted(cuts, offsets)], pa.int32()), pa.array(flat[place]))
 
 
 def _encoded(texts: pa.Array, description: str) -> pa.Array:
