@@ -29,6 +29,9 @@ WIDTH = 64
 REACH = 2
 POOLED = WIDTH + 1
 HIDDEN = 32
+
+# Words whose vectors are looked up at once.
+POOLED_WORDS = 1 << 14
 EPOCHS = 30
 
 # Most labelled documents that the network is trained on.
@@ -91,19 +94,25 @@ def word_vectors(texts: DataFrame) -> np.ndarray:
 
 
 def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """The mean of each text's word vectors and the mean likeness of neighbours; zero without words."""
+    """The mean of each text's word vectors and the mean likeness of neighbours; zero without words.
+
+    Vectors are looked up for POOLED_WORDS words at a time, so a long text takes no more memory.
+    """
     result = [np.zeros((0, POOLED), np.float32)]
     for block in blocks(texts):
         rows, first = word_rows(block)
-        means = np.zeros((len(block), POOLED), np.float32)
-        full = np.flatnonzero(np.diff(first))
-        if len(full):
-            own = np.zeros((len(rows), POOLED), np.float32)
-            own[:, :WIDTH] = vectors[rows]
-            own[1:, WIDTH] = np.einsum("ij,ij->i", own[1:, :WIDTH], own[:-1, :WIDTH])
-            own[first[:-1][full], WIDTH] = 0
-            means[full] = np.add.reduceat(own, first[:-1][full], axis=0) / np.diff(first)[full, None]
-        result.append(means)
+        text = np.repeat(np.arange(len(block)), np.diff(first))
+        sums = np.zeros((len(block), POOLED))
+        before = np.zeros((1, WIDTH), np.float32)
+        for low in range(0, len(rows), POOLED_WORDS):
+            own, owner = vectors[rows[low : low + POOLED_WORDS]], text[low : low + POOLED_WORDS]
+            likeness = np.einsum("ij,ij->i", own, np.concatenate([before, own[:-1]]))
+            begins = np.flatnonzero(np.diff(owner, prepend=-1))
+            likeness[begins[first[owner[begins]] == low + begins]] = 0
+            sums[owner[begins], :WIDTH] += np.add.reduceat(own, begins, axis=0)
+            sums[owner[begins], WIDTH] += np.add.reduceat(likeness, begins)
+            before = own[-1:]
+        result.append((sums / np.maximum(np.diff(first), 1)[:, None]).astype(np.float32))
     return np.concatenate(result)
 
 

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 # Upper bound of the text that is held as arrays at once; a longer single text is a block of its own.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
@@ -110,7 +110,7 @@ def split_words(texts: pa.Array, part_of_word: np.ndarray, lower: bool = True, c
     finishes[:-1] &= ~inside[1:] | begins[1:]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
 
-    powers, inverses = _powers(1 << max(21, int(len(data)).bit_length()))
+    powers, inverses = _powers(1 << max(20, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[: len(data)], out=sums[1:])
     hashes = mixed((sums[ends] - sums[starts]) * inverses[starts])
