@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dnstally.llm.row_keys import ROW, with_row_keys
+from dnstally.llm.row_keys import with_row_keys
 from dnstally.llm.text import ALPHANUMERIC, Words, blocks, mixed, split_words
 from dnstally.session import snapshot
 
@@ -172,9 +172,9 @@ def without_passages(documents: DataFrame, items: DataFrame) -> DataFrame:
 
     Each row is judged by its own text, also if its doc_id is null or repeated.
     """
-    rows = with_row_keys(documents)
-    found = find_passages(rows.select(F.col(ROW).alias("doc_id"), "text"), items)
-    return rows.join(found.where("n_hit > 0").select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(*documents.columns)
+    rows, key = with_row_keys(documents)
+    found = find_passages(rows.select(F.col(key).alias("doc_id"), "text"), items)
+    return rows.join(found.where("n_hit > 0").select(F.col("doc_id").alias(key)), key, "left_anti").select(*documents.columns)
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

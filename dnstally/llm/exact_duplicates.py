@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dnstally.llm.row_keys import ROW, keyed_texts, with_row_keys
+from dnstally.llm.groups import join_groups
+from dnstally.llm.row_keys import keyed_texts, with_row_keys
+from dnstally.session import snapshot
 
 SPREAD = 64
 
@@ -55,13 +57,15 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     with the longest original text stays, then the one with the smallest doc_id. A null text is an
     empty one. Rows that repeat the kept row's id and length stay with it. Other columns are ignored.
     """
-    rows = documents.select(
-        "doc_id",
-        F.sha2(normalised("text"), 256).alias("text_sha256"),
-        F.length(F.coalesce("text", F.lit(""))).alias("_length"),
+    rows = snapshot(
+        documents.select(
+            "doc_id",
+            F.sha2(normalised("text"), 256).alias("text_sha256"),
+            F.length(F.coalesce("text", F.lit(""))).alias("length"),
+        )
     )
-    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("_length") == F.col("keep_length"))
-    return rows.join(copy_groups(documents), "text_sha256").select(
+    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("length") == F.col("keep_length"))
+    return join_groups(rows, copy_groups(documents), "text_sha256", "group_size").select(
         "doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256"
     )
 
@@ -71,9 +75,9 @@ def without_exact_duplicates(documents: DataFrame) -> DataFrame:
 
     It is the row that `exact_duplicates` keeps; of rows with the same id and length, one stays.
     """
-    rows = with_row_keys(documents)
-    stays = copy_groups(keyed_texts(rows)).select(f"keep_id.{ROW}")
-    return rows.join(stays, ROW, "left_semi").select(*documents.columns)
+    rows, key = with_row_keys(documents)
+    stays = copy_groups(keyed_texts(rows, key)).select(F.col("keep_id.row").alias(key))
+    return rows.join(stays, key, "left_semi").select(*documents.columns)
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

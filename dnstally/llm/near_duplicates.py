@@ -20,7 +20,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dnstally.llm.row_keys import ROW, keyed_texts, with_row_keys
+from dnstally.llm.groups import join_groups
+from dnstally.llm.row_keys import keyed_texts, with_row_keys
 from dnstally.llm.text import blocks, utf8_parts
 from dnstally.operators.components import connected_components
 from dnstally.session import snapshot
@@ -156,22 +157,22 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     other. Null ids never name a group that has another id. Other columns are ignored.
     """
     printed = snapshot(documents.select("doc_id", fingerprint("text").alias("print")))
-    prints = snapshot(printed.groupBy("print").agg(F.min("doc_id").alias("first_id")))
+    prints = snapshot(printed.groupBy("print").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows")))
     components, _ = connected_components(fingerprint_links(prints))
     placed = prints.join(components.withColumnRenamed("node", "print"), "print", "left").select(
-        "print", "first_id", F.coalesce("component", "print").alias("component")
+        "print", "first_id", "n_rows", F.coalesce("component", "print").alias("component")
     )
     placed = snapshot(placed)
-    names = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = placed.join(names, "component").select("print", "component_id")
-    return printed.join(groups, "print").select("doc_id", F.col("print").alias("fingerprint"), "component_id")
+    names = placed.groupBy("component").agg(F.min("first_id").alias("component_id"), F.count("*").alias("n_prints"))
+    groups = join_groups(placed, names, "component", "n_prints").select("print", "component_id", "n_rows")
+    return join_groups(printed, groups, "print", "n_rows").select("doc_id", F.col("print").alias("fingerprint"), "component_id")
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """One row of each group, one with the smallest id, in the columns of `documents`."""
-    rows = with_row_keys(documents)
-    stays = near_duplicates(keyed_texts(rows)).where(F.col("doc_id") == F.col("component_id")).select(f"doc_id.{ROW}")
-    return rows.join(stays, ROW, "left_semi").select(*documents.columns)
+    rows, key = with_row_keys(documents)
+    stays = near_duplicates(keyed_texts(rows, key)).where(F.col("doc_id") == F.col("component_id"))
+    return rows.join(stays.select(F.col("doc_id.row").alias(key)), key, "left_semi").select(*documents.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
