@@ -5,6 +5,7 @@
     python -m dnstally run reject_summary /data/dns --show 20
     python -m dnstally reports /data/dns /data/out/reports
     python -m dnstally live /data/dns /jobs/counts --group dnscount-750000 --interval 60
+    python -m dnstally live /data/dns /jobs/counts --kafka broker:9092 --partitions 12 --interval 60
 """
 
 from __future__ import annotations
@@ -12,16 +13,24 @@ from __future__ import annotations
 import argparse
 import sys
 
-from dnstally.config import JobSettings
+from dnstally.config import DEFAULT_FIELD_RULES, JobSettings, LogFormat
 from dnstally.plans.catalog import JOBS
 from dnstally.plans.daily import write_reports
 from dnstally.plans.offsets import JOB_GROUP
-from dnstally.plans.streams import start_from_offsets
+from dnstally.plans.streams import start_from_offsets, start_on_kafka
 from dnstally.session import build_session
 from dnstally.streaming.job import StreamSettings
 
 
-def main(argv: list[str] | None = None) -> int:
+def live_settings(args: argparse.Namespace) -> tuple[JobSettings, StreamSettings]:
+    """The settings that the live command's arguments name."""
+    log = LogFormat(args.delimiter, args.min_fields, tuple(args.rule or DEFAULT_FIELD_RULES), args.topic)
+    stream = StreamSettings(interval_seconds=args.interval, group_id=args.group, batch_limit=args.batch_limit)
+    return JobSettings(province=args.province, log=log), stream
+
+
+def parser() -> argparse.ArgumentParser:
+    """The commands and their arguments."""
     parser = argparse.ArgumentParser(prog="dnstally")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")
@@ -41,10 +50,20 @@ def main(argv: list[str] | None = None) -> int:
     live.add_argument("root", help="the job's own folder on shared storage; a restart goes on from it")
     live.add_argument("--group", default=JOB_GROUP)
     live.add_argument("--province", default="1")
+    live.add_argument("--topic", default=LogFormat.topic)
+    live.add_argument("--delimiter", default=LogFormat.delimiter, help="a regular expression between fields")
+    live.add_argument("--min-fields", type=int, default=LogFormat.min_fields)
+    live.add_argument("--rule", action="append", help="what a field must match, from the first field on; once for each field")
+    live.add_argument("--batch-limit", type=int, help="files, or Kafka offsets, that one batch takes at most")
+    live.add_argument("--kafka", metavar="SERVERS", help="read the topic from Kafka instead of the folder's log")
+    live.add_argument("--partitions", type=int, default=1, help="partitions of the Kafka topic")
     live.add_argument("--interval", type=int, help="seconds between batches; default: stop when all is read")
     live.add_argument("--master", default=None)
-    args = parser.parse_args(argv)
+    return parser
 
+
+def main(argv: list[str] | None = None) -> int:
+    args = parser().parse_args(argv)
     if args.command == "list":
         for name, job in sorted(JOBS.items()):
             print(f"{name:28s} {(job.__doc__ or '').strip().splitlines()[0]}")
@@ -52,8 +71,12 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(args.master)
     if args.command == "live":
-        stream = StreamSettings(interval_seconds=args.interval, group_id=args.group)
-        start_from_offsets(spark, args.folder, args.root, JobSettings(province=args.province), stream).awaitTermination()
+        settings, stream = live_settings(args)
+        if args.kafka:
+            query = start_on_kafka(spark, args.folder, args.root, args.kafka, args.partitions, settings, stream)
+        else:
+            query = start_from_offsets(spark, args.folder, args.root, settings, stream)
+        query.awaitTermination()
         return 0
     if args.command == "reports":
         for name, path in write_reports(spark, args.folder, args.out_root, args.only).items():

@@ -95,13 +95,13 @@ class DomainRules:
 class LookupSettings:
     """How client addresses are matched to IP ranges.
 
-    Each range is cut into the 2**bucket_bits-address blocks it touches, so the lookup is an equi
+    Each range is cut into the blocks of 2**bits addresses it touches, so the lookup is an equi
     join on the block number plus a BETWEEN check instead of a nested loop. The range side is
     broadcast only while its exploded size stays under broadcast_max_rows; above that the join is
     shuffled on the block number and adaptive execution splits hot blocks.
     """
 
-    bucket_bits: int = 16
+    bucket_bits: int | None = None  # None: small blocks for a table of small ranges, see check_ranges
     broadcast_max_rows: int = 1_000_000  # about 50 MB of (start, end, user type, block) rows
 
 

@@ -21,6 +21,9 @@ OFFSET_CHUNK_BITS = 20
 # Rows of offset runs and resume points (some 50 bytes each) up to which a log is joined by broadcast.
 BROADCAST_RUNS = 500_000
 
+# Offset runs up to which a message is compared with every run of its partition.
+FEW_RUNS = 1000
+
 
 def offset_ranges(log: DataFrame) -> DataFrame:
     """Per (topic, partition): first offset, exclusive end (the offset to save next) and the
@@ -48,16 +51,43 @@ def offset_runs(log: DataFrame, chunk_bits: int = OFFSET_CHUNK_BITS) -> DataFram
     ).drop("_run")
 
 
-def without_runs(log: DataFrame, runs: DataFrame, chunk_bits: int = OFFSET_CHUNK_BITS) -> DataFrame:
-    """The messages of a log whose offsets lie in none of the runs (see offset_runs).
+def merged_runs(runs: DataFrame) -> DataFrame:
+    """Runs of offsets joined where one ends at or after the next one's start.
 
-    Runs are few as long as offsets arrive nearly in order, and are then broadcast; beyond
-    BROADCAST_RUNS of them both sides are shuffled on the chunk.
+    A partition that arrives in order has a single run, whatever its length; each gap adds one.
     """
-    seen = runs.select(
-        "topic", "partition", F.col("chunk").alias("_chunk"), F.col("from_offset").alias("_from"), F.col("until_offset").alias("_until")
+    in_order = Window.partitionBy("topic", "partition").orderBy("from_offset", "until_offset")
+    reached = F.max("until_offset").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    placed = runs.select("topic", "partition", "from_offset", "until_offset").withColumn("_reached", reached)
+    begins = F.col("_reached").isNull() | (F.col("from_offset") > F.col("_reached"))
+    return (
+        placed.withColumn("_run", F.sum(begins.cast("long")).over(in_order))
+        .groupBy("topic", "partition", "_run")
+        .agg(F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset"))
+        .drop("_run")
     )
-    if runs.count() <= BROADCAST_RUNS:
+
+
+def without_runs(log: DataFrame, runs: DataFrame, chunk_bits: int = OFFSET_CHUNK_BITS) -> DataFrame:
+    """The messages of a log whose offsets lie in none of the runs (topic, partition, from_offset, until_offset).
+
+    There are few runs as long as offsets arrive nearly in order, and a message is then compared with
+    all of its partition. More than FEW_RUNS are first cut to the offsets that the log has, and then
+    into chunks; beyond BROADCAST_RUNS of those both sides are shuffled on the chunk.
+    """
+    n_runs = runs.count()
+    if n_runs == 0:
+        return log
+    if n_runs <= FEW_RUNS:
+        few = F.broadcast(runs.select(F.col("topic").alias("_t"), F.col("partition").alias("_p"), "from_offset", "until_offset"))
+        inside = (F.col("topic") == F.col("_t")) & (F.col("partition") == F.col("_p"))
+        return log.join(few, inside & (F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("until_offset")), "left_anti")
+    span = log.groupBy("topic", "partition").agg(F.min("offset").alias("_low"), (F.max("offset") + 1).alias("_high"))
+    first, end = F.greatest("from_offset", "_low"), F.least("until_offset", "_high")
+    near = runs.join(span, ["topic", "partition"]).select("topic", "partition", first.alias("_from"), end.alias("_until"))
+    chunks = F.sequence(F.shiftright("_from", chunk_bits), F.shiftright(F.col("_until") - 1, chunk_bits))
+    seen = snapshot(near.where("_from < _until").select("*", F.explode(chunks).alias("_chunk")))
+    if seen.count() <= BROADCAST_RUNS:
         seen = F.broadcast(seen)
     inside = (
         (log["topic"] == seen["topic"])
@@ -81,6 +111,22 @@ def as_commits(progress: DataFrame, group_id: str) -> DataFrame:
     ).select("group_id", "topic", "partition", "offset", "commit_ts")
 
 
+def unbroken_commits(consumed: DataFrame, starts: DataFrame, group_id: str) -> DataFrame:
+    """Merged runs as the group's commits, where offsets may arrive in any order.
+
+    The offset saved for a partition is the first one not consumed from its start on: resume_offset
+    in `starts`, or 0. What arrives later below other consumed offsets is thus not passed over.
+    """
+    begun = consumed.join(starts.select("topic", "partition", "resume_offset"), ["topic", "partition"], "left")
+    begun = begun.withColumn("_start", F.coalesce("resume_offset", F.lit(0)))
+    unbroken = F.when((F.col("from_offset") <= F.col("_start")) & (F.col("until_offset") >= F.col("_start")), F.col("until_offset"))
+    return begun.groupBy("topic", "partition").agg(
+        F.lit(group_id).alias("group_id"),
+        F.coalesce(F.max(unbroken), F.min("_start")).alias("offset"),
+        F.current_timestamp().alias("commit_ts"),
+    ).select("group_id", "topic", "partition", "offset", "commit_ts")
+
+
 def latest_commits(commits: DataFrame) -> DataFrame:
     """The current commit of each group for each partition: latest commit_ts, ties to the larger
     offset with nulls last; commit_count counts distinct commit rows."""

@@ -17,6 +17,12 @@ from dnstally.session import snapshot as checkpoint_snapshot
 # Ranges are cut into blocks of 2**CHUNK_BITS addresses for ordered scans; a block's rows fit one task.
 CHUNK_BITS = 16
 
+# Block sizes of the lookup, the smallest first. An address is compared with all ranges that touch its
+# block, so small blocks suit dense tables. A size is taken if its blocks stay within BLOCKS_PER_RANGE
+# rows for each range; wide ranges need the large one.
+BLOCK_SIZES = (8, 12, 16)
+BLOCKS_PER_RANGE = 4
+
 
 def overlapping_rows(usable: DataFrame, group_cols: list[str], bits: int = CHUNK_BITS) -> DataFrame:
     """Rows whose start is at or below the end of an earlier row of the same group, in
@@ -38,6 +44,13 @@ def lookup_blocks(bits: int) -> Column:
     return F.when(low <= high, blocks).otherwise(F.array().cast("array<bigint>"))
 
 
+def _n_blocks(bits: int) -> Column:
+    """The number of lookup blocks of a range."""
+    low = F.greatest(F.col("int_startip"), F.lit(-LARGEST_NUMBER))
+    high = F.least(F.col("int_endip"), F.lit(LARGEST_NUMBER))
+    return F.when(low <= high, F.shiftright(high, bits) - F.shiftright(low, bits) + 1).otherwise(0)
+
+
 def audit_ranges(ranges: DataFrame, chunk_bits: int = CHUNK_BITS) -> DataFrame:
     """Ranges the lookup cannot use, with the first finding that applies.
 
@@ -95,6 +108,7 @@ class ProvinceRanges:
 
     df: DataFrame  # int_startip, int_endip, user_type; disjoint, no nulls, start <= end
     rows: int
+    block_bits: int  # lookup blocks have 2**block_bits addresses
     bucket_rows: int  # rows after cutting each range into lookup blocks
     province: str
 
@@ -132,24 +146,24 @@ def province_ranges(
 def check_ranges(
     selected: DataFrame, province: str, lookup: LookupSettings | None = None, chunk_bits: int = CHUNK_BITS
 ) -> ProvinceRanges:
-    """Check one province's selected ranges and measure them for the lookup join, in one action."""
+    """Check one province's selected ranges and choose their lookup blocks, in one action."""
     lookup = lookup or LookupSettings()
-    bits = lookup.bucket_bits
+    sizes = BLOCK_SIZES if lookup.bucket_bits is None else (lookup.bucket_bits,)
     null_field = F.col("int_startip").isNull() | F.col("int_endip").isNull() | F.col("user_type").isNull()
     inverted = F.col("int_startip") > F.col("int_endip")
     marked = selected.withColumn("_problem", F.when(null_field, "null_field").when(inverted, "inverted"))
     usable = marked.where(F.col("_problem").isNull()).drop("_problem")
     overlaps = overlapping_rows(usable, [], chunk_bits)
-    blocks = F.size(lookup_blocks(bits)).cast("bigint")
+    blocks = F.array(*[_n_blocks(bits) for bits in sizes]).cast("array<bigint>")
     facts = marked.select(
         "_problem", F.when(F.col("_problem").isNull(), blocks).alias("_blocks"), F.lit(False).alias("_overlap")
     ).unionByName(
-        overlaps.select(F.lit(None).cast("string").alias("_problem"), F.lit(None).cast("bigint").alias("_blocks"),
+        overlaps.select(F.lit(None).cast("string").alias("_problem"), F.lit(None).cast("array<bigint>").alias("_blocks"),
                         F.lit(True).alias("_overlap"))
     )
     stats = facts.agg(
         F.count(F.when(~F.col("_overlap"), 1)).alias("rows"),
-        F.sum("_blocks").alias("bucket_rows"),
+        F.array(*[F.sum(F.col("_blocks")[i]) for i in range(len(sizes))]).alias("blocks"),
         F.count(F.when(F.col("_problem") == "null_field", 1)).alias("null_field"),
         F.count(F.when(F.col("_problem") == "inverted", 1)).alias("inverted"),
         F.count(F.when(F.col("_overlap"), 1)).alias("overlap"),
@@ -168,7 +182,9 @@ def check_ranges(
             f"{r['problem']} [{r['int_startip']}, {r['int_endip']}] {r['user_type']!r}" for r in examples
         )
         raise RangeTableError(f"range table of province {province} has unusable ranges ({found}), e.g. {detail}")
-    return ProvinceRanges(selected, int(stats["rows"]), int(stats["bucket_rows"] or 0), province)
+    found = [(bits, int(blocks or 0)) for bits, blocks in zip(sizes, stats["blocks"])]
+    bits, blocks = next((f for f in found if f[1] <= BLOCKS_PER_RANGE * stats["rows"]), found[-1])
+    return ProvinceRanges(selected, int(stats["rows"]), bits, blocks, province)
 
 
 def lookup_user_types(
@@ -186,7 +202,7 @@ def lookup_user_types(
     Rows where `eligible` is false are kept without a lookup.
     """
     lookup = lookup or LookupSettings()
-    bits = lookup.bucket_bits
+    bits = ranges.block_bits
     blocks = ranges.df.select(
         F.col("int_startip").alias("_r_start"),
         F.col("int_endip").alias("_r_end"),
@@ -313,7 +329,7 @@ def points_in_ranges(
     side is broadcast only below the configured exploded size.
     """
     lookup = lookup or LookupSettings()
-    bits = lookup.bucket_bits
+    bits = lookup.bucket_bits or BLOCK_SIZES[-1]
     usable = ranges.where(
         F.col("int_startip").isNotNull() & F.col("int_endip").isNotNull() & (F.col("int_startip") <= F.col("int_endip"))
     )

@@ -88,8 +88,9 @@ def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines per validation status and hour of arrival at the broker."""
-    hour = F.date_trunc("hour", "timestamp").alias("arrival_hour")
+    """Lines per validation status and hour (UTC) of arrival at the broker."""
+    seconds = F.unix_seconds("timestamp")
+    hour = F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600))).alias("arrival_hour")
     return _statuses(spark, folder, "timestamp").groupBy(hour, "status").agg(F.count(F.lit(1)).alias("line_count"))
 
 

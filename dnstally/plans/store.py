@@ -95,7 +95,7 @@ def fold_batches(store: BatchStore, number: int, stored: DataFrame, deltas: Data
     batches = snapshot(B.foldable_batches(deltas, journal))
     merged = store.apply("totals", number, stored, lambda totals: S.merge_counts(totals, B.counts_of(batches, deltas)))
     last = batches.groupBy("stream_id").agg(F.max("batch_id").alias("batch_id"))
-    store.write("journal", number, last.select("*", F.lit("compacted").alias("state"), F.current_timestamp().alias("logged_at")))
+    store.publish("journal", number, last.select("*", F.lit("compacted").alias("state"), F.current_timestamp().alias("logged_at")))
     return merged.select(*KEY_PARTS, "day", "total_count")
 
 

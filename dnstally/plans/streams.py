@@ -7,6 +7,8 @@ same functions of dnstally.streaming.job run on a Kafka source with an interval
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +19,7 @@ from dnstally.operators import reports as R
 from dnstally.plans.offsets import JOB_GROUP
 from dnstally.plans.tables import Tables
 from dnstally.session import new_work_dir
-from dnstally.sources.log import read_log_stream
+from dnstally.sources.log import kafka_options, read_log_stream, starting_offsets
 from dnstally.streaming.job import (
     StreamSettings,
     from_resume_points,
@@ -34,8 +36,9 @@ def file_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def _log_stream(t: Tables) -> DataFrame:
-    return read_log_stream(t.spark, "parquet", path=file_glob(t.path("dns_log")), topic=t.settings.log.topic)
+def _log_stream(t: Tables, batch_files: int | None = None) -> DataFrame:
+    path = file_glob(t.path("dns_log"))
+    return read_log_stream(t.spark, "parquet", path=path, topic=t.settings.log.topic, max_files_per_trigger=batch_files)
 
 
 def run_counting(spark: SparkSession, folder: str, settings: JobSettings | None = None) -> tuple[Tables, BatchStore]:
@@ -61,7 +64,26 @@ def start_from_offsets(
     stream = stream or StreamSettings(group_id=JOB_GROUP)
     saved = O.latest_commits(t.commits().where(F.col("group_id") == stream.group_id))
     points = O.resume_points(O.partition_bounds(t.log(spread=False)), saved)
-    return start_counts(spark, from_resume_points(_log_stream(t), points, root), t.ranges(), root, t.settings, stream)
+    lines = from_resume_points(_log_stream(t, stream.batch_limit), points, root)
+    return start_counts(spark, lines, t.ranges(), root, t.settings, stream)
+
+
+def kafka_source(t: Tables, servers: str, partitions: int, stream: StreamSettings) -> dict[str, str]:
+    """Options of the Kafka source that starts the job's topic at the offsets its group has saved."""
+    topic = t.settings.log.topic
+    saved = O.latest_commits(t.commits().where(F.col("group_id") == stream.group_id))
+    return kafka_options(
+        servers, topic, stream.group_id, max_offsets_per_trigger=stream.batch_limit, start=starting_offsets(saved, topic, partitions)
+    )
+
+
+def start_on_kafka(
+    spark: SparkSession, folder: str, root: str, servers: str, partitions: int, settings: JobSettings, stream: StreamSettings
+) -> StreamingQuery:
+    """Start the live job on a Kafka topic, with the ranges and the saved offsets of a folder."""
+    t = Tables(spark, folder, settings)
+    lines = read_log_stream(spark, "kafka", **kafka_source(t, servers, partitions, stream))
+    return start_counts(spark, lines, t.ranges(), root, settings, replace(stream, in_order=True))
 
 
 def resumed_stream_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,8 @@ jobs, streams and tests share the downstream transforms.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +26,7 @@ LOG_SCHEMA = T.StructType(
 MESSAGE_ID = ("topic", "partition", "offset")
 
 # Kafka consumer settings of the original deployment mapped to Spark's Kafka source options.
+EARLIEST = -2
 _OFFSET_RESET = {"smallest": "earliest", "earliest": "earliest", "largest": "latest", "latest": "latest"}
 
 
@@ -54,22 +57,33 @@ def spread_by_message(df: DataFrame, partitions: int | None = None) -> DataFrame
     return df.repartition(target, *MESSAGE_ID)
 
 
+def starting_offsets(saved: DataFrame, topic: str, partitions: int) -> str:
+    """Where Spark's Kafka source starts a topic with so many partitions, as its option text.
+
+    `saved` has a row per partition with its next offset. Others start at the earliest message.
+    """
+    at = {r["partition"]: r["offset"] for r in saved.where(F.col("topic") == topic).select("partition", "offset").dropna().collect()}
+    return json.dumps({topic: {str(p): at.get(p, EARLIEST) for p in range(partitions)}})
+
+
 def kafka_options(
     bootstrap_servers: str,
     topic: str,
     group_id: str | None = None,
     offset_reset: str = "smallest",
     max_offsets_per_trigger: int | None = None,
+    start: str | None = None,
 ) -> dict[str, str]:
     """Options for Spark's Kafka source that read one topic the way the job's consumer did.
 
     Offsets are tracked by the query checkpoint, so no auto-commit setting is passed; expired
-    offsets are skipped rather than failing the query.
+    offsets are skipped rather than failing the query. `start` is a text of starting_offsets; it and
+    `offset_reset` matter only when a query starts without a checkpoint.
     """
     options = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
-        "startingOffsets": _OFFSET_RESET[offset_reset],
+        "startingOffsets": start or _OFFSET_RESET[offset_reset],
         "failOnDataLoss": "false",
         "includeHeaders": "false",
     }

@@ -37,7 +37,9 @@ class StreamSettings:
 
     interval_seconds: int | None = None  # None: process what is available, then stop
     query_name: str | None = None
-    group_id: str | None = None  # consumer group whose offsets are saved after each batch
+    group_id: str | None = None  # consumer group whose offsets are saved with each batch
+    batch_limit: int | None = None  # files, or Kafka offsets, that one batch takes at most
+    in_order: bool = False  # the source hands over each partition's offsets in order, as Kafka does
 
 
 def ranges_snapshot(spark: SparkSession, ranges: DataFrame, root: str, settings: JobSettings) -> ProvinceRanges:
@@ -68,39 +70,70 @@ def from_resume_points(lines: DataFrame, points: DataFrame, root: str) -> DataFr
     return joined.where(F.col("offset") >= F.coalesce("resume_offset", F.lit(0))).select(*lines.columns)
 
 
-def save_offsets(store: BatchStore, batch_id: int, group_id: str) -> None:
-    """Save where the group goes on after a batch whose output is written."""
-    consumed = store.consumed(before=batch_id + 1).where(F.col("batch") == batch_id)
-    store.write("offsets", batch_id, O.as_commits(consumed, group_id))
+STARTS_SCHEMA = "topic string, partition int, resume_offset bigint"
 
 
-def unseen_messages(batch: DataFrame, store: BatchStore, batch_id: int) -> DataFrame:
-    """The batch's messages once each, without offsets earlier committed batches consumed."""
-    fresh = O.without_runs(batch, store.consumed(before=batch_id))
+def next_offsets(store: BatchStore, consumed: DataFrame, stream: StreamSettings) -> DataFrame:
+    """Where the group goes on, for all partitions, once the runs `consumed` are done.
+
+    Offsets that Kafka leaves out, such as transaction marks, would hold back an unbroken run for
+    good, so a source in order saves the highest end.
+    """
+    if stream.in_order:
+        return O.as_commits(consumed, stream.group_id)
+    starts = store.published("starts")
+    return O.unbroken_commits(consumed, store.spark.createDataFrame([], STARTS_SCHEMA) if starts is None else starts, stream.group_id)
+
+
+def record_progress(messages: DataFrame, batch_id: int, seen: DataFrame, store: BatchStore, stream: StreamSettings) -> None:
+    """Write what a batch consumed, what all batches have consumed by now, and the group's offsets."""
+    runs = O.offset_runs(messages)
+    store.write("progress", batch_id, runs)
+    consumed = O.merged_runs(seen.unionByName(runs.select(*seen.columns))).coalesce(1).persist()
+    try:
+        store.write("consumed", batch_id, consumed)
+        if stream.group_id:
+            store.write("offsets", batch_id, next_offsets(store, consumed, stream))
+    finally:
+        consumed.unpersist()
+
+
+def unseen_messages(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """The batch's messages once each, without the offsets that `seen` has."""
+    fresh = O.without_runs(batch, seen)
     return distinct_messages(spread_by_message(fresh).select(*MESSAGE_ID, "key", "value", "timestamp"))
 
 
 def count_batch(
-    batch: DataFrame, batch_id: int, store: BatchStore, ranges: ProvinceRanges, settings: JobSettings
+    batch: DataFrame,
+    batch_id: int,
+    store: BatchStore,
+    ranges: ProvinceRanges,
+    settings: JobSettings,
+    stream: StreamSettings = StreamSettings(),
 ) -> None:
     """Validate, look up and count one micro-batch and write its folders, commit record last.
 
     The classified lines are persisted once and feed every output of the batch; a batch with no
-    new message writes nothing.
+    new message, or one that is committed already, writes nothing.
     """
-    messages = unseen_messages(batch, store, batch_id)
+    seen = store.not_yet(batch_id)
+    if seen is None:
+        return
+    messages = unseen_messages(batch, seen)
     columns = (*MESSAGE_ID, "value", "timestamp", "slot", "hour", "domain", "target_ip", "province")
     classified = L.classify_lines(messages, ranges, settings, columns=columns).persist()
     try:
         if classified.isEmpty():
             return
+        store.begin(batch_id)
         counts = C.five_minute_counts(classified.where(F.col("status") == "ok"))
         delta = S.new_totals_side(counts).withColumn("day", F.substring("hour", 1, 8))
         store.write("deltas", batch_id, delta, partition_by="day")
         rejects = classified.where(F.col("status") != "ok").select(*MESSAGE_ID, "value", "timestamp", "status")
         store.write("rejects", batch_id, rejects, partition_by="status")
         store.write("statuses", batch_id, L.status_counts(classified))
-        store.write("progress", batch_id, O.offset_runs(classified))
+        record_progress(classified, batch_id, seen, store, stream)
         store.commit(batch_id)
     finally:
         classified.unpersist()
@@ -125,9 +158,7 @@ def start_counts(
     checked = ranges_snapshot(spark, ranges, root, settings)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        count_batch(batch, batch_id, store, checked, settings)
-        if stream.group_id:
-            save_offsets(store, batch_id, stream.group_id)
+        count_batch(batch, batch_id, store, checked, settings, stream)
 
     writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", f"{root.rstrip('/')}/checkpoint")
     if stream.query_name:
@@ -147,7 +178,7 @@ def stream_totals(store: BatchStore, stored_cells: DataFrame | None, up_to: int
     """
     snapshot = store.latest_snapshot()
     since = snapshot.agg(F.max("last_batch")).first()[0]
-    deltas = store.deltas()
+    deltas = store.deltas(since)
     if since is None:
         if stored_cells is not None:
             stored = S.read_totals(stored_cells)
@@ -155,7 +186,6 @@ def stream_totals(store: BatchStore, stored_cells: DataFrame | None, up_to: int
             stored = store.spark.createDataFrame([], S.TOTALS_SCHEMA)
     else:
         stored = snapshot
-        deltas = deltas.where(F.col("batch") > since)
     if up_to is not None:
         deltas = deltas.where(F.col("batch") <= up_to)
     return S.merge_counts(stored, deltas.drop("batch", "day")).select(*S.KEY_PARTS, "day", "new_count", "total_count")
@@ -184,12 +214,16 @@ def stream_status_counts(store: BatchStore) -> DataFrame:
 
 def land_batch(batch: DataFrame, batch_id: int, store: BatchStore) -> None:
     """Write one micro-batch of raw messages (each once), then its progress and commit record."""
-    messages = unseen_messages(batch, store, batch_id).persist()
+    seen = store.not_yet(batch_id)
+    if seen is None:
+        return
+    messages = unseen_messages(batch, seen).persist()
     try:
         if messages.isEmpty():
             return
+        store.begin(batch_id)
         store.write("messages", batch_id, messages)
-        store.write("progress", batch_id, O.offset_runs(messages))
+        record_progress(messages, batch_id, seen, store, StreamSettings())
         store.commit(batch_id)
     finally:
         messages.unpersist()

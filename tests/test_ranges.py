@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from dnstally.operators.ranges import audit_ranges, coalesce_ranges, points_in_ranges
+from dnstally.operators.ranges import audit_ranges, check_ranges, coalesce_ranges, lookup_user_types, points_in_ranges
 
 SCHEMA = "range_id bigint, location int, int_startip bigint, int_endip bigint, user_type string"
 
@@ -76,3 +77,14 @@ def test_points_in_overlapping_ranges(spark):
     points = spark.createDataFrame([(p,) for p in (0, 60, 100, 101, 250, 70_000)], "p bigint")
     got = sorted(r["p"] for r in points_in_ranges(points, "p", ranges).collect())
     assert got == [0, 60, 100]
+
+
+def test_dense_tables_get_small_blocks(spark):
+    columns = "int_startip bigint, int_endip bigint, user_type string"
+    dense = spark.range(4096).select((F.col("id") * 8).alias("int_startip"), (F.col("id") * 8 + 6).alias("int_endip"), F.col("id").cast("string").alias("user_type"))
+    wide = spark.createDataFrame([(0, (1 << 24) - 1, "wide")], columns)
+    assert check_ranges(dense, "750000").block_bits == 8
+    assert check_ranges(wide, "750000").block_bits == 16
+    found = lookup_user_types(spark.range(32768), F.col("id"), check_ranges(dense, "750000"))
+    expected = F.when(F.col("id") % 8 == 7, "-1").otherwise(F.floor(F.col("id") / 8).cast("string"))
+    assert found.count() == 32768 and found.where(F.col("user_type") != expected).isEmpty()

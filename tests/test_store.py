@@ -71,7 +71,24 @@ def test_a_repeated_batch_adds_nothing(spark, tmp_path):
     assert rows(sink_batch(store, 0, no_cells, new)) == first
     second = rows(sink_batch(store, 1, no_cells, new))
     assert rows(sink_batch(store, 1, no_cells, new)) == second != first
-    assert rows(spark.read.parquet(store.path("cells", 0))) == first
+    assert rows(spark.read.parquet(store.path("cells", *store.last_committed(1)))) == first
+
+
+def test_a_repeat_that_fails_leaves_the_committed_rows(spark, tmp_path):
+    store = BatchStore(spark, str(tmp_path / "cells"))
+    add = lambda n: lambda df: df.select((F.col("id") + n).alias("id"))
+    values = lambda df: [r["id"] for r in df.collect()]
+    assert values(store.apply("totals", 0, spark.range(1), add(1))) == [1]
+    for broken in (lambda df: df.select(F.raise_error(F.lit("stopped")).alias("id")), lambda df: 1 / 0):
+        with pytest.raises(Exception):
+            store.apply("totals", 0, spark.range(1), broken)
+    store.begin(0)
+    store.write("totals", 0, spark.range(5))  # written again, but never committed
+    assert values(store.apply("totals", 1, spark.range(1), add(10))) == [11]
+    assert values(store.committed_only("totals", "id bigint, batch bigint").where("batch = 0")) == [1]
+    # A repeat that succeeds takes the place of the first run.
+    assert values(store.apply("totals", 0, spark.range(1), add(2))) == [2]
+    assert sorted(values(store.committed_only("totals", "id bigint, batch bigint"))) == [2, 11]
 
 
 def test_day_export_replaces_only_its_day(spark, tmp_path):
@@ -120,7 +137,7 @@ def test_complete_batches_are_folded_once(spark, tmp_path):
     store = BatchStore(spark, str(tmp_path / "store"))
     first = fold_batches(store, 0, stored, deltas, journal)
     assert [(r["total_count"], r["day"]) for r in first.collect()] == [(130, "20260302")]
-    retired = spark.read.parquet(store.path("journal", 0)).drop("logged_at")
+    retired = store.published("journal").drop("logged_at")
     assert [tuple(r) for r in retired.collect()] == [(1, 2, "compacted")]
     again = fold_batches(store, 1, stored, deltas, journal.unionByName(retired))
     assert [r["total_count"] for r in again.collect()] == [130]

@@ -20,6 +20,7 @@ from dnstally.streaming.job import (
     compact,
     count_batch,
     from_resume_points,
+    land_batch,
     ranges_snapshot,
     start_counts,
     stream_status_counts,
@@ -145,6 +146,31 @@ def test_batches_out_of_offset_order_count_every_message(spark, ranges, tmp_path
     assert _totals_by_row_key(store) == GOLDEN_1
 
 
+def test_saved_offsets_wait_for_earlier_ones(spark, ranges, tmp_path):
+    root = str(tmp_path / "job")
+    store = BatchStore(spark, root)
+    checked = ranges_snapshot(spark, ranges, root, JobSettings())
+    saved = lambda: [r["offset"] for r in store.saved_offsets(before=1000).collect()]
+    stream = StreamSettings(group_id="g")
+    count_batch(_messages(spark, BATCH_1, first_offset=len(BATCH_0)), 0, store, checked, JobSettings(), stream)
+    assert saved() == [0]
+    count_batch(_messages(spark, BATCH_0), 1, store, checked, JobSettings(), stream)
+    assert saved() == [len(BATCH_0) + len(BATCH_1)]
+    later = _messages(spark, BATCH_1, first_offset=50)
+    count_batch(later, 2, store, checked, JobSettings(), StreamSettings(group_id="g", in_order=True))
+    assert saved() == [50 + len(BATCH_1)]
+
+
+def test_a_batch_reads_one_run_per_partition_however_many_came_before(spark, tmp_path):
+    store = BatchStore(spark, str(tmp_path / "job"))
+    for batch in range(1998, 2003):  # their commit records lie in two folders
+        land_batch(_messages(spark, ["a", "b", "c"], first_offset=3 * (batch - 1998)), batch, store)
+        land_batch(_messages(spark, ["never read"], first_offset=500), batch, store)  # a repeat of a committed batch
+    assert [tuple(r) for r in store.consumed(before=5000).collect()] == [("dns_raw", 0, 0, 15)]
+    assert [r["until_offset"] for r in store.consumed(before=2000).collect()] == [6]
+    assert store.messages().count() == 15
+
+
 def test_totals_do_not_depend_on_batch_boundaries(spark, ranges, tmp_path):
     lines = BATCH_0 + BATCH_1
     everything = _messages(spark, lines)
@@ -214,8 +240,8 @@ def test_a_job_starts_at_the_saved_offsets_and_saves_its_own(spark, ranges, tmp_
     store = BatchStore(spark, root)
     # Partition 0 counts from offset 2 on; partition 1 has no saved offset and counts whole.
     assert _totals_by_row_key(store) == GOLDEN_0
-    saved = spark.read.parquet(store.path("offsets"))
-    assert {(r["partition"], r["offset"]) for r in latest_commits(saved.drop("batch")).collect()} == {(0, 8), (1, 2)}
+    saved = store.saved_offsets(before=1000)
+    assert {(r["partition"], r["offset"]) for r in latest_commits(saved).collect()} == {(0, 8), (1, 2)}
     # After a restart later commits do not move the start: all new messages count.
     _land(_messages(spark, BATCH_1, first_offset=len(BATCH_0)), source, "b2")
     run(points.withColumn("resume_offset", F.lit(1000).cast("bigint")))
