@@ -62,6 +62,7 @@ JOBS: dict[str, Job] = {
     "cdn_share": reports.cdn_share,
     "domain_level_histogram": reports.domain_level_histogram,
     "domain_ip_clusters": reports.domain_ip_clusters,
+    "lookalike_domains": reports.lookalike_domains,
     "jdbc_ranges": ranges.jdbc_ranges,
     "province_ranges": ranges.province_ranges,
     "range_audit": ranges.range_audit,
@@ -79,6 +80,7 @@ JOBS: dict[str, Job] = {
     "count_sink": store.count_sink,
     "day_export": store.day_export,
     "store_integrity": store.store_integrity,
+    "totals_reconciliation": store.totals_reconciliation,
     "offset_ranges": offsets.offset_ranges,
     "latest_commits": offsets.latest_commits,
     "resume_from_offsets": offsets.resume_from_offsets,
@@ -155,6 +157,8 @@ REFERENCE_SQL: dict[str, str] = {
     "count_sink": sql.COUNT_SINK_SQL,
     "day_export": sql.DAY_EXPORT_SQL,
     "store_integrity": sql.STORE_INTEGRITY_SQL,
+    "totals_reconciliation": sql.TOTALS_RECONCILIATION_SQL,
+    "lookalike_domains": sql.LOOKALIKE_DOMAINS_SQL,
     "offset_ranges": sql.OFFSET_RANGES_SQL,
     "latest_commits": sql.LATEST_COMMITS_SQL,
     "resume_from_offsets": sql.RESUME_FROM_OFFSETS_SQL,

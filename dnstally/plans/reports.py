@@ -6,14 +6,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dnstally.functions.domains import with_domain_analysis
 from dnstally.operators import clusters as K
 from dnstally.operators import counts as C
 from dnstally.operators import domains as D
 from dnstally.operators import lines as L
 from dnstally.operators import reports as R
+from dnstally.operators.lookalikes import lookalikes
 from dnstally.plans.tables import Tables
 from dnstally.session import snapshot
+from dnstally.sources.log import MESSAGE_ID, distinct_messages
 
 
 def _ok(spark: SparkSession, folder: str, columns: Sequence[str]) -> tuple[Tables, DataFrame]:
@@ -121,3 +125,13 @@ def domain_ip_clusters(spark: SparkSession, folder: str) -> DataFrame:
     # Names and edges both come from the distinct (name, answer list) pairs; materialise them once.
     pairs = snapshot(lines.select("domain", "answers").distinct())
     return K.connected_clusters(pairs.select("domain"), K.name_address_edges(pairs))
+
+
+def lookalike_domains(spark: SparkSession, folder: str, ratio: int = 10) -> DataFrame:
+    """Registrable domains one typing error away from a far more queried one."""
+    t = Tables(spark, folder)
+    parsed = L.parse_lines(t.log(), t.settings, keep_lookups_only=True, carry=(*MESSAGE_ID, "domain"))
+    per_name = distinct_messages(parsed.select(*MESSAGE_ID, "domain")).groupBy("domain").agg(F.count("*").alias("n"))
+    rules = t.settings.domains
+    analysed = with_domain_analysis(per_name, "domain", rules.suffixes, rules.cdn_domains).where("main_domain IS NOT NULL")
+    return lookalikes(snapshot(analysed.groupBy(F.col("main_domain").alias("name")).agg(F.sum("n").alias("n"))), ratio)

@@ -602,3 +602,22 @@ PRODUCER_DUPLICATES_SQL = """
 WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM dns_log WHERE value IS NOT NULL AND value <> '')
 SELECT topic, value, count(*)::BIGINT AS copies, min("timestamp") AS first_ts, max("timestamp") AS last_ts
 FROM m GROUP BY topic, value HAVING count(*) >= 2"""
+
+TOTALS_RECONCILIATION_SQL = f"""WITH log_side AS ({FIVE_MINUTE_COUNTS_SQL}), store_side AS ({STORE_COMPACTION_SQL}),
+stored AS (SELECT slot, hour, domain, target_ip, user_type, province, sum(total_count) AS s FROM store_side GROUP BY ALL),
+keys AS (SELECT hour, query_count AS l, s FROM log_side FULL JOIN stored USING (slot, hour, domain, target_ip, user_type, province))
+SELECT hour, coalesce(sum(l), 0)::BIGINT AS log_count, coalesce(sum(s), 0)::BIGINT AS stored_count,
+       count(*) FILTER (s IS NULL) AS missing_keys, count(*) FILTER (l IS NULL) AS extra_keys,
+       count(*) FILTER (s < l) AS low_keys, count(*) FILTER (s > l) AS high_keys,
+       count(l) > 0 AND count(*) FILTER (l IS DISTINCT FROM s) > 0 AS needs_repair
+FROM keys GROUP BY hour"""
+
+# Pairs at a Damerau-Levenshtein distance of one, named by their lengths and the places that differ.
+LOOKALIKE_DOMAINS_SQL = f"""WITH {LINE_STATUS_CTE},
+named AS (SELECT domain FROM st WHERE pre_status IS NULL AND domain IS NOT NULL), {_domain_analysis('named')},
+c AS (SELECT main_domain AS name, count(*)::BIGINT AS n FROM named JOIN da USING (domain) WHERE main_domain IS NOT NULL GROUP BY ALL)
+SELECT l.name AS lookalike, t.name AS target,
+       CASE WHEN length(l.name) > length(t.name) THEN 'added' WHEN length(l.name) < length(t.name) THEN 'removed'
+            WHEN hamming(l.name, t.name) = 1 THEN 'replaced' ELSE 'swapped' END AS change,
+       l.n AS lookalike_count, t.n AS target_count
+FROM c l JOIN c t ON t.n >= 10 * l.n AND abs(length(l.name) - length(t.name)) <= 1 AND damerau_levenshtein(l.name, t.name) = 1"""

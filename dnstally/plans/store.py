@@ -106,6 +106,40 @@ def store_compaction(spark: SparkSession, folder: str) -> DataFrame:
     return fold_batches(BatchStore(spark, new_work_dir(spark, "compaction")), 0, S.read_totals(t.cells()), deltas, journal)
 
 
+def reconcile(stored: DataFrame, counts: DataFrame, differences: str | None = None) -> DataFrame:
+    """Compare stored totals with five-minute counts, hour by hour.
+
+    Keys are compared without main domain and level, which the counts do not have. An hour needs repair
+    if any key differs and the log still has the hour. Keys that differ are written to `differences`,
+    if given, with both counts.
+    """
+    key = ["slot", "hour", "domain", "target_ip", "user_type", "province"]
+    none = F.lit(None).cast("bigint")
+    sides = stored.select(*key, none.alias("log"), F.col("total_count").alias("stored")).unionByName(
+        counts.select(*key, F.col("query_count").alias("log"), none.alias("stored"))
+    )
+    keys = snapshot(sides.groupBy(*key).agg(F.sum("log").alias("log"), F.sum("stored").alias("stored")))
+    if differences:
+        keys.where(~F.col("log").eqNullSafe(F.col("stored"))).write.parquet(differences)
+    found = keys.groupBy("hour").agg(
+        F.coalesce(F.sum("log"), F.lit(0)).alias("log_count"),
+        F.coalesce(F.sum("stored"), F.lit(0)).alias("stored_count"),
+        F.count_if(F.col("stored").isNull()).alias("missing_keys"),
+        F.count_if(F.col("log").isNull()).alias("extra_keys"),
+        F.count_if(F.col("stored") < F.col("log")).alias("low_keys"),
+        F.count_if(F.col("stored") > F.col("log")).alias("high_keys"),
+        F.count("log").alias("_in_log"),
+    )
+    differs = F.col("missing_keys") + F.col("extra_keys") + F.col("low_keys") + F.col("high_keys") > 0
+    return found.withColumn("needs_repair", differs & (F.col("_in_log") > 0)).drop("_in_log")
+
+
+def totals_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours whose running totals differ from a recount of the log, with the kinds of difference."""
+    counts = five_minute_counts(spark, folder)
+    return reconcile(store_compaction(spark, folder), counts, new_work_dir(spark, "differences"))
+
+
 def store_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Malformed keys and cells of the store, one row per key and problem."""
     return S.store_problems(Tables(spark, folder).cells())
