@@ -9,6 +9,7 @@ space, so that equal records are equal texts.
 from __future__ import annotations
 
 import json
+import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,39 +20,63 @@ from dnstally.session import snapshot
 KEY = ["conv_id", "call_id"]
 
 # JSON schema types and the Python types that json.loads gives for them.
-TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict}
+TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None)}
+
+
+def _parsed(text: str | None) -> object:
+    """The value of a JSON text; None if it is not JSON or too deeply nested to read."""
+    try:
+        return json.loads(text or "")
+    except (ValueError, RecursionError):
+        return None
+
+
+def _writable(text: str) -> str:
+    """The text with half surrogate pairs, which UTF-8 cannot hold, as JSON escapes."""
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
+def _has_type(value: object, kind: object) -> bool:
+    """Whether a value has a schema's type, or one of several; unknown types accept anything."""
+    kinds = [k for k in (kind if isinstance(kind, list) else [kind]) if isinstance(k, str) and k in TYPES]
+    if isinstance(value, bool):
+        return "boolean" in kinds or not kinds
+    return not kinds or any(isinstance(value, TYPES[k]) for k in kinds)
 
 
 def argument_errors(arguments: str | None, schema: str | None) -> list[str]:
     """What is wrong with a call's arguments; an unknown tool has no schema."""
     if schema is None:
         return ["unknown tool"]
-    try:
-        values = json.loads(arguments or "")
-    except ValueError:
-        values = None
+    values, rules = _parsed(arguments), _parsed(schema)
     if not isinstance(values, dict):
         return ["arguments are not a JSON object"]
-    rules = json.loads(schema)
-    properties = rules.get("properties", {})
-    errors = [f"missing {name}" for name in rules.get("required", []) if name not in values]
+    if not isinstance(rules, dict):
+        return ["schema is not a JSON object"]
+    properties, required = rules.get("properties"), rules.get("required")
+    properties = properties if isinstance(properties, dict) else {}
+    errors = [f"missing {name}" for name in (required if isinstance(required, list) else []) if str(name) not in values]
     for name, value in sorted(values.items()):
-        kind = properties.get(name, {}).get("type")
+        rule = properties.get(name)
+        kind = rule.get("type") if isinstance(rule, dict) else None
         if name not in properties:
             errors.append(f"unexpected {name}")
-        elif kind and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) and kind != "boolean"):
-            errors.append(f"{name} is not of type {kind}")
-    return errors
+        elif not _has_type(value, kind):
+            errors.append(f"{name} is not of type {' or '.join(map(str, kind)) if isinstance(kind, list) else kind}")
+    return [_writable(error) for error in errors]
 
 
 def canonical_record(call_id: str | None, name: str | None, arguments: str | None, result: str | None) -> str:
     """The call as JSON; arguments that do not parse stay a string."""
-    try:
-        values = json.loads(arguments or "")
-    except ValueError:
+    values = _parsed(arguments)
+    record = {"id": call_id, "name": name, "result": result}
+    if values is None and (arguments or "").strip() != "null":
         values = arguments
-    record = {"id": call_id, "name": name, "arguments": values, "result": result}
-    return json.dumps(record, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    try:
+        text = json.dumps(record | {"arguments": values}, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    except RecursionError:
+        text = json.dumps(record | {"arguments": arguments}, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return _writable(text)
 
 
 def _records(calls: pa.Array) -> pa.Array:

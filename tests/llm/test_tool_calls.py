@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 
-from dnstally.llm.tool_calls import link_tool_calls
+import pytest
+
+from dnstally.llm.tool_calls import argument_errors, canonical_record, link_tool_calls
 
 CALLS = "conv_id bigint, call_id string, name string, arguments string, after string"
 
@@ -60,3 +62,23 @@ def test_calls_and_results_that_share_an_identifier_all_stay(spark):
         ("c", "None", "5", None, shared),
     ]
     assert len({(r["call_id"], r["number"]) for r in got}) == len(got)
+
+
+@pytest.mark.parametrize(
+    ("arguments", "schema", "errors"),
+    [
+        ('{"a": null}', '{"properties": {"a": {"type": ["string", "null"]}}}', []),
+        ('{"a": 1}', '{"properties": {"a": {"type": ["string", "null"]}}}', ["a is not of type string or null"]),
+        ('{"a": null}', '{"properties": {"a": {"type": "null"}}}', []),
+        ('{"a": true}', '{"properties": {"a": {"type": "integer"}}}', ["a is not of type integer"]),
+        ('{"a": 1}', '{"properties": {"a": {"type": "made-up"}}}', []),
+        ('{"a": 1}', '{"properties": {"a": true}, "required": null}', []),
+        ('{"a": 1}', "no json", ["schema is not a JSON object"]),
+        ('{"a": ' + "[" * 200_000, "{}", ["arguments are not a JSON object"]),
+        ('{"\\ud800": 1}', "{}", ["unexpected \\ud800"]),
+    ],
+)
+def test_odd_schemas_and_arguments_give_errors(arguments, schema, errors):
+    assert argument_errors(arguments, schema) == errors
+    record = canonical_record("c", "tool", arguments, None)
+    assert record.encode() and json.loads(record)["id"] == "c"
