@@ -140,7 +140,7 @@ HAS_SPELLING = r"licen[cs]|\bv(er|ersion)? ?[0-9]|commerc|commons|whilst|merchan
 
 # A copyright line, without the rights notice that may end it.
 COPYRIGHT_LINE = (
-    r"(?im)^[\s/*#;-]*(?:copyright\s*(?:\(c\)|©|\[|<)|(?:copyright\b|\(c\)|©)(?=[^\n]*\d{4}))[^\n]*?(?=\ball rights reserved\b|$)"
+    r"(?im)^(?:[/*#;-]|[^\S\n])*+(?:copyright\s*(?:\(c\)|©|\[|<)|(?:copyright\b|\(c\)|©)(?=[^\n]*\d{4}))[^\n]*?(?=\ball rights reserved\b|$)"
 )
 
 

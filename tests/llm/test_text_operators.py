@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -227,3 +228,11 @@ def test_filters_judge_rows_with_null_or_repeated_ids_one_by_one(spark):
     assert left(without_near_duplicates(documents)) == one_each
     no_ids = documents.where("doc_id IS NULL")
     assert without_near_duplicates(no_ids.unionByName(no_ids)).count() == without_exact_duplicates(no_ids.unionByName(no_ids)).count() == 3
+
+
+def test_licence_scan_takes_time_in_proportion_to_blank_lines(spark):
+    text = "\n" * 400_000 + "  * Copyright (c) 2020 A. Author\n" + ISC
+    documents = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+    began = time.monotonic()
+    assert find_licences(documents, bundled_licences(spark)).count() == 1
+    assert time.monotonic() - began < 60
