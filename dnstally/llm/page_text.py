@@ -14,9 +14,8 @@ from __future__ import annotations
 
 import html
 import re
-from bisect import bisect
-from collections import defaultdict
-from dataclasses import dataclass, field
+from collections import Counter
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,24 +36,32 @@ STOP_WORDS = frozenset(
     " el los las del y que por con para una su al lo como más pero sus este ya se no es son".split()
 )
 
-COMMENT = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>", re.S)
-UNSHOWN = re.compile(r"<(script|style|noscript|template|svg|title|textarea|select|button|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
+# A tag that the page never closes reaches to its end, so no part of a page is read twice.
+COMMENT = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)", re.S)
+UNSHOWN = re.compile(
+    r"<(script|style|noscript|template|svg|title|textarea|select|button|iframe|object)\b[^>]*(?:>|\Z).*?(?:</\1\b[^>]*(?:>|\Z)|\Z)", re.S | re.I
+)
 # The end tag of a head may be left out; the body's first tag ends it then.
 HEAD = re.compile(
-    r"<head\b[^>]*>.*?(?:</head\s*>|(?=</?(?:body|header|nav|main|article|section|aside|footer|div|p|h[1-6]|ul|ol|dl|table|form|figure|blockquote|pre|hr|img|a|span)\b)|\Z)",
+    r"<head\b[^>]*(?:>|\Z).*?(?:</head\s*>|(?=</?(?:body|header|nav|main|article|section|aside|footer|div|p|h[1-6]|ul|ol|dl|table|form|figure|blockquote|pre|hr|img|a|span)\b)|\Z)",
     re.S | re.I,
 )
-TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""")
+TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^>])*+)(?:>|\Z)""")
 NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 BOILERPLATE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|sidebar|aside|"
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|sidebar|aside|"
     r"menu|nav|navbar|navigation|breadcrumbs?|header|masthead|footer|comments?|disqus|replies|related|recommended|share|sharing|"
-    r"social|newsletter|subscribe|signup|login|search|pagination|pager|tags|widget)(?:$|[\s_-])",
+    r"social|newsletter|subscribe|signup|login|search|pagination|pager|tags|widget",
+    re.I,
+)
+# Words that say where or how a part is shown, not what it is about.
+LAYOUT_NAME = re.compile(
+    r"area|bar|block|body|bottom|box|buttons?|container|content|entry|form|icons?|inner|items?|left|links?|lists?|main|outer|page|panel|"
+    r"posts?|primary|right|rows?|secondary|section|site|slot|top|unit|wrap|wrapper|\d+(?:x\d+)?",
     re.I,
 )
 # Parts that are boilerplate even if they hold most of a page's text.
-FOREIGN_NAME = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|related|recommended)(?:$|[\s_-])", re.I)
-HEADER_NAME = re.compile(r"(?<![^\s_-])header(?![^\s_-])", re.I)
+FOREIGN_NAME = re.compile(r"comments?|disqus|replies|related|recommended", re.I)
 SENTENCE_END = re.compile(r"[.!?…]+(?=[\s\"'»”)]|$)|[。！？।۔؟։።]")
 
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -64,69 +71,94 @@ BOILERPLATE_TAGS = frozenset("nav aside footer form dialog menu".split())
 
 @dataclass
 class Block:
+    """A run of text between block-level tags.
+
+    `shared` of the `depth` elements it lies in also hold the block before it.
+    """
+
     text: str
     link_share: float
-    inside: tuple[int, ...]
+    depth: int
+    shared: int
     in_article: bool
     marked: bool
-    good: bool | None = field(default=None)
+    good: bool | None = None
 
 
 @dataclass
 class Element:
     name: str
-    number: int
-    marked: bool
+    parent: int
+    marked: bool = False
     # Whether the mark is void if the element holds most of the page's text or its main article.
-    may_wrap: bool
-    in_article: bool
+    may_wrap: bool = False
+    in_article: bool = False
     length: int = 0
 
+    @property
+    def holds_article(self) -> bool:
+        return self.in_article or self.name in ("article", "main")
+
+
+def _named_boilerplate(attributes: str, in_article: bool, whole: bool, pattern: re.Pattern[str] = BOILERPLATE_NAME) -> bool:
+    """Whether a class, id or role names boilerplate; an article's own header is none.
+
+    With `whole`, all parts of a name must do so or speak of layout: "share-buttons" is boilerplate
+    then, and "notice-period" is not.
+    """
+    for found in NAMES.findall(attributes):
+        for name in "".join(found).split():
+            parts = [p for p in re.split("[_-]+", name) if p and not (in_article and p.lower() == "header")]
+            named = [bool(pattern.fullmatch(p)) for p in parts]
+            if any(named) and (not whole or all(n or LAYOUT_NAME.fullmatch(p) for n, p in zip(named, parts))):
+                return True
+    return False
 
-def _named_boilerplate(attributes: str, in_article: bool, pattern: re.Pattern[str] = BOILERPLATE_NAME) -> bool:
-    """Whether a class, id or role names boilerplate; an article's own header is none."""
-    names = (" ".join(found) for found in NAMES.findall(attributes))
-    return any(pattern.search(HEADER_NAME.sub("", n) if in_article else n) for n in names)
 
+def _mark_blocks(blocks: list[Block], owners: list[int], elements: list[Element]) -> None:
+    """Mark the blocks that lie in a boilerplate element, wrappers of the page aside.
 
-def _mark_blocks(blocks: list[Block], around: list[tuple[Element, ...]]) -> None:
-    """Mark the blocks that lie in a boilerplate element, wrappers of the page aside."""
+    `owners` has the innermost element of each block; an element comes after those around it.
+    """
     total = sum(len(b.text) for b in blocks)
-    for block, elements in zip(blocks, around):
-        for element in elements:
-            element.length += len(block.text)
-    articles = {e.number: e for elements in around for e in elements if e.name == "article" and not e.in_article and not e.marked}
-    largest = max(articles.values(), key=lambda e: e.length, default=None)
-    for block, elements in zip(blocks, around):
-        cleared = False
-        for element in reversed(elements):
-            wraps = element.may_wrap and (cleared or 2 * element.length > total)
-            block.marked |= element.marked and not wraps
-            if element.name == "main":
-                break
-            cleared |= element is largest
+    for block, owner in zip(blocks, owners):
+        elements[owner].length += len(block.text)
+    for element in reversed(elements[1:]):
+        elements[element.parent].length += element.length
+    articles = [e for e in elements if e.name == "article" and e.length and not e.in_article and not e.marked]
+    largest = max(articles, key=lambda e: e.length, default=None)
+    # Whether an element's text is boilerplate: in general, and for the text of the largest article.
+    condemned = [(False, False)]
+    for element in elements[1:]:
+        wraps = element.may_wrap and 2 * element.length > total
+        around = (False, False) if element.name == "main" else condemned[element.parent]
+        condemned.append(
+            (element.marked and not wraps or around[element is largest], element.marked and not element.may_wrap or around[1])
+        )
+    for block, owner in zip(blocks, owners):
+        block.marked |= condemned[owner][0]
 
 
 def page_blocks(page: str) -> list[Block]:
     """The page's blocks of text in order, with the elements each lies in."""
     page = HEAD.sub(" ", UNSHOWN.sub(" ", COMMENT.sub("", page)))
     blocks: list[Block] = []
-    around: list[tuple[Element, ...]] = []
-    open_elements: list[Element] = []
+    owners: list[int] = []
+    elements = [Element("", 0)]
+    open_elements = [0]
+    open_names: Counter[str] = Counter()
     parts: list[str] = []
-    linked = at = elements = 0
+    linked = at = shared = 0
     in_link = own_mark = False
 
-    def in_article() -> bool:
-        return any(e.name in ("article", "main") for e in open_elements)
-
     def close_block() -> None:
-        nonlocal parts, linked
+        nonlocal parts, linked, shared
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            inside = tuple(e.number for e in open_elements)
-            blocks.append(Block(text, linked / len(text), inside, in_article(), own_mark))
-            around.append(tuple(open_elements))
+            depth, owner = len(open_elements) - 1, open_elements[-1]
+            blocks.append(Block(text, linked / len(text), depth, shared, elements[owner].holds_article, own_mark))
+            owners.append(owner)
+            shared = depth
         parts, linked = [], 0
 
     def add(raw: str) -> None:
@@ -147,22 +179,26 @@ def page_blocks(page: str) -> list[Block]:
             continue
         close_block()
         own_mark = in_link = False
+        within = elements[open_elements[-1]].holds_article
         if name not in CONTAINERS:
-            own_mark = not closing and name not in ("body", "html") and _named_boilerplate(attributes, in_article())
+            own_mark = not closing and name not in ("body", "html") and _named_boilerplate(attributes, within, whole=True)
         elif not closing:
-            within = in_article()
             top = name == "header" and not within
             plain = name in ("article", "main")
-            elements += 1
-            marked = name in BOILERPLATE_TAGS or top or not plain and _named_boilerplate(attributes, within)
-            firm = name in BOILERPLATE_TAGS - {"form"} or top or _named_boilerplate(attributes, within, FOREIGN_NAME)
-            open_elements.append(Element(name, elements, marked, marked and not firm, within))
-        elif name in [e.name for e in open_elements]:
-            while open_elements.pop().name != name:
-                pass
+            marked = name in BOILERPLATE_TAGS or top or not plain and _named_boilerplate(attributes, within, whole=within)
+            firm = name in BOILERPLATE_TAGS - {"form"} or top or _named_boilerplate(attributes, within, within, FOREIGN_NAME)
+            elements.append(Element(name, open_elements[-1], marked, marked and not firm, within))
+            open_elements.append(len(elements) - 1)
+            open_names[name] += 1
+        elif open_names[name]:
+            closed = ""
+            while closed != name:
+                closed = elements[open_elements.pop()].name
+                open_names[closed] -= 1
+            shared = min(shared, len(open_elements) - 1)
     add(page[at:])
     close_block()
-    _mark_blocks(blocks, around)
+    _mark_blocks(blocks, owners, elements)
     return blocks
 
 
@@ -180,37 +216,35 @@ def _decide(block: Block) -> bool | None:
     return None
 
 
-def label_blocks(blocks: list[Block]) -> None:
-    """Set `good` on every block."""
-    decided: dict[int, list[int]] = defaultdict(list)
+def _nearest_decided(blocks: list[Block]) -> list[tuple[int, int, bool]]:
+    """For each block, the last decided block before it: how many elements hold both, how far off it is
+    (negative, so that the nearest is largest), and its label. Without one, the first number is -1."""
+    found = []
+    depth, place, good = -1, 0, False
     for i, block in enumerate(blocks):
-        block.good = _decide(block)
+        depth = min(depth, block.shared)
+        found.append((depth, place - i, good))
         # A comment section or an advert within an article says nothing of the text around it.
         if block.good is not None and not (block.marked and block.in_article):
-            for element in (0, *block.inside):
-                decided[element].append(i)
-    inherited = []
-    for i, block in enumerate(blocks):
-        if block.good is None:
-            inherited.append((block, _inherited(i, blocks, decided)))
-    for block, good in inherited:
-        block.good = good
+            depth, place, good = block.depth, i, block.good
+    return found
 
 
-def _inherited(i: int, blocks: list[Block], decided: dict[int, list[int]]) -> bool:
-    """The label of the nearest decided block in the innermost element that has one; text wins a tie.
+def label_blocks(blocks: list[Block]) -> None:
+    """Set `good` on every block.
 
-    An article without any long block is text all the same.
+    An undecided block takes the label of the nearest decided block in the innermost element that has
+    one; text wins a tie. An article without any decided block is text all the same.
     """
-    for element in (*reversed(blocks[i].inside), 0):
-        if not element and blocks[i].in_article:
-            return True
-        found = decided.get(element)
-        if found:
-            at = bisect(found, i)
-            near = found[max(0, at - 1) : at + 1]
-            return min((abs(j - i), not blocks[j].good) for j in near)[1] is False
-    return False
+    for block in blocks:
+        block.good = _decide(block)
+    # Seen from the end, a block shares with the one after it what that one shares with it.
+    after = [b.shared for b in blocks[1:]] + [0]
+    backwards = [replace(b, shared=s) for b, s in zip(reversed(blocks), reversed(after))]
+    nearest = [max(pair) for pair in zip(_nearest_decided(blocks), reversed(_nearest_decided(backwards)))]
+    for block, (depth, _, good) in zip(blocks, nearest):
+        if block.good is None:
+            block.good = good if depth > 0 else block.in_article or depth == 0 and good
 
 
 def main_text(page: str | None) -> str:

@@ -206,12 +206,21 @@ SURROUNDINGS = "<nav><a href='/'>Home</a></nav>{}<footer><p>Imprint and contact<
         (SURROUNDINGS.format(f"<div><p>{POLISH}</p></div>"), POLISH),
         (f"<div><p>{PROSE}</p></div><div id='comments'><article class='comment'><p>{PROSE} {PROSE} {PROSE}</p></article></div>", PROSE),
         (f"<article><p>{PROSE}</p></article><div class='related'><article><p>{PROSE[:90]}</p></article></div>", PROSE),
+        (f"<article><p>{PROSE}</p><p class='notice-period'>Two months.</p><p class='notice'>Log in.</p></article>", f"{PROSE}\nTwo months."),
+        (f"<article><p>{PROSE}</p><div class='share-buttons'>Share</div><div class='share-price'>It rose.</div></article>", f"{PROSE}\nIt rose."),
     ],
 )
 def test_wrappers_and_open_heads_keep_the_text(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("part", ["<script ", "<a ", "<a '\" ", "<! ", "<head ", "<div>x ", "<div><p>&", "<div class='a'><div>x</p></div>"])
+def test_page_text_takes_time_in_proportion_to_broken_markup(part):
+    began = time.monotonic()
+    main_text(part * 50_000)
+    assert time.monotonic() - began < 20
+
+
 def test_filters_judge_rows_with_null_or_repeated_ids_one_by_one(spark):
     other = "a clean text that shares nothing with any of the items and has enough words for a window"
     third = "quite different words stand here so that neither filter takes this row for a copy of another one"
