@@ -30,8 +30,9 @@ GRAM = 5
 # task so that most document windows need not be joined. Its size does not depend on the data.
 FILTER_BITS = 22
 
-# Window tables up to this many rows (some 100 bytes each) are broadcast to the document side.
-BROADCAST_WINDOWS = 200_000
+# Window tables up to this size are broadcast to the document side.
+BROADCAST_BYTES = 32 << 20
+WINDOW_BYTES = 128  # of a window, its words aside
 
 _WINDOWS = "struct<n_words:bigint,windows:array<struct<print:bigint,start:int,length:int,words:string>>>"
 _WINDOW_TYPE = pa.struct([("print", pa.int64()), ("start", pa.int32()), ("length", pa.int32()), ("words", pa.string())])
@@ -107,11 +108,13 @@ def _find(text: str, spans: Sequence[int], wanted: np.ndarray | None = None) ->
 
 
 def benchmark_windows(items: DataFrame) -> DataFrame:
-    """Each distinct window of the items: print, length, words, and the ids of the items that have it."""
+    """Each distinct window of the items: print, length, words, the ids of the items that have it, and
+    a digest of those ids, the same for all windows that the same items have."""
     return (
         items.select("item_id", F.explode(_find("text", range(1, SPAN + 1))["windows"]).alias("w"))
         .groupBy("w.print", "w.length", "w.words")
-        .agg(F.collect_set("item_id").alias("items"))
+        .agg(F.array_sort(F.collect_set("item_id")).alias("items"))
+        .withColumn("owners", F.sha2(F.to_json("items"), 256))
     )
 
 
@@ -134,8 +137,9 @@ def find_passages(documents: DataFrame, items: DataFrame) -> DataFrame:
     listed. Rows that repeat a doc_id each get what all rows of that id share. Other columns of
     either table are ignored. Without items nothing is shared.
     """
-    windows = snapshot(benchmark_windows(items))
-    n_windows = windows.count()
+    listed = snapshot(benchmark_windows(items))
+    windows = listed.drop("items")
+    n_bytes = windows.agg(F.sum(F.octet_length("words") + WINDOW_BYTES)).first()[0] or 0
     spans = sorted(r.length for r in windows.select("length").distinct().collect())
     wanted = filter_table(windows)
     scanned = snapshot(
@@ -143,12 +147,10 @@ def find_passages(documents: DataFrame, items: DataFrame) -> DataFrame:
     )
     candidates = scanned.select("doc_id", F.explode("windows").alias("w")).select("doc_id", "w.*")
     joined = candidates.join(
-        F.broadcast(windows) if n_windows <= BROADCAST_WINDOWS else windows, ["print", "length", "words"]
+        F.broadcast(windows) if n_bytes <= BROADCAST_BYTES else windows, ["print", "length", "words"]
     )
     span = F.struct(F.col("start").alias("low"), (F.col("start") + F.col("length")).alias("high"))
-    hits = joined.groupBy("doc_id").agg(
-        F.collect_set(span).alias("_spans"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("_items")
-    )
+    hits = snapshot(joined.groupBy("doc_id").agg(F.collect_set(span).alias("_spans"), F.collect_set("owners").alias("_owners")))
     covered = F.aggregate(
         F.array_sort("_spans"),
         F.struct(F.lit(0).alias("upto"), F.lit(0).alias("total")),
@@ -158,8 +160,18 @@ def find_passages(documents: DataFrame, items: DataFrame) -> DataFrame:
         ),
         lambda a: a["total"],
     )
-    hits = hits.select(F.col("doc_id").alias("_id"), covered.cast("long").alias("_n_hit"), F.array_sort("_items").alias("_items"))
-    return scanned.join(hits, F.col("doc_id").eqNullSafe(F.col("_id")), "left").select(
+    # Item lists may be long, so each is kept once and meets a document once, not with every window.
+    lists = listed.select("owners", "items").dropDuplicates(["owners"])
+    found = (
+        hits.select("doc_id", F.explode("_owners").alias("owners"))
+        .join(lists, "owners")
+        .groupBy("doc_id")
+        .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("_items"))
+    )
+    hits = hits.select(F.col("doc_id").alias("_id"), covered.cast("long").alias("_n_hit"))
+    found = found.select(F.col("doc_id").alias("_item_id"), "_items")
+    reported = scanned.join(hits, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    return reported.join(found, F.col("doc_id").eqNullSafe(F.col("_item_id")), "left").select(
         "doc_id",
         "n_words",
         F.coalesce("_n_hit", F.lit(0).cast("long")).alias("n_hit"),

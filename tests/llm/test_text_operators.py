@@ -6,6 +6,7 @@ import hashlib
 import os
 import re
 import time
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from dnstally.llm import bpe, toxicity
-from dnstally.llm.decontamination import find_passages, without_passages
+from dnstally.llm.decontamination import benchmark_overlap, find_passages, without_passages
 from dnstally.llm.exact_duplicates import exact_duplicates, without_exact_duplicates
 from dnstally.llm.language_model import score_texts
 from dnstally.llm.licences import ISC, LICENCE_FILES, MIT, bundled_licences, find_licences
@@ -58,6 +59,37 @@ def test_passages_match_a_search_for_every_window(spark, documents):
     assert find_passages(documents, items.limit(0)).agg(F.sum("n_hit")).first()[0] == 0
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_benchmark_overlap_matches_a_search_of_all_windows(spark, data_root, folder):
+    path = data_root / folder
+    if not path.exists():
+        pytest.skip(f"no folder {folder}")
+    words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    owners = {}
+    for r in spark.read.parquet(f"{path}/benchmark.parquet").collect():
+        item = words(r["text"])
+        for i in range(max(1, len(item) - 9) if item else 0):
+            owners.setdefault(tuple(item[i : i + 10]), set()).add(r["item_id"])
+    lengths = {len(w) for w in owners}
+    shared = {}
+    documents = spark.read.parquet(f"{path}/documents.parquet").collect()
+    texts = [(r["doc_id"], words(r["text"])) for r in documents]
+    repeated = {i for i, n in Counter(i for i, _ in texts).items() if n > 1}
+    for doc_id, text in texts:
+        hit, items = set(), set()
+        for n in lengths:
+            for i in range(len(text) - n + 1):
+                if found := owners.get(tuple(text[i : i + n])):
+                    hit.update(range(i, i + n))
+                    items |= found
+        listed = ",".join(sorted(str(i) for i in items if i is not None))
+        n_items = len(items - {None})
+        shared[doc_id] = (len(text), len(hit), n_items, hashlib.sha256(listed.encode()).hexdigest(), bool(hit))
+    got = benchmark_overlap(spark, str(path)).collect()
+    assert len(got) == len(texts)
+    assert all(tuple(r)[1:] == shared[r["doc_id"]] for r in got if r["doc_id"] not in repeated)
+
+
 def test_exact_duplicates_keep_the_longest_text(documents):
     got = {r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"], r["text_sha256"]) for r in exact_duplicates(documents).collect()}
     digest = lambda t: hashlib.sha256(re.sub(r"[ \t-\r]", "", t or "").encode()).hexdigest()
