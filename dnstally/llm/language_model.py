@@ -6,6 +6,11 @@ its class, a token's probability follows its count, plus one, in the training te
 keeps the mass of one unseen token. Classes come from a token's ending, so every token has one
 without a lookup.
 
+The hashed weights are of fixed size and hold what is common to many contexts. What follows each
+single pair of tokens is kept besides, in a table that grows with the training texts: a class's
+probability is the softmax's, mixed with the share of the class after the same two tokens. The more
+often a pair was seen, and the fewer classes followed it, the more its own share counts.
+
 Each task trains the class weights on its own texts by mini-batch gradient steps from a shared
 start, and the steps of all tasks are averaged, row by row, by how often a task used the row.
 Token counts cover all training texts. The most frequent tokens' counts go to every task as an
@@ -34,6 +39,9 @@ FEATURE_ROWS = 1 << 14  # numbers of 16 bits, which numpy sorts fastest
 BATCH = 8192
 STEP = 0.5
 
+# Bytes of text whose tokens are counted together before they are shuffled.
+COUNTED_BYTES = 8 << 20
+
 # Most tokens whose counts are sent to every task (8 bytes each for the token and its count).
 FREQUENT_TOKENS = 1 << 18
 
@@ -51,9 +59,9 @@ def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys, words.first + np.arange(len(words.first))
 
 
-def context_rows(keys: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Rows of the weight table for each token: its last token, its last two, the one before the last,
-    and the classes of its last three."""
+def context_hashes(keys: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Hashes of the features of each token's context: its last two tokens, its last token, the one
+    before the last, and the classes of its last three."""
     place = np.arange(len(keys)) - np.repeat(first[:-1], np.diff(first))
     back = []
     for n in (1, 2, 3):
@@ -62,8 +70,18 @@ def context_rows(keys: np.ndarray, first: np.ndarray) -> np.ndarray:
         back.append(np.where(place >= n, earlier, EDGE))
     one, two, three = back
     kinds = ((one & CLASS_BITS) << np.uint64(12)) | ((two & CLASS_BITS) << np.uint64(6)) | (three & CLASS_BITS)
-    features = (one + np.uint64(1), one * np.uint64(3) + mixed(two), two + np.uint64(5), kinds + np.uint64(7))
-    return np.stack([(mixed(f * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(50)).astype(np.int16) for f in features])
+    features = (one * np.uint64(3) + mixed(two), one + np.uint64(1), two + np.uint64(5), kinds + np.uint64(7))
+    return np.stack([mixed(f * np.uint64(0x9E3779B97F4A7C15)) for f in features])
+
+
+def weight_rows(hashes: np.ndarray) -> np.ndarray:
+    """Rows of the weight table for hashed features."""
+    return (hashes >> np.uint64(50)).astype(np.int16)
+
+
+def followers(hashes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The last two tokens before each token, as a hash, with the token's class in the lowest bits."""
+    return (hashes[0] & ~CLASS_BITS) | (keys & CLASS_BITS)
 
 
 def class_logits(rows: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
@@ -94,7 +112,7 @@ def train(texts: Iterator[pa.Array], bias: np.ndarray) -> tuple[np.ndarray, np.n
     for array in texts:
         for block in blocks(array):
             keys, first = token_keys(block)
-            rows, kinds = context_rows(keys, first), (keys & CLASS_BITS).astype(np.int64)
+            rows, kinds = weight_rows(context_hashes(keys, first)), (keys & CLASS_BITS).astype(np.int64)
             for low in range(0, len(keys), BATCH):
                 part, kind = rows[:, low : low + BATCH], kinds[low : low + BATCH]
                 errors = class_logits(part, weights, bias)
@@ -126,17 +144,28 @@ class Model:
     frequent_logs: np.ndarray  # log10 of their counts + 1
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys = [token_keys(block)[0] for block in blocks(batch.column(0))]
-        if keys:
-            tokens, n = np.unique(np.concatenate(keys), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), pa.array(n, pa.int64())], names=["token", "n"])
-
-
-def count_tokens(texts: DataFrame) -> DataFrame:
-    """Occurrences n of each token in a one-column table of texts."""
-    return texts.mapInArrow(_count_tokens, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
+        for block in blocks(batch.column(0), COUNTED_BYTES):
+            keys, first = token_keys(block)
+            for pair, values in ((False, keys), (True, followers(context_hashes(keys, first), keys))):
+                found, n = np.unique(values, return_counts=True)
+                columns = [pa.array(np.full(len(found), pair)), pa.array(found.view(np.int64)), pa.array(n, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, names=["pair", "token", "n"])
+
+
+def count_tokens(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What a one-column table of texts holds: occurrences n of each token; and for each pair of tokens
+    how often it was followed (n_after), by how many classes, and the occurrences of each (after)."""
+    found = texts.mapInArrow(_count, "pair boolean, token bigint, n bigint").groupBy("pair", "token").agg(F.sum("n").alias("n"))
+    found = snapshot(found)
+    kind = F.col("token").bitwiseAND(CLASSES - 1).cast("int")
+    pairs = (
+        found.where("pair")
+        .groupBy(F.col("token").bitwiseAND(-CLASSES).alias("context"))
+        .agg(F.sum("n").alias("n_after"), F.map_from_entries(F.collect_list(F.struct(kind, "n"))).alias("after"))
+    )
+    return found.where("NOT pair").select("token", "n"), pairs
 
 
 def _frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -174,7 +203,19 @@ def fit(texts: DataFrame, counts: DataFrame) -> Model:
     return Model(int(n.sum()), int(types.sum()), bias, weights, np.log10(n + types + 1), keys, np.log10(frequent_n + 1))
 
 
-_SCAN = "struct<n_tokens:bigint,n_known:bigint,log_counts:double,class_score:double,others:array<bigint>>"
+_SCAN_FIELDS = [
+    ("n_tokens", pa.int64()),
+    ("n_known", pa.int64()),
+    ("log_counts", pa.float64()),
+    ("log_totals", pa.float64()),
+    ("others", pa.list_(pa.int64())),
+    ("followers", pa.list_(pa.int64())),
+    ("log_chances", pa.list_(pa.float32())),
+]
+_SCAN = (
+    "struct<n_tokens:bigint,n_known:bigint,log_counts:double,log_totals:double,others:array<bigint>,"
+    "followers:array<bigint>,log_chances:array<float>>"
+)
 
 
 def _scan(texts: pa.Array, model: Model) -> pa.Array:
@@ -182,34 +223,48 @@ def _scan(texts: pa.Array, model: Model) -> pa.Array:
     for block in blocks(texts):
         keys, first = token_keys(block)
         text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-        rows, kinds = context_rows(keys, first), (keys & CLASS_BITS).astype(np.int64)
-        score = -model.class_log_totals[kinds]
+        hashes, kinds = context_hashes(keys, first), (keys & CLASS_BITS).astype(np.int64)
+        rows, chances = weight_rows(hashes), np.zeros(len(keys), np.float32)
         for low in range(0, len(keys), BATCH):
             logits = class_logits(rows[:, low : low + BATCH], model.weights, model.bias)
             kind = kinds[low : low + BATCH]
             own = logits[np.arange(len(kind)), kind]
-            score[low : low + BATCH] += (own - np.log(np.exp(logits, out=logits).sum(axis=1))) / np.log(10)
+            chances[low : low + BATCH] = (own - np.log(np.exp(logits, out=logits).sum(axis=1))) / np.log(10)
         at = np.searchsorted(model.frequent, keys)
         at[at == len(model.frequent)] = 0
         known = model.frequent[at] == keys if len(model.frequent) else np.zeros(len(keys), bool)
         logs = np.where(known, model.frequent_logs[at], 0) if len(model.frequent) else np.zeros(len(keys))
         total = lambda values: np.bincount(text, values, len(first) - 1)
         offsets = np.concatenate([[0], np.cumsum(total(~known))]).astype(np.int32)
-        parts.append(
-            pa.StructArray.from_arrays(
-                [
-                    pa.array(np.diff(first), pa.int64()),
-                    pa.array(total(known).astype(np.int64)),
-                    pa.array(total(logs), pa.float64()),
-                    pa.array(total(score), pa.float64()),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[~known].view(np.int64))),
-                ],
-                ["n_tokens", "n_known", "log_counts", "class_score", "others"],
-            )
-        )
-    kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
-    names = ["n_tokens", "n_known", "log_counts", "class_score", "others"]
-    return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(list(zip(names, kinds))))
+        ends = pa.array(first.astype(np.int32))
+        columns = [
+            pa.array(np.diff(first), pa.int64()),
+            pa.array(total(known).astype(np.int64)),
+            pa.array(total(logs), pa.float64()),
+            pa.array(total(model.class_log_totals[kinds]), pa.float64()),
+            pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[~known].view(np.int64))),
+            pa.ListArray.from_arrays(ends, pa.array(followers(hashes, keys).view(np.int64))),
+            pa.ListArray.from_arrays(ends, pa.array(chances)),
+        ]
+        parts.append(pa.StructArray.from_arrays(columns, [name for name, _ in _SCAN_FIELDS]))
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(_SCAN_FIELDS))
+
+
+def _class_scores(scanned: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The log10 probability of the classes of each row's tokens."""
+    token = F.explode(F.arrays_zip("followers", "log_chances")).alias("t")
+    tokens = scanned.select("row", token).select(
+        "row",
+        F.col("t.followers").bitwiseAND(-CLASSES).alias("context"),
+        F.col("t.followers").bitwiseAND(CLASSES - 1).cast("int").alias("kind"),
+        F.col("t.log_chances").cast("double").alias("log_chance"),
+    )
+    own = F.coalesce(F.try_element_at("after", F.col("kind")), F.lit(0))
+    kinds = F.size("after")
+    mixture = F.log10((own + kinds * F.pow(F.lit(10.0), "log_chance")) / (F.col("n_after") + kinds))
+    score = F.when(F.col("n_after").isNull(), F.col("log_chance")).otherwise(mixture)
+    # Maps take far more memory than their shuffled size tells, so the table of pairs is never broadcast.
+    return tokens.join(pairs.hint("merge"), "context", "left").groupBy("row").agg(F.sum(score).alias("class_score"))
 
 
 def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
@@ -220,36 +275,38 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     train_tokens; base_score, the log10 probability of the text by token counts alone, with one
     count added for each token and one unseen token; score, the model's log10 probability.
 
-    A null text is an empty one: it has its end only. Rows that repeat a doc_id each get the sum of
-    rare tokens over the rows of that id, so ids should be unique. Other columns are ignored.
-    Without training texts every token is unseen.
+    A null text is an empty one: it has its end only. Each row is scored by its own text, also if its
+    doc_id is null or repeated. Other columns are ignored. Without training texts every token is unseen.
     """
     rows = documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     texts = rows.where(~F.col("held_out")).select("text")
-    counts = snapshot(count_tokens(texts))
+    counts, pairs = count_tokens(texts)
+    pairs = snapshot(pairs)
     model = fit(texts, counts)
 
     @F.arrow_udf(_SCAN)
     def scan(column: pa.Array) -> pa.Array:
         return _scan(column, model)
 
-    scanned = snapshot(rows.select("doc_id", "held_out", scan("text").alias("s")).select("doc_id", "held_out", "s.*"))
+    scanned = rows.select("doc_id", "held_out", scan("text").alias("s")).select("doc_id", "held_out", "s.*")
+    scanned = snapshot(scanned.withColumn("row", F.monotonically_increasing_id()))
     others = (
-        scanned.select("doc_id", F.explode("others").alias("token"))
+        scanned.select("row", F.explode("others").alias("token"))
         .join(counts, "token")
-        .groupBy(F.col("doc_id").alias("_id"))
+        .groupBy("row")
         .agg(F.count("*").alias("_known"), F.sum(F.log10(F.col("n") + 1)).alias("_logs"))
     )
     logs = F.col("log_counts") + F.coalesce("_logs", F.lit(0.0))
     log_total = float(np.log10(model.train_tokens + model.train_types + 1))
-    return scanned.join(others, F.col("doc_id").eqNullSafe(F.col("_id")), "left").select(
+    summed = scanned.drop("others", "followers", "log_chances").join(_class_scores(scanned, pairs), "row").join(others, "row", "left")
+    return summed.select(
         "doc_id",
         "held_out",
         "n_tokens",
         (F.col("n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
         F.lit(model.train_tokens).cast("long").alias("train_tokens"),
         (logs - F.col("n_tokens") * log_total).alias("base_score"),
-        (logs + F.col("class_score")).alias("score"),
+        (logs - F.col("log_totals") + F.col("class_score")).alias("score"),
     )
 
 
