@@ -8,8 +8,9 @@ without a lookup.
 
 The hashed weights are of fixed size and hold what is common to many contexts. What follows each
 single pair of tokens is kept besides, in a table that grows with the training texts: a class's
-probability is the softmax's, mixed with the share of the class after the same two tokens. The more
-often a pair was seen, and the fewer classes followed it, the more its own share counts.
+probability is the softmax's, mixed with the share of the class after the same two tokens. One
+occurrence of each class that followed a pair is given to the softmax, so that what happened once
+is not taken for a habit. A pair that no class followed twice therefore says nothing, and is left out.
 
 Each task trains the class weights on its own texts by mini-batch gradient steps from a shared
 start, and the steps of all tasks are averaged, row by row, by how often a task used the row.
@@ -42,6 +43,9 @@ STEP = 0.5
 # Bytes of text whose tokens are counted together before they are shuffled.
 COUNTED_BYTES = 8 << 20
 
+# Pairs of tokens are marked in a table of this many bits, 8 MB, whatever their number.
+MARK_BITS = 26
+
 # Most tokens whose counts are sent to every task (8 bytes each for the token and its count).
 FREQUENT_TOKENS = 1 << 18
 
@@ -142,6 +146,7 @@ class Model:
     class_log_totals: np.ndarray  # log10 of each class's tokens + types + 1
     frequent: np.ndarray  # sorted keys
     frequent_logs: np.ndarray  # log10 of their counts + 1
+    marks: np.ndarray  # bits of the pairs that have counts of their own
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,16 +161,32 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def count_tokens(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """What a one-column table of texts holds: occurrences n of each token; and for each pair of tokens
-    how often it was followed (n_after), by how many classes, and the occurrences of each (after)."""
-    found = texts.mapInArrow(_count, "pair boolean, token bigint, n bigint").groupBy("pair", "token").agg(F.sum("n").alias("n"))
-    found = snapshot(found)
-    kind = F.col("token").bitwiseAND(CLASSES - 1).cast("int")
-    pairs = (
-        found.where("pair")
-        .groupBy(F.col("token").bitwiseAND(-CLASSES).alias("context"))
-        .agg(F.sum("n").alias("n_after"), F.map_from_entries(F.collect_list(F.struct(kind, "n"))).alias("after"))
+    (context) how often it was followed (n_after), and the occurrences of each class after it (after).
+
+    Only pairs that one class followed more than once are kept.
+    """
+    found = (
+        texts.mapInArrow(_count, "pair boolean, token bigint, n bigint")
+        .withColumn("context", F.col("token").bitwiseAND(-CLASSES))
+        .repartition("pair", "context")
+        .groupBy("pair", "context", "token")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("pair", "context")
+        .agg(F.sum("n").alias("n_after"), F.map_from_entries(F.collect_list(F.struct("token", "n"))).alias("after"))
+        .where((F.col("n_after") > F.size("after")) | ~F.col("pair"))
     )
-    return found.where("NOT pair").select("token", "n"), pairs
+    found = snapshot(found)
+    return found.where("NOT pair").select(F.explode("after").alias("token", "n")), found.where("pair").drop("pair")
+
+
+def marked_pairs(pairs: DataFrame) -> np.ndarray:
+    """A table of 2**MARK_BITS bits that marks the pairs, so that most others need not be looked up."""
+    slot = F.shiftrightunsigned("context", 64 - MARK_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
+    words = pairs.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    marks = np.zeros(1 << (MARK_BITS - 6), np.uint64)
+    marks[words.column("word").to_numpy()] = words.column("bits").to_numpy().view(np.uint64)
+    return marks
 
 
 def _frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -184,8 +205,8 @@ def _frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], n[order]
 
 
-def fit(texts: DataFrame, counts: DataFrame) -> Model:
-    """Train on a one-column table of texts, whose token counts are `counts`."""
+def fit(texts: DataFrame, counts: DataFrame, pairs: DataFrame) -> Model:
+    """Train on a one-column table of texts, for which count_tokens gave `counts` and `pairs`."""
     kind = F.col("token").bitwiseAND(CLASSES - 1)
     by_class = counts.groupBy(kind.alias("kind")).agg(F.sum("n").alias("n"), F.count("*").alias("types")).collect()
     n, types = np.zeros(CLASSES), np.zeros(CLASSES)
@@ -200,20 +221,20 @@ def fit(texts: DataFrame, counts: DataFrame) -> Model:
     weights, used = added_up(texts.mapInArrow(steps, PARTIAL_SCHEMA), FEATURE_ROWS, CLASSES)
     weights /= np.maximum(used, 1)[:, None]
     keys, frequent_n = _frequent(counts)
-    return Model(int(n.sum()), int(types.sum()), bias, weights, np.log10(n + types + 1), keys, np.log10(frequent_n + 1))
+    return Model(int(n.sum()), int(types.sum()), bias, weights, np.log10(n + types + 1), keys, np.log10(frequent_n + 1), marked_pairs(pairs))
 
 
 _SCAN_FIELDS = [
     ("n_tokens", pa.int64()),
     ("n_known", pa.int64()),
     ("log_counts", pa.float64()),
-    ("log_totals", pa.float64()),
+    ("class_score", pa.float64()),
     ("others", pa.list_(pa.int64())),
     ("followers", pa.list_(pa.int64())),
     ("log_chances", pa.list_(pa.float32())),
 ]
 _SCAN = (
-    "struct<n_tokens:bigint,n_known:bigint,log_counts:double,log_totals:double,others:array<bigint>,"
+    "struct<n_tokens:bigint,n_known:bigint,log_counts:double,class_score:double,others:array<bigint>,"
     "followers:array<bigint>,log_chances:array<float>>"
 )
 
@@ -236,35 +257,36 @@ def _scan(texts: pa.Array, model: Model) -> pa.Array:
         logs = np.where(known, model.frequent_logs[at], 0) if len(model.frequent) else np.zeros(len(keys))
         total = lambda values: np.bincount(text, values, len(first) - 1)
         offsets = np.concatenate([[0], np.cumsum(total(~known))]).astype(np.int32)
-        ends = pa.array(first.astype(np.int32))
+        slots = hashes[0] >> np.uint64(64 - MARK_BITS)
+        marked = (model.marks[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) == 1
+        ends = pa.array(np.concatenate([[0], np.cumsum(total(marked))]).astype(np.int32))
         columns = [
             pa.array(np.diff(first), pa.int64()),
             pa.array(total(known).astype(np.int64)),
             pa.array(total(logs), pa.float64()),
-            pa.array(total(model.class_log_totals[kinds]), pa.float64()),
+            pa.array(total(np.where(marked, 0, chances) - model.class_log_totals[kinds]), pa.float64()),
             pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[~known].view(np.int64))),
-            pa.ListArray.from_arrays(ends, pa.array(followers(hashes, keys).view(np.int64))),
-            pa.ListArray.from_arrays(ends, pa.array(chances)),
+            pa.ListArray.from_arrays(ends, pa.array(followers(hashes, keys)[marked].view(np.int64))),
+            pa.ListArray.from_arrays(ends, pa.array(chances[marked])),
         ]
         parts.append(pa.StructArray.from_arrays(columns, [name for name, _ in _SCAN_FIELDS]))
     return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(_SCAN_FIELDS))
 
 
 def _class_scores(scanned: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The log10 probability of the classes of each row's tokens."""
+    """The log10 probability of the classes of each row's tokens that follow marked pairs."""
     token = F.explode(F.arrays_zip("followers", "log_chances")).alias("t")
     tokens = scanned.select("row", token).select(
         "row",
         F.col("t.followers").bitwiseAND(-CLASSES).alias("context"),
-        F.col("t.followers").bitwiseAND(CLASSES - 1).cast("int").alias("kind"),
+        F.col("t.followers").alias("token"),
         F.col("t.log_chances").cast("double").alias("log_chance"),
     )
-    own = F.coalesce(F.try_element_at("after", F.col("kind")), F.lit(0))
-    kinds = F.size("after")
-    mixture = F.log10((own + kinds * F.pow(F.lit(10.0), "log_chance")) / (F.col("n_after") + kinds))
+    own = F.coalesce(F.try_element_at("after", "token") - 1, F.lit(0))
+    mixture = F.log10((own + F.size("after") * F.pow(F.lit(10.0), "log_chance")) / F.col("n_after"))
     score = F.when(F.col("n_after").isNull(), F.col("log_chance")).otherwise(mixture)
     # Maps take far more memory than their shuffled size tells, so the table of pairs is never broadcast.
-    return tokens.join(pairs.hint("merge"), "context", "left").groupBy("row").agg(F.sum(score).alias("class_score"))
+    return tokens.join(pairs.hint("merge"), "context", "left").groupBy("row").agg(F.sum(score).alias("_pair_score"))
 
 
 def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
@@ -281,8 +303,7 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     rows = documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     texts = rows.where(~F.col("held_out")).select("text")
     counts, pairs = count_tokens(texts)
-    pairs = snapshot(pairs)
-    model = fit(texts, counts)
+    model = fit(texts, counts, pairs)
 
     @F.arrow_udf(_SCAN)
     def scan(column: pa.Array) -> pa.Array:
@@ -298,7 +319,7 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     )
     logs = F.col("log_counts") + F.coalesce("_logs", F.lit(0.0))
     log_total = float(np.log10(model.train_tokens + model.train_types + 1))
-    summed = scanned.drop("others", "followers", "log_chances").join(_class_scores(scanned, pairs), "row").join(others, "row", "left")
+    summed = scanned.drop("others", "followers", "log_chances").join(_class_scores(scanned, pairs), "row", "left").join(others, "row", "left")
     return summed.select(
         "doc_id",
         "held_out",
@@ -306,7 +327,7 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
         (F.col("n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
         F.lit(model.train_tokens).cast("long").alias("train_tokens"),
         (logs - F.col("n_tokens") * log_total).alias("base_score"),
-        (logs - F.col("log_totals") + F.col("class_score")).alias("score"),
+        (logs + F.col("class_score") + F.coalesce("_pair_score", F.lit(0.0))).alias("score"),
     )
 
 

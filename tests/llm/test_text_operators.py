@@ -151,13 +151,13 @@ def test_language_model_beats_token_counts_on_held_out_texts(spark):
     assert all(0 > r["score"] > 0.7 * r["base_score"] for r in tested)
 
 
-def test_every_pair_of_tokens_is_counted_and_each_row_scored_by_its_own_text(spark):
+def test_repeated_pairs_of_tokens_are_counted_and_each_row_scored_by_its_own_text(spark):
     texts = [(None, "a b c"), (None, "a b d"), (1, "a b c"), (1, "a B\tc"), (2, None), (3, "")]
     documents = spark.createDataFrame(texts, "doc_id bigint, text string")
     counts, pairs = count_tokens(documents.select("text"))
     assert sorted(r["n"] for r in counts.collect()) == [1, 3, 4, 4, 6]
-    # The tokens before each token: none, a, a b, b c, b d.
-    assert sorted(r["n_after"] for r in pairs.collect()) == [1, 3, 4, 4, 6]
+    # The tokens before each token: none, a, a b, b c, and b d, which only one token follows.
+    assert sorted(r["n_after"] for r in pairs.collect()) == [3, 4, 4, 6]
     assert all(sum(r["after"].values()) == r["n_after"] for r in pairs.collect())
     scores = [(r["doc_id"], round(r["score"], 6)) for r in score_texts(documents, F.lit(False)).collect()]
     assert len(scores) == 6 and len(set(scores)) == 5 and len({s for i, s in scores if i == 1}) == 1
