@@ -165,10 +165,11 @@ def count_tokens(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Only pairs that one class followed more than once are kept.
     """
+    context = F.col("token").bitwiseAND(-CLASSES)
     found = (
         texts.mapInArrow(_count, "pair boolean, token bigint, n bigint")
-        .withColumn("context", F.col("token").bitwiseAND(-CLASSES))
-        .repartition("pair", "context")
+        .repartition("pair", context)
+        .withColumn("context", context)
         .groupBy("pair", "context", "token")
         .agg(F.sum("n").alias("n"))
         .groupBy("pair", "context")
@@ -275,18 +276,13 @@ def _scan(texts: pa.Array, model: Model) -> pa.Array:
 
 def _class_scores(scanned: DataFrame, pairs: DataFrame) -> DataFrame:
     """The log10 probability of the classes of each row's tokens that follow marked pairs."""
-    token = F.explode(F.arrays_zip("followers", "log_chances")).alias("t")
-    tokens = scanned.select("row", token).select(
-        "row",
-        F.col("t.followers").bitwiseAND(-CLASSES).alias("context"),
-        F.col("t.followers").alias("token"),
-        F.col("t.log_chances").cast("double").alias("log_chance"),
-    )
+    tokens = scanned.select("row", F.explode(F.arrays_zip("followers", "log_chances")).alias("t"))
+    tokens = tokens.select("row", F.col("t.followers").alias("token"), F.col("t.log_chances").alias("log_chance"))
     own = F.coalesce(F.try_element_at("after", "token") - 1, F.lit(0))
     mixture = F.log10((own + F.size("after") * F.pow(F.lit(10.0), "log_chance")) / F.col("n_after"))
     score = F.when(F.col("n_after").isNull(), F.col("log_chance")).otherwise(mixture)
     # Maps take far more memory than their shuffled size tells, so the table of pairs is never broadcast.
-    return tokens.join(pairs.hint("merge"), "context", "left").groupBy("row").agg(F.sum(score).alias("_pair_score"))
+    return tokens.join(pairs.hint("merge"), F.col("token").bitwiseAND(-CLASSES) == F.col("context"), "left").groupBy("row").agg(F.sum(score).alias("_pair_score"))
 
 
 def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
