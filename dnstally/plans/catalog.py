@@ -63,6 +63,7 @@ JOBS: dict[str, Job] = {
     "domain_level_histogram": reports.domain_level_histogram,
     "domain_ip_clusters": reports.domain_ip_clusters,
     "lookalike_domains": reports.lookalike_domains,
+    "generated_names": reports.generated_names,
     "jdbc_ranges": ranges.jdbc_ranges,
     "province_ranges": ranges.province_ranges,
     "range_audit": ranges.range_audit,
@@ -159,6 +160,7 @@ REFERENCE_SQL: dict[str, str] = {
     "store_integrity": sql.STORE_INTEGRITY_SQL,
     "totals_reconciliation": sql.TOTALS_RECONCILIATION_SQL,
     "lookalike_domains": sql.LOOKALIKE_DOMAINS_SQL,
+    "generated_names": sql.GENERATED_NAMES_SQL,
     "offset_ranges": sql.OFFSET_RANGES_SQL,
     "latest_commits": sql.LATEST_COMMITS_SQL,
     "resume_from_offsets": sql.RESUME_FROM_OFFSETS_SQL,

@@ -15,6 +15,7 @@ from dnstally.operators import domains as D
 from dnstally.operators import lines as L
 from dnstally.operators import reports as R
 from dnstally.operators.lookalikes import lookalikes
+from dnstally.operators.strangeness import name_strangeness
 from dnstally.plans.tables import Tables
 from dnstally.session import snapshot
 from dnstally.sources.log import MESSAGE_ID, distinct_messages
@@ -127,11 +128,21 @@ def domain_ip_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return K.connected_clusters(pairs.select("domain"), K.name_address_edges(pairs))
 
 
-def lookalike_domains(spark: SparkSession, folder: str, ratio: int = 10) -> DataFrame:
-    """Registrable domains one typing error away from a far more queried one."""
+def _registrable_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """Registrable domains (name) and their valid queries (n)."""
     t = Tables(spark, folder)
     parsed = L.parse_lines(t.log(), t.settings, keep_lookups_only=True, carry=(*MESSAGE_ID, "domain"))
     per_name = distinct_messages(parsed.select(*MESSAGE_ID, "domain")).groupBy("domain").agg(F.count("*").alias("n"))
     rules = t.settings.domains
     analysed = with_domain_analysis(per_name, "domain", rules.suffixes, rules.cdn_domains).where("main_domain IS NOT NULL")
-    return lookalikes(snapshot(analysed.groupBy(F.col("main_domain").alias("name")).agg(F.sum("n").alias("n"))), ratio)
+    return snapshot(analysed.groupBy(F.col("main_domain").alias("name")).agg(F.sum("n").alias("n")))
+
+
+def lookalike_domains(spark: SparkSession, folder: str, ratio: int = 10) -> DataFrame:
+    """Registrable domains one typing error away from a far more queried one."""
+    return lookalikes(_registrable_domains(spark, folder), ratio)
+
+
+def generated_names(spark: SparkSession, folder: str, least: int = 10) -> DataFrame:
+    """Registrable domains by how unlike ordinary names they are spelt, to find names made by malware."""
+    return name_strangeness(_registrable_domains(spark, folder), least)

@@ -613,6 +613,16 @@ SELECT hour, coalesce(sum(l), 0)::BIGINT AS log_count, coalesce(sum(s), 0)::BIGI
 FROM keys GROUP BY hour"""
 
 # Pairs at a Damerau-Levenshtein distance of one, named by their lengths and the places that differ.
+GENERATED_NAMES_SQL = f"""WITH {LINE_STATUS_CTE},
+named AS (SELECT domain FROM st WHERE pre_status IS NULL AND domain IS NOT NULL), {_domain_analysis('named')},
+c AS (SELECT main_domain, count(*)::BIGINT AS n, '^' || split_part(main_domain, '.', 1) || '$' AS word
+      FROM named JOIN da USING (domain) WHERE main_domain IS NOT NULL GROUP BY ALL),
+p AS (SELECT main_domain, n, unnest(list_transform(range(1, length(word)), lambda i: word[i:i + 1])) AS pair FROM c),
+s AS (SELECT pair, count(*) AS n_pair FROM p WHERE n >= 10 GROUP BY pair),
+f AS (SELECT pair[1] AS a, sum(n_pair) AS n_first FROM s GROUP BY a)
+SELECT main_domain, n AS query_count, avg(-log2((coalesce(n_pair, 0) + 1) / (coalesce(n_first, 0) + 38))) AS score
+FROM p LEFT JOIN s USING (pair) LEFT JOIN f ON pair[1] = a GROUP BY ALL"""
+
 LOOKALIKE_DOMAINS_SQL = f"""WITH {LINE_STATUS_CTE},
 named AS (SELECT domain FROM st WHERE pre_status IS NULL AND domain IS NOT NULL), {_domain_analysis('named')},
 c AS (SELECT main_domain AS name, count(*)::BIGINT AS n FROM named JOIN da USING (domain) WHERE main_domain IS NOT NULL GROUP BY ALL)
