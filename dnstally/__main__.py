@@ -4,6 +4,7 @@
     python -m dnstally run five_minute_counts /data/dns --out /data/out/five_minute_counts
     python -m dnstally run reject_summary /data/dns --show 20
     python -m dnstally reports /data/dns /data/out/reports
+    python -m dnstally archive /data/dns /data/query-archive
     python -m dnstally live /data/dns /jobs/counts --group dnscount-750000 --interval 60
     python -m dnstally live /data/dns /jobs/counts --kafka broker:9092 --partitions 12 --interval 60
 """
@@ -17,7 +18,7 @@ from dnstally.config import DEFAULT_FIELD_RULES, JobSettings, LogFormat
 from dnstally.plans.catalog import JOBS
 from dnstally.plans.daily import write_reports
 from dnstally.plans.offsets import JOB_GROUP
-from dnstally.plans.streams import start_from_offsets, start_on_kafka
+from dnstally.plans.streams import archive_new, start_from_offsets, start_on_kafka
 from dnstally.session import build_session
 from dnstally.streaming.job import StreamSettings
 
@@ -45,6 +46,10 @@ def parser() -> argparse.ArgumentParser:
     daily.add_argument("out_root")
     daily.add_argument("--only", nargs="*", help="report names (default: all)")
     daily.add_argument("--master", default=None)
+    archive = sub.add_parser("archive", help="add what is new in the log to the typed query archive")
+    archive.add_argument("folder")
+    archive.add_argument("root", help="the archive's own folder on shared storage")
+    archive.add_argument("--master", default=None)
     live = sub.add_parser("live", help="count the log as a stream, from a consumer group's saved offsets")
     live.add_argument("folder")
     live.add_argument("root", help="the job's own folder on shared storage; a restart goes on from it")
@@ -78,6 +83,9 @@ def main(argv: list[str] | None = None) -> int:
             query = start_from_offsets(spark, args.folder, args.root, settings, stream)
         query.awaitTermination()
         return 0
+    if args.command == "archive":
+        archive_new(spark, args.folder, args.root)
+        return 0
     if args.command == "reports":
         for name, path in write_reports(spark, args.folder, args.out_root, args.only).items():
             print(f"{name:28s} {path}")

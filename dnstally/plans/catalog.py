@@ -16,6 +16,7 @@ JOBS: dict[str, Job] = {
     "stream_rejects": streams.stream_rejects,
     "stream_top_domains": streams.stream_top_domains,
     "log_source": streams.log_source,
+    "query_archive": streams.query_archive,
     "five_minute_counts": counting.five_minute_counts,
     "late_counts": counting.late_counts,
     "hourly_rollup": counting.hourly_rollup,
@@ -72,6 +73,7 @@ JOBS: dict[str, Job] = {
     "unknown_ip_blocks": ranges.unknown_ip_blocks,
     "range_coalesce": ranges.range_coalesce,
     "range_gaps": ranges.range_gaps,
+    "range_repair": ranges.range_repair,
     "read_totals": store.read_totals,
     "merge_counts": store.merge_counts,
     "enriched_merge_counts": store.enriched_merge_counts,
@@ -98,6 +100,7 @@ REFERENCE_SQL: dict[str, str] = {
     "stream_rejects": sql.REJECT_SUMMARY_SQL,
     "stream_top_domains": sql.TOP_DOMAINS_PER_SLOT_SQL,
     "log_source": sql.LOG_SOURCE_SQL,
+    "query_archive": sql.QUERY_ARCHIVE_SQL,
     "five_minute_counts": sql.FIVE_MINUTE_COUNTS_SQL,
     "late_counts": sql.LATE_COUNTS_SQL,
     "hourly_rollup": sql.HOURLY_ROLLUP_SQL,
@@ -149,6 +152,7 @@ REFERENCE_SQL: dict[str, str] = {
     "unknown_ip_blocks": sql.UNKNOWN_IP_BLOCKS_SQL,
     "range_coalesce": sql.RANGE_COALESCE_SQL,
     "range_gaps": sql.RANGE_GAPS_SQL,
+    "range_repair": sql.RANGE_REPAIR_SQL,
     "read_totals": sql.READ_TOTALS_SQL,
     "merge_counts": sql.MERGE_COUNTS_SQL,
     "enriched_merge_counts": sql.ENRICHED_MERGE_COUNTS_SQL,

@@ -10,7 +10,9 @@ from dnstally.config import JobSettings
 from dnstally.functions.network import ipv4_number
 from dnstally.operators import lines as L
 from dnstally.operators import ranges as G
+from dnstally.operators.range_repair import repair_ranges, unusable_ranges
 from dnstally.plans.tables import Tables
+from dnstally.session import new_work_dir
 from dnstally.sources.log import MESSAGE_ID, distinct_messages
 from dnstally.sources.ranges import snapshot
 
@@ -70,3 +72,16 @@ def range_coalesce(spark: SparkSession, folder: str) -> DataFrame:
 def range_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Address gaps between each province's ranges."""
     return G.range_gaps(Tables(spark, folder).ranges())
+
+
+def range_repair(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The range table with overlaps settled by the newest edit, so that the lookup accepts it.
+
+    `<path>/repaired` holds the result, `<path>/set_aside` the unusable rows, each with its fault; the
+    path is by default a new work folder.
+    """
+    ranges = Tables(spark, folder).ranges("updated_at")
+    path = path or new_work_dir(spark, "repair")
+    unusable_ranges(ranges).write.parquet(f"{path}/set_aside")
+    repair_ranges(ranges).write.parquet(f"{path}/repaired")
+    return spark.read.parquet(f"{path}/repaired")

@@ -453,6 +453,20 @@ o AS (SELECT *, max(int_endip) OVER (PARTITION BY location ORDER BY int_startip,
 SELECT location, prior_end + 1 AS gap_start, int_startip - 1 AS gap_end, int_startip - 1 - prior_end AS gap_size
 FROM o WHERE int_startip > prior_end + 1"""
 
+RANGE_REPAIR_SQL = """
+WITH u AS (SELECT DISTINCT location, int_startip, int_endip, user_type, range_id, updated_at FROM ip_ranges
+           WHERE location IS NOT NULL AND int_startip <= int_endip AND user_type IS NOT NULL),
+e AS (SELECT location, int_startip AS address FROM u UNION SELECT location, int_endip + 1 FROM u),
+o AS (SELECT e.location, e.address, u.user_type, u.range_id, u.int_startip, u.int_endip,
+        row_number() OVER (PARTITION BY e.location, e.address
+          ORDER BY u.updated_at DESC NULLS LAST, u.range_id DESC NULLS LAST, u.user_type COLLATE C DESC,
+                   u.int_startip DESC, u.int_endip DESC) AS place
+      FROM e LEFT JOIN u ON e.location = u.location AND e.address BETWEEN u.int_startip AND u.int_endip),
+w AS (SELECT *, {'a': range_id, 'b': user_type, 'c': int_startip, 'd': int_endip} AS owner FROM o WHERE place = 1),
+c AS (SELECT *, owner IS DISTINCT FROM lag(owner) OVER (PARTITION BY location ORDER BY address) AS changed FROM w),
+r AS (SELECT *, lead(address) OVER (PARTITION BY location ORDER BY address) AS next FROM c WHERE changed)
+SELECT location, address AS int_startip, next - 1 AS int_endip, user_type, range_id FROM r WHERE user_type IS NOT NULL"""
+
 READ_TOTALS_SQL = f"""WITH {_CELLS_CTE}
 SELECT row_key, slot, hour, domain, main_domain, domain_level, target_ip, user_type, province, total_count, day
 FROM totals"""
@@ -631,3 +645,18 @@ SELECT l.name AS lookalike, t.name AS target,
             WHEN hamming(l.name, t.name) = 1 THEN 'replaced' ELSE 'swapped' END AS change,
        l.n AS lookalike_count, t.n AS target_count
 FROM c l JOIN c t ON t.n >= 10 * l.n AND abs(length(l.name) - length(t.name)) <= 1 AND damerau_levenshtein(l.name, t.name) = 1"""
+
+
+def _number(x: str) -> str:
+    return f"try_cast(CASE WHEN regexp_full_match({x}, '[0-9]+') THEN {x} END AS INTEGER)"
+
+
+QUERY_ARCHIVE_SQL = f"""
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") *, {_fields('value')} AS f FROM dns_log),
+q AS (SELECT *, try_strptime(f[3], '%Y%m%d%H%M%S') AS query_time FROM m
+      WHERE len(f) >= 4 AND regexp_full_match(f[1], '[0-9]{{1,3}}(\\.[0-9]{{1,3}}){{3}}')
+        AND regexp_full_match(f[2], '.+') AND regexp_full_match(f[3], '[0-9]{{14}}') AND regexp_full_match(f[4], '[0-9.;]*'))
+SELECT topic, "partition", "offset", "timestamp" AS arrived_at, f[1] AS client_ip, {_norm_domain('f[2]')} AS domain, query_time,
+       list_filter(string_split(f[4], ';'), lambda x: x <> '') AS answers, {_number('f[5]')} AS qtype,
+       {_number('f[6]')} AS rcode, {_number('f[7]')} AS ttl, nullif(f[8], '') AS resolver
+FROM q WHERE query_time IS NOT NULL"""

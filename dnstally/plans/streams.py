@@ -20,6 +20,7 @@ from dnstally.plans.offsets import JOB_GROUP
 from dnstally.plans.tables import Tables
 from dnstally.session import new_work_dir
 from dnstally.sources.log import kafka_options, read_log_stream, starting_offsets
+from dnstally.streaming.archive import QUERY_COLUMNS, archive_log, archived_queries
 from dnstally.streaming.job import (
     StreamSettings,
     from_resume_points,
@@ -116,3 +117,15 @@ def log_source(spark: SparkSession, folder: str) -> DataFrame:
     root = new_work_dir(spark, "landing")
     start_landing(spark, _log_stream(t), root).awaitTermination()
     return BatchStore(spark, root).messages().drop("batch")
+
+
+def archive_new(spark: SparkSession, folder: str, root: str, settings: JobSettings | None = None) -> BatchStore:
+    """Add the messages of all topics that the archive below `root` does not have yet."""
+    store = BatchStore(spark, root)
+    archive_log(Tables(spark, folder).log(all_topics=True, spread=False), store, settings or JobSettings())
+    return store
+
+
+def query_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Every well-formed query of the log in typed columns, kept by day; other messages are set aside."""
+    return archived_queries(archive_new(spark, folder, new_work_dir(spark, "archive"))).select(*QUERY_COLUMNS)

@@ -29,8 +29,8 @@ class Tables:
         """The log; only the job's topic unless all_topics."""
         return read_log(self.spark, self.path("dns_log"), None if all_topics else self.settings.log.topic, spread)
 
-    def ranges(self) -> DataFrame:
-        return read_ranges(self.spark, self.path("ip_ranges"))
+    def ranges(self, *more: str) -> DataFrame:
+        return read_ranges(self.spark, self.path("ip_ranges"), *more)
 
     def cells(self) -> DataFrame:
         return read_cells(self.spark, self.path("total_cells"))

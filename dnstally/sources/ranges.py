@@ -10,14 +10,18 @@ from dnstally.session import snapshot as checkpoint_snapshot
 RANGE_COLUMNS = ("range_id", "location", "int_startip", "int_endip", "user_type")
 
 
-def read_ranges(spark: SparkSession, path: str) -> DataFrame:
-    """Read the range table from Parquet, bounds as numbers and user type as text, unchanged."""
+def read_ranges(spark: SparkSession, path: str, *more: str) -> DataFrame:
+    """Read the range table from Parquet, bounds as numbers and user type as text, unchanged.
+
+    `more` names further columns to keep.
+    """
     return spark.read.parquet(path).select(
         F.col("range_id").cast("bigint"),
         F.col("location").cast("int"),
         F.col("int_startip").cast("bigint"),
         F.col("int_endip").cast("bigint"),
         F.col("user_type").cast("string"),
+        *more,
     )
 
 

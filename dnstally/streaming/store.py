@@ -113,12 +113,14 @@ class BatchStore:
         """Start writing a batch, or writing it again: from here on its tables go to new folders."""
         self._attempts[batch_id] = f"a{uuid.uuid4().hex}"
 
-    def write(self, kind: str, batch_id: int, df: DataFrame, partition_by: str | None = None) -> None:
-        """Write the batch's table of `kind`. It counts once the batch is committed."""
+    def write(self, kind: str, batch_id: int, df: DataFrame, partition_by: str | list[str] | None = None) -> str:
+        """Write the batch's table of `kind` and return its folder. It counts once the batch is committed."""
         if batch_id not in self._attempts:
             self.begin(batch_id)
         writer = df.write.partitionBy(partition_by) if partition_by else df.write
-        writer.parquet(self.path(kind, batch_id, self._attempts[batch_id]))
+        path = self.path(kind, batch_id, self._attempts[batch_id])
+        writer.parquet(path)
+        return path
 
     def commit(self, batch_id: int) -> None:
         """Record that every output of the batch is complete; written after all of them."""

@@ -16,7 +16,7 @@ NEEDS_LOOKUP = {
         "cdn_domains", "check_field_count", "check_field_patterns", "consumer_lag", "dedup_replayed_lines",
         "domain_levels", "first_answer_ip", "five_minute_slots", "hour_and_day", "ingest_rate", "ipv4_numbers",
         "jdbc_ranges", "latest_commits", "main_domains", "normalize_domains", "offset_gaps", "offset_ranges",
-        "producer_duplicates", "range_audit", "range_coalesce", "range_gaps", "read_totals",
+        "producer_duplicates", "query_archive", "range_audit", "range_coalesce", "range_gaps", "range_repair", "read_totals",
         "rekey_totals", "resume_from_offsets", "split_fields", "store_compaction", "store_integrity", "tag_province", "valid_lines",
         "validate_domains",
     }
