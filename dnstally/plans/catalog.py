@@ -65,6 +65,7 @@ JOBS: dict[str, Job] = {
     "domain_ip_clusters": reports.domain_ip_clusters,
     "lookalike_domains": reports.lookalike_domains,
     "generated_names": reports.generated_names,
+    "cache_savings": reports.cache_savings,
     "jdbc_ranges": ranges.jdbc_ranges,
     "province_ranges": ranges.province_ranges,
     "range_audit": ranges.range_audit,

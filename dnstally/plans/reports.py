@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dnstally.functions.domains import with_domain_analysis
+from dnstally.functions.times import query_instant
+from dnstally.operators import caches
 from dnstally.operators import clusters as K
 from dnstally.operators import counts as C
 from dnstally.operators import domains as D
@@ -146,3 +148,22 @@ def lookalike_domains(spark: SparkSession, folder: str, ratio: int = 10) -> Data
 def generated_names(spark: SparkSession, folder: str, least: int = 10) -> DataFrame:
     """Registrable domains by how unlike ordinary names they are spelt, to find names made by malware."""
     return name_strangeness(_registrable_domains(spark, folder), least)
+
+
+def cache_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour, how many lookups one answer cache shared by all resolvers would save over one for each.
+
+    Lines count if they could be looked up and carry a real time, a numeric type and lifetime, and a resolver.
+    """
+    t = Tables(spark, folder)
+    columns = (*MESSAGE_ID, "timestamp", "fields", "domain", "hour", "time_text")
+    parsed = L.parse_lines(t.log(), t.settings, keep_lookups_only=True, carry=columns)
+    number = lambda i: F.when(F.get("fields", i).rlike(r"\A[0-9]{1,9}\z"), F.get("fields", i))
+    lines = parsed.select(
+        *MESSAGE_ID, "timestamp", "domain", "hour",
+        F.unix_seconds(query_instant(F.col("time_text"))).alias("at"),
+        number(4).alias("qtype"),
+        number(6).cast("int").alias("lifetime"),
+        F.nullif(F.get("fields", 7), F.lit("")).alias("resolver"),
+    )
+    return caches.cache_savings(snapshot(distinct_messages(lines.dropna(subset=["at", "qtype", "lifetime", "resolver"]))))
