@@ -20,6 +20,7 @@ from dnstally.plans.offsets import JOB_GROUP
 from dnstally.plans.tables import Tables
 from dnstally.session import new_work_dir
 from dnstally.sources.log import kafka_options, read_log_stream, starting_offsets
+from dnstally.streaming.alerts import ALERT_SCHEMA, start_alerts
 from dnstally.streaming.archive import QUERY_COLUMNS, archive_log, archived_queries
 from dnstally.streaming.job import (
     StreamSettings,
@@ -129,3 +130,11 @@ def archive_new(spark: SparkSession, folder: str, root: str, settings: JobSettin
 def query_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Every well-formed query of the log in typed columns, kept by day; other messages are set aside."""
     return archived_queries(archive_new(spark, folder, new_work_dir(spark, "archive"))).select(*QUERY_COLUMNS)
+
+
+def blocklist_alerts(spark: SparkSession, folder: str, blocklist: DataFrame) -> DataFrame:
+    """One alert for each line of the log, read as a stream, that a blocklist (column entry) covers."""
+    t = Tables(spark, folder)
+    root = new_work_dir(spark, "alerts")
+    start_alerts(spark, _log_stream(t), blocklist, root, t.settings).awaitTermination()
+    return BatchStore(spark, root).committed_only("alerts", ALERT_SCHEMA).drop("batch")
