@@ -5,6 +5,7 @@
     python -m dnstally run reject_summary /data/dns --show 20
     python -m dnstally reports /data/dns /data/out/reports
     python -m dnstally archive /data/dns /data/query-archive
+    python -m dnstally alerts /data/dns /jobs/alerts blocklist.txt --interval 60
     python -m dnstally live /data/dns /jobs/counts --group dnscount-750000 --interval 60
     python -m dnstally live /data/dns /jobs/counts --kafka broker:9092 --partitions 12 --interval 60
 """
@@ -18,7 +19,7 @@ from dnstally.config import DEFAULT_FIELD_RULES, JobSettings, LogFormat
 from dnstally.plans.catalog import JOBS
 from dnstally.plans.daily import write_reports
 from dnstally.plans.offsets import JOB_GROUP
-from dnstally.plans.streams import archive_new, start_from_offsets, start_on_kafka
+from dnstally.plans.streams import archive_new, start_from_offsets, start_on_kafka, watch
 from dnstally.session import build_session
 from dnstally.streaming.job import StreamSettings
 
@@ -50,6 +51,12 @@ def parser() -> argparse.ArgumentParser:
     archive.add_argument("folder")
     archive.add_argument("root", help="the archive's own folder on shared storage")
     archive.add_argument("--master", default=None)
+    alerts = sub.add_parser("alerts", help="watch the log for blocked names and networks")
+    alerts.add_argument("folder")
+    alerts.add_argument("root", help="the job's own folder on shared storage; a restart goes on from it, with its first blocklist")
+    alerts.add_argument("blocklist", help="a text file with a name or an IPv4 network in each line")
+    alerts.add_argument("--interval", type=int, help="seconds between batches; default: stop when all is read")
+    alerts.add_argument("--master", default=None)
     live = sub.add_parser("live", help="count the log as a stream, from a consumer group's saved offsets")
     live.add_argument("folder")
     live.add_argument("root", help="the job's own folder on shared storage; a restart goes on from it")
@@ -83,6 +90,10 @@ def main(argv: list[str] | None = None) -> int:
             query = start_from_offsets(spark, args.folder, args.root, settings, stream)
         query.awaitTermination()
         return 0
+    if args.command == "alerts":
+        blocklist = spark.read.text(args.blocklist).selectExpr("trim(value) AS entry").where("entry <> ''")
+        watch(spark, args.folder, args.root, blocklist, StreamSettings(interval_seconds=args.interval)).awaitTermination()
+        return 0
     if args.command == "archive":
         archive_new(spark, args.folder, args.root)
         return 0

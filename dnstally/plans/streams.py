@@ -132,9 +132,15 @@ def query_archive(spark: SparkSession, folder: str) -> DataFrame:
     return archived_queries(archive_new(spark, folder, new_work_dir(spark, "archive"))).select(*QUERY_COLUMNS)
 
 
+def watch(spark: SparkSession, folder: str, root: str, blocklist: DataFrame, stream: StreamSettings | None = None) -> StreamingQuery:
+    """Start raising alerts on a folder's log for what a blocklist (column entry) covers."""
+    t = Tables(spark, folder)
+    stream = stream or StreamSettings()
+    return start_alerts(spark, _log_stream(t, stream.batch_limit), blocklist, root, t.settings, stream)
+
+
 def blocklist_alerts(spark: SparkSession, folder: str, blocklist: DataFrame) -> DataFrame:
     """One alert for each line of the log, read as a stream, that a blocklist (column entry) covers."""
-    t = Tables(spark, folder)
     root = new_work_dir(spark, "alerts")
-    start_alerts(spark, _log_stream(t), blocklist, root, t.settings).awaitTermination()
+    watch(spark, folder, root, blocklist).awaitTermination()
     return BatchStore(spark, root).committed_only("alerts", ALERT_SCHEMA).drop("batch")
