@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dnstally.session import snapshot
+from dnstally.session import stored
 
 
 def _merge_round(links: DataFrame, round_no: int) -> DataFrame:
@@ -31,12 +31,12 @@ def connected_components(links: DataFrame) -> tuple[DataFrame, int]:
     Columns: node, component (its smallest node). Links with a null end and links from a node to
     itself join nothing; nodes that have no other link are left out.
     """
-    links = snapshot(links.where(F.col("a") != F.col("b")).select("a", "b").distinct())
+    links = stored(links.where(F.col("a") != F.col("b")).select("a", "b").distinct())
     rounds: list[DataFrame] = []
     while not links.isEmpty():
-        merged = snapshot(_merge_round(links, len(rounds)))
+        merged = stored(_merge_round(links, len(rounds)))
         rounds.append(merged)
-        links = snapshot(
+        links = stored(
             links.join(merged.select(F.col("node").alias("a"), F.col("parent").alias("_a")), "a")
             .join(merged.select(F.col("node").alias("b"), F.col("parent").alias("_b")), "b")
             .where(F.col("_a") != F.col("_b"))
@@ -48,6 +48,6 @@ def connected_components(links: DataFrame) -> tuple[DataFrame, int]:
     roots = rounds[-1]
     for earlier in reversed(rounds[:-1]):
         later = roots.select(F.col("node").alias("parent"), F.col("parent").alias("_root"))
-        roots = snapshot(earlier.join(later, "parent", "left").select("node", F.coalesce("_root", "parent").alias("parent")))
+        roots = stored(earlier.join(later, "parent", "left").select("node", F.coalesce("_root", "parent").alias("parent")))
     smallest = roots.groupBy("parent").agg(F.min("node").alias("component"))
     return roots.join(smallest, "parent").select("node", "component"), len(rounds)

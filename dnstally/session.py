@@ -53,6 +53,18 @@ def snapshot(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write a DataFrame below the checkpoint folder and read it back.
+
+    Like snapshot, but Spark also forgets how large it guessed the table to be. A guess multiplies the
+    sizes of joined tables, so over the rounds of a loop it becomes a number of so many digits that
+    planning the next round takes minutes. Loops that join their own results go through this.
+    """
+    path = new_work_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/dnstally/{name}-{uuid.uuid4().hex[:12]}"

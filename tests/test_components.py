@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from dnstally.operators.components import connected_components
 
@@ -20,3 +21,11 @@ def test_a_shuffled_chain_settles_in_few_rounds(spark):
 def test_no_links_give_no_components(spark):
     found, rounds = connected_components(spark.createDataFrame([], "a bigint, b bigint"))
     assert found.columns == ["node", "component"] and found.isEmpty() and rounds == 0
+
+
+def test_size_guesses_do_not_grow_with_the_rounds(spark, capsys):
+    links = spark.range(3000).selectExpr("id AS a", "id + 1 AS b")
+    found, rounds = connected_components(links)
+    found.explain(mode="cost")
+    guesses = [float(n) for n in re.findall(r"sizeInBytes=([0-9.E+]+)", capsys.readouterr().out)]
+    assert rounds > 4 and guesses and max(guesses) < 1e100
