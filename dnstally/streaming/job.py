@@ -85,11 +85,20 @@ def next_offsets(store: BatchStore, consumed: DataFrame, stream: StreamSettings)
     return O.unbroken_commits(consumed, store.spark.createDataFrame([], STARTS_SCHEMA) if starts is None else starts, stream.group_id)
 
 
+def consumed_runs(seen: DataFrame, runs: DataFrame) -> DataFrame:
+    """The runs of offsets `seen` together with a batch's own, merged, in one partition.
+
+    They are few, so they are sent to one task once they are merged. Merging them in that task would
+    make it hold the working memory of every shuffle partition, and those grow with the log.
+    """
+    return O.merged_runs(seen.unionByName(runs.select(*seen.columns))).repartition(1)
+
+
 def record_progress(messages: DataFrame, batch_id: int, seen: DataFrame, store: BatchStore, stream: StreamSettings) -> None:
     """Write what a batch consumed, what all batches have consumed by now, and the group's offsets."""
     runs = O.offset_runs(messages)
     store.write("progress", batch_id, runs)
-    consumed = O.merged_runs(seen.unionByName(runs.select(*seen.columns))).coalesce(1).persist()
+    consumed = consumed_runs(seen, runs).persist()
     try:
         store.write("consumed", batch_id, consumed)
         if stream.group_id:

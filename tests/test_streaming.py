@@ -18,6 +18,7 @@ from dnstally.sources.log import LOG_SCHEMA, read_log_stream
 from dnstally.streaming.job import (
     StreamSettings,
     compact,
+    consumed_runs,
     count_batch,
     from_resume_points,
     land_batch,
@@ -246,3 +247,13 @@ def test_a_job_starts_at_the_saved_offsets_and_saves_its_own(spark, ranges, tmp_
     _land(_messages(spark, BATCH_1, first_offset=len(BATCH_0)), source, "b2")
     run(points.withColumn("resume_offset", F.lit(1000).cast("bigint")))
     assert _totals_by_row_key(store) == GOLDEN_1
+
+
+def test_consumed_runs_are_merged_before_they_meet_in_one_task(spark, capsys):
+    schema = "topic string, partition int, from_offset bigint, until_offset bigint"
+    seen = spark.createDataFrame([("dns_raw", 0, 0, 10), ("dns_raw", 1, 5, 8)], schema)
+    merged = consumed_runs(seen, spark.createDataFrame([("dns_raw", 0, 10, 15), ("dns_raw", 1, 9, 12)], schema))
+    merged.explain()
+    assert "Coalesce" not in capsys.readouterr().out
+    assert merged.rdd.getNumPartitions() == 1
+    assert {tuple(r) for r in merged.collect()} == {("dns_raw", 0, 0, 15), ("dns_raw", 1, 5, 8), ("dns_raw", 1, 9, 12)}
