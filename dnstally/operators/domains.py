@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dnstally.config import DomainRules
 from dnstally.functions.domains import normalize_domain, validate_domain, with_domain_analysis
+from dnstally.operators.lines import fence
 
 
 def domain_texts(fields: DataFrame) -> DataFrame:
@@ -42,6 +43,15 @@ def analysed_domains(valid: DataFrame, rules: DomainRules | None = None) -> Data
     return with_domain_analysis(names, "domain", rules.suffixes, rules.cdn_domains)
 
 
+def registrable_domains(per_name: DataFrame, rules: DomainRules | None = None) -> DataFrame:
+    """Registrable domains (name) with the sum of n over their names (domain, n); names without one drop out."""
+    rules = rules or DomainRules()
+    analysed = with_domain_analysis(per_name, "domain", rules.suffixes, rules.cdn_domains)
+    # A plain filter would move below the counting and analyse the name of every line, not each name once.
+    found = fence(analysed, ["main_domain", "n"], F.col("main_domain").isNotNull())
+    return found.groupBy(F.col("main_domain").alias("name")).agg(F.sum("n").alias("n"))
+
+
 def enriched_counts(counts: DataFrame, rules: DomainRules | None = None) -> DataFrame:
     """Five-minute counts whose keys also carry main domain (the name itself when it has none)
     and level as text ('-1' when none)."""

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dnstally.functions.domains import with_domain_analysis
 from dnstally.functions.times import query_instant
 from dnstally.operators import caches
 from dnstally.operators import clusters as K
@@ -135,9 +134,7 @@ def _registrable_domains(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     parsed = L.parse_lines(t.log(), t.settings, keep_lookups_only=True, carry=(*MESSAGE_ID, "domain"))
     per_name = distinct_messages(parsed.select(*MESSAGE_ID, "domain")).groupBy("domain").agg(F.count("*").alias("n"))
-    rules = t.settings.domains
-    analysed = with_domain_analysis(per_name, "domain", rules.suffixes, rules.cdn_domains).where("main_domain IS NOT NULL")
-    return snapshot(analysed.groupBy(F.col("main_domain").alias("name")).agg(F.sum("n").alias("n")))
+    return snapshot(D.registrable_domains(per_name, t.settings.domains))
 
 
 def lookalike_domains(spark: SparkSession, folder: str, ratio: int = 10) -> DataFrame:

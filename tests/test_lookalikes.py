@@ -7,6 +7,9 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
+from dnstally.operators.domains import registrable_domains
 from dnstally.operators.lookalikes import lookalikes
 from dnstally.plans.store import reconcile
 
@@ -44,3 +47,11 @@ def test_hours_that_differ_are_named(spark, tmp_path):
     got = reconcile(spark.createDataFrame(stored, f"{key}, total_count bigint"), spark.createDataFrame(counts, f"{key}, query_count bigint"), path)
     assert sorted(map(tuple, got.collect())) == [("a", 6, 6, 1, 1, 1, 1, True), ("b", 5, 5, 0, 0, 0, 0, False), ("c", 0, 9, 0, 1, 0, 0, False)]
     assert spark.read.parquet(path).count() == 5
+
+
+def test_names_are_analysed_after_they_are_counted(spark, capsys):
+    lines = spark.createDataFrame([("www.example.com",), ("example.com",), ("www.example.com",), ("nosuffix.zzz",)], "domain string")
+    found = registrable_domains(lines.groupBy("domain").agg(F.count("*").alias("n")))
+    found.explain()
+    assert "Filter" not in capsys.readouterr().out
+    assert [tuple(r) for r in found.collect()] == [("example.com", 3)]
