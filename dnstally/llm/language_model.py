@@ -151,10 +151,15 @@ class Model:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in blocks(batch.column(0), COUNTED_BYTES):
-            keys, first = token_keys(block)
-            for pair, values in ((False, keys), (True, followers(context_hashes(keys, first), keys))):
-                found, n = np.unique(values, return_counts=True)
+        for counted in blocks(batch.column(0), COUNTED_BYTES):
+            # Finding words takes many times the text's size, so it goes by smaller blocks than the counting.
+            singles, pairs = [], []
+            for block in blocks(counted):
+                keys, first = token_keys(block)
+                singles.append(keys)
+                pairs.append(followers(context_hashes(keys, first), keys))
+            for pair, values in ((False, singles), (True, pairs)):
+                found, n = np.unique(np.concatenate(values), return_counts=True)
                 columns = [pa.array(np.full(len(found), pair)), pa.array(found.view(np.int64)), pa.array(n, pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, names=["pair", "token", "n"])
 

@@ -6,16 +6,18 @@ import hashlib
 import os
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import pytest
 import tokenizers
 import xxhash
 from pyspark.sql import functions as F
 
-from dnstally.llm import bpe, toxicity
+from dnstally.llm import bpe, language_model, toxicity
 from dnstally.llm.decontamination import benchmark_overlap, find_passages, without_passages
 from dnstally.llm.exact_duplicates import exact_duplicates, without_exact_duplicates
 from dnstally.llm.language_model import count_tokens, score_texts
@@ -289,3 +291,16 @@ def test_licence_scan_takes_time_in_proportion_to_blank_lines(spark):
     began = time.monotonic()
     assert find_licences(documents, bundled_licences(spark)).count() == 1
     assert time.monotonic() - began < 60
+
+
+def test_counting_tokens_takes_bounded_memory():
+    text = "".join(f"word{i % 5000} " for i in range(10_000))
+    batch = pa.RecordBatch.from_arrays([pa.array([text] * 85)], names=["text"])
+    tracemalloc.start()
+    try:
+        total = sum(pa.compute.sum(found.column(2)).as_py() for found in language_model._count(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert total == 2 * 85 * 10_001
+    assert peak < 200 << 20, f"{peak >> 20} MB for {batch.nbytes >> 20} MB of text"
