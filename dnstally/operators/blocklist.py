@@ -23,13 +23,22 @@ def strict_ipv4_number(text: Column) -> Column:
     return F.when(full_match(plain, rf"{octet}(\.{octet}){{3}}"), ipv4_number(plain))
 
 
+def in_memory(covering: DataFrame) -> DataFrame:
+    """The side of a join that a task keeps in memory: distinct names, networks or answer lists.
+
+    The other side, which grows with the log, then passes by without being sorted.
+    """
+    return covering.hint("shuffle_hash")
+
+
 def covered_names(names: DataFrame, blocklist: DataFrame) -> DataFrame:
     """The distinct names (column domain) that a listed name covers, with the longest such blocked_name."""
     listed = blocklist.where(~full_match(F.col("entry"), NETWORK)).select(F.lower("entry").alias("blocked_name")).distinct()
     labels = F.size(F.split("domain", r"\."))
     above = F.transform(F.sequence(F.lit(1), labels), lambda n: F.call_function("substring_index", F.col("domain"), F.lit("."), -n))
     asked = names.select("domain").distinct().select("domain", F.explode(above).alias("blocked_name"))
-    return asked.join(listed, "blocked_name").groupBy("domain").agg(F.max_by("blocked_name", F.length("blocked_name")).alias("blocked_name"))
+    longest = asked.join(in_memory(listed), "blocked_name").groupBy("domain").agg(F.max(F.length("blocked_name")).alias("length"))
+    return longest.select("domain", F.right("domain", F.col("length")).alias("blocked_name"))
 
 
 def covered_answers(answers: DataFrame, blocklist: DataFrame) -> DataFrame:
@@ -51,14 +60,14 @@ def covered_answers(answers: DataFrame, blocklist: DataFrame) -> DataFrame:
         .select("answers", "bits", number(F.col("address"), F.col("bits")).alias("block"))
     )
     smallest = F.min(F.struct((-F.col("bits")).alias("size"), "blocked_network"))["blocked_network"]
-    return asked.join(networks, ["bits", "block"]).groupBy("answers").agg(smallest.alias("blocked_network"))
+    return asked.join(in_memory(networks), ["bits", "block"]).groupBy("answers").agg(smallest.alias("blocked_network"))
 
 
 def blocked_lines(lines: DataFrame, blocklist: DataFrame) -> DataFrame:
     """The lines (with domain and answers) that a blocklist covers, with blocked_name and blocked_network.
 
-    Null where neither a name nor a network covers that side. Adaptive execution broadcasts the covered
-    names and answers while they are few, and splits the lines of a busy name otherwise.
+    Null where neither a name nor a network covers that side. Adaptive execution splits the lines of a busy name.
     """
-    found = lines.join(covered_names(lines, blocklist), "domain", "left").join(covered_answers(lines, blocklist), "answers", "left")
+    names, answers = in_memory(covered_names(lines, blocklist)), in_memory(covered_answers(lines, blocklist))
+    found = lines.join(names, "domain", "left").join(answers, "answers", "left")
     return found.where("blocked_name IS NOT NULL OR blocked_network IS NOT NULL")

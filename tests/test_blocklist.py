@@ -48,3 +48,17 @@ def test_repeated_batches_and_messages_raise_one_alert(spark, scratch):
     got = store.committed_only("alerts", ALERT_SCHEMA).drop("batch").collect()
     assert sorted(r["offset"] for r in got) == [1, 2, 3]
     assert {tuple(r)[3:] for r in got} == {("10.0.0.1", "www.bad.com", "bad.com", None)}
+
+
+def test_lines_are_not_sorted_to_find_what_is_blocked(spark, capsys):
+    lines = spark.range(5).selectExpr("id", "concat('a', id, '.bad.com') AS domain", "'10.0.0.1' AS answers")
+    blocklist = spark.createDataFrame([("bad.com",), ("10.0.0.0/8",)], "entry string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = blocked_lines(lines, blocklist)
+        found.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        assert {tuple(r)[3:] for r in found.select("id", "domain", "answers", "blocked_name", "blocked_network").collect()} == {("bad.com", "10.0.0.0/8")}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
