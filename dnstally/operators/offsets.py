@@ -35,19 +35,41 @@ def offset_ranges(log: DataFrame) -> DataFrame:
     )
 
 
+def offset_words(log: DataFrame) -> DataFrame:
+    """The offsets of a log as the bits of numbers: bit i of a word's bits stands for offset 64 * word + i.
+
+    Offsets without gaps thus become one row for 64 of them, so putting them in order takes little memory.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("offset").bitwiseAND(63).cast("int"))
+    return log.groupBy("topic", "partition", F.shiftright("offset", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+
+
+def runs_in_words(words: DataFrame) -> DataFrame:
+    """The runs of offsets within each row of offset_words."""
+    bits, first = F.col("bits"), F.shiftleft("word", 6)
+    places = lambda marks: F.filter(F.sequence(F.lit(0), F.lit(63)), lambda i: F.call_function("getbit", marks, i) == 1)
+    begins = bits.bitwiseAND(F.bitwise_not(F.shiftleft("bits", 1)))
+    ends = bits.bitwiseAND(F.bitwise_not(F.shiftrightunsigned("bits", 1)))
+    within = F.zip_with(places(begins), places(ends), lambda a, b: F.struct((first + a).alias("from_offset"), (first + b + 1).alias("until_offset")))
+    whole = F.array(F.struct(first.alias("from_offset"), (first + 64).alias("until_offset")))
+    return words.select("topic", "partition", F.inline(F.when(bits == -1, whole).otherwise(within)))
+
+
 def offset_runs(log: DataFrame, chunk_bits: int = OFFSET_CHUNK_BITS) -> DataFrame:
     """The offsets of a log as runs without a gap, in the columns of offset_ranges plus chunk.
 
-    Runs are cut at multiples of 2**chunk_bits (chunk numbers them), so no task orders more
+    Runs are cut at multiples of 2**chunk_bits, at least 64 (chunk numbers them), so no task orders more
     offsets than that. A log in Kafka's order has one run per partition and chunk.
     """
-    offsets = log.select("topic", "partition", "offset", F.shiftright("offset", chunk_bits).alias("chunk")).distinct()
-    place = F.row_number().over(Window.partitionBy("topic", "partition", "chunk").orderBy("offset"))
-    placed = offsets.withColumn("_run", F.col("offset") - place)
-    return placed.groupBy("topic", "partition", "chunk", "_run").agg(
-        F.min("offset").alias("from_offset"),
-        (F.max("offset") + 1).alias("until_offset"),
-        F.count(F.lit(1)).alias("message_count"),
+    runs = runs_in_words(offset_words(log)).withColumn("chunk", F.shiftright("from_offset", chunk_bits))
+    in_order = Window.partitionBy("topic", "partition", "chunk").orderBy("from_offset")
+    length = F.col("until_offset") - F.col("from_offset")
+    # Offsets missing before a row: the same for all rows of a run.
+    missing = F.col("until_offset") - F.sum(length).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return runs.withColumn("_run", missing).groupBy("topic", "partition", "chunk", "_run").agg(
+        F.min("from_offset").alias("from_offset"),
+        F.max("until_offset").alias("until_offset"),
+        F.sum(length).alias("message_count"),
     ).drop("_run")
 
 
